@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def is_missing_or_negative(column: str) -> Column:
 
 def is_out_of_sequence(first: str, later: Iterable[str]) -> Column:
     """``first`` is after one of the ``later`` columns. A null is after nothing."""
-    return any_of(F.col(first) > F.col(name) for name in later)
+    return F.col(first) > reduce(F.least, map(F.col, later))
 
 
 def is_out_of_range(column: str, low: date, high: date) -> Column:

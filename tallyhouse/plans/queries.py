@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_from_int
-from tallyhouse.functions.labels import first_match
 from tallyhouse.model.star import read_silver, read_star
 from tallyhouse.plans import analyses, layers
 from tallyhouse.plans import run as runs
@@ -133,8 +134,10 @@ def incremental_sales_load(
     """
     ledger = SalesLedger(spark, location or scratch_folder(spark, "ledger"))
     lines = read_table(spark, folder, SALES)
-    earlier = [(date_from_int("sls_ship_dt") < day, f"before {day}") for day in sorted(delivery_starts)]
-    delivery = first_match(earlier, "latest")
-    for delivery_id in [*(name for _, name in earlier), "latest"]:
-        ledger.apply(delivery_id, lines.where(delivery == delivery_id))
+    # Real yyyyMMdd days order like their numbers, and the scan can skip files by the number.
+    shipped, usable = F.col("sls_ship_dt"), date_from_int("sls_ship_dt").isNotNull()
+    bounds = [0, *(int(f"{day:%Y%m%d}") for day in sorted(delivery_starts))]
+    for start, end in pairwise(bounds):
+        ledger.apply(f"before {end}", lines.where((shipped >= start) & (shipped < end) & usable))
+    ledger.apply("latest", lines.where((shipped >= bounds[-1]) | ~usable))
     return ledger.summary.read()

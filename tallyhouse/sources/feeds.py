@@ -40,13 +40,13 @@ _FIELD_FORMATS = {
 }
 
 # Spark's CSV reader splits large files over tasks and skips each file's header. Its conversions are
-# too lenient and don't name the field at fault, so it is given Unicode non-characters as separator
-# and quote, and hands over whole lines. A line that does hold the separator arrives as "unsplit".
+# too lenient and don't name the field at fault, so it is set up to hand over whole lines: no line
+# holds the quote, and one that holds the separator, a Unicode non-character, arrives as "unsplit".
 _WHOLE_LINES = {
     "header": "true",
     "lineSep": "\n",
     "sep": chr(0xFDD0),
-    "quote": chr(0xFDD1),
+    "quote": "\n",
     "columnNameOfCorruptRecord": "unsplit",
 }
 
@@ -61,32 +61,40 @@ def feed_path(spark: SparkSession, source_folder: str, feed: str) -> str:
     return folder if exists(spark, folder) else child(source_folder, FEED_FILES[feed])
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and split ``line_text`` into ``fields``, without a final carriage return."""
-    text = F.col("line_text")
-    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where(~F.ltrim(text).isin("", "\r")).withColumn("fields", F.split(content, ","))
-
-
-def line_fault(fields: Column, schema: StructType) -> Column:
-    """Why a line's fields don't fit a schema, as (reason, bad_column); null if they do."""
-
-    def fault(reason: str, column: str | None) -> Column:
-        return F.struct(
-            F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column")
-        )
-
-    cases = [(F.size(fields) != len(schema), fault("field_count", None))]
+def first_bad_column(schema: StructType) -> Column:
+    """The name of the first column whose entry in ``fields`` doesn't fit its type, or null."""
+    cases = []
     for position, column in enumerate(schema):
         kind = column.dataType.simpleString()
         if kind == "string":
             continue
-        field = F.get(fields, position)
-        fits = field.try_cast(kind).isNotNull()
-        if kind in _FIELD_FORMATS:
-            fits = field.rlike(rf"\A{_FIELD_FORMATS[kind]}\z") & fits
-        cases.append(((field != "") & ~fits, fault("bad_value", column.name)))
-    return first_match(cases)
+        field = F.get("fields", position)
+        well_formed = F.regexp_extract(field, rf"\A{_FIELD_FORMATS.get(kind, '.*')}\z", 0)
+        cases.append(((field != "") & well_formed.try_cast(kind).isNull(), column.name))
+    return first_match(cases).cast("string")
+
+
+def check_lines(lines: DataFrame, width: Column, bad_column: Column) -> DataFrame:
+    """Split each ``line_text`` that isn't blank into ``fields``; add ``reason`` and ``bad_column``.
+
+    The reason is 'field_count' unless there are ``width`` fields, else 'bad_value' if there is a
+    bad column, else null. A final carriage return is no part of the last field.
+    """
+    text = F.col("line_text")
+    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    complete = F.size("fields") == width
+    reason = first_match([(~complete, "field_count"), (F.isnotnull("bad_column"), "bad_value")])
+    return (
+        lines.where(~F.ltrim(text).isin("", "\r"))
+        .withColumn("fields", _once(F.split(content, ",")))
+        .withColumn("bad_column", _once(F.when(complete, bad_column)))
+        .withColumn("reason", reason)
+    )
+
+
+def _once(value: Column) -> Column:
+    """``value``, computed once per row. Spark would copy a plain column into each filter on it."""
+    return F.explode_outer(F.array(value))
 
 
 def parse_feed(
@@ -106,19 +114,17 @@ def parse_feed(
             F.coalesce("unsplit", "line").alias("line_text"),
         )
     )
-    judged = with_fields(lines).withColumn("fault", line_fault(F.col("fields"), schema))
-    sound = F.isnull("fault")
+    sound = F.isnull("reason")
     values = []
     for position, column in enumerate(schema):
         field = F.get("fields", position)
         value = F.when(sound & (field != ""), field.try_cast(column.dataType))
         values.append(value.alias(column.name))
-    return judged.select(
-        *values,
-        "source_file",
-        "fault.*",
-        F.when(~sound, F.col("line_text")).alias("line_text"),
-        F.when(sound, ACCEPTED).otherwise(REJECTED).alias("status"),
+    return (
+        check_lines(lines, F.lit(len(schema)), first_bad_column(schema))
+        .withColumn("line_text", F.when(~sound, F.col("line_text")))
+        .select(*values, *REJECT_COLUMNS)
+        .withColumn("status", _once(F.when(sound, ACCEPTED).otherwise(REJECTED)))
     )
 
 

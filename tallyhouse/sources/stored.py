@@ -121,11 +121,8 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace rows with distinct keys. Repeating the latest upsert does nothing."""
-        versions = self.versions()
-        if versions and versions[-1].label == label:
-            return
-        versions.append(self.write(changes, label))
+        """Insert or replace rows with distinct keys. Repeating the latest upsert is harmless."""
+        versions = [*self.versions(), self.write(changes, label)]
         if len(versions) > MAX_PENDING_UPSERTS + 1:
             versions = [self.write(self._combine(versions), label)]
         self.commit(*versions)

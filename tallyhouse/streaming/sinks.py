@@ -67,7 +67,7 @@ class AppendSink(Sink):
 class UpsertSink(Sink):
     """Upserts the groups of a streaming aggregate that each batch changes.
 
-    A batch is committed under its number, so a batch that is replayed after a stop changes nothing.
+    A batch carries totals, not increments, so one that is replayed after a stop changes nothing.
     """
 
     def __init__(self, stream: DataFrame, location: str, keys: Sequence[str]):
