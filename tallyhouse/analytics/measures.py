@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import int_avg
 from tallyhouse.model.star import Star
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import mark_members, union_all
 
 
 def _figures(rows: DataFrame, **measures: Column) -> DataFrame:
@@ -49,16 +49,25 @@ def total_customers(star: Star) -> DataFrame:
     return _figures(star.customers.rows("customer_id"), total_customers=F.count("*"))
 
 
+def _customer_counts(star: Star) -> DataFrame:
+    link = star.customers.link
+    customers = star.customers.rows(link)
+    return _figures(
+        mark_members(customers, link, star.lines.select(link), "ordered"),
+        total_customers=F.count("*"),
+        ordering_customers=F.count_if("ordered"),
+    )
+
+
 def ordering_customers(star: Star) -> DataFrame:
     """The number of customer keys with at least one order line."""
-    buyers = star.customers.describe(star.lines.select(star.customers.link).distinct(), [])
-    return _figures(buyers, ordering_customers=F.count_if("matched"))
+    return _customer_counts(star).select("ordering_customers")
 
 
 def entity_counts(star: Star) -> DataFrame:
     """Products, customers and ordering customers in one row."""
-    counts = [total_products(star), total_customers(star), ordering_customers(star)]
-    return _listed(*counts).groupBy().pivot("measure_name", [row.columns[0] for row in counts]).sum()
+    both = total_products(star).unionByName(_customer_counts(star), allowMissingColumns=True)
+    return _figures(both, **{name: F.max(name) for name in both.columns})
 
 
 def kpi_summary(star: Star) -> DataFrame:

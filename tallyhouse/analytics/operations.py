@@ -9,39 +9,63 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.text import match_key
 from tallyhouse.model.star import Star
 from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.operators.cleanse import dedup_latest
 from tallyhouse.operators.cube import exact_cube
-from tallyhouse.operators.joins import join_as_of
+from tallyhouse.operators.joins import join_as_of, join_groups
+from tallyhouse.sources.scratch import materialize
+
+# No order line is compared with more product versions than this.
+_LONG_HISTORY = 50
+
+
+def _cost_changes(products: DataFrame) -> DataFrame:
+    """For each product number and each day on which versions of it start, the one that counts.
+
+    Silver periods follow one another without gaps. So among the versions that last at least a day,
+    the one that started last by any given day is still valid on it.
+    """
+    start, end = F.col("prd_start_dt"), F.col("prd_end_dt")
+    versions = products.where(end.isNull() | (end >= start)).withColumns(
+        {"product": match_key("prd_key"), "day": start}
+    )
+    winners = dedup_latest(versions, ["product", "day"], ["prd_id", "prd_cost", "cat_id"])
+    return winners.select("product", "day", "prd_cost", F.upper("cat_id").alias("category_id"))
 
 
 def margin_at_historic_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly margin per category code, at the cost that was valid on each line's order date.
 
-    Takes silver sales and products. Silver periods follow one another without gaps, so the version
-    that started last by the order date is always still valid on it.
+    Takes silver sales and products. Lines without a valid version form the null category.
     """
-    start, end = F.col("prd_start_dt"), F.col("prd_end_dt")
-    versions = (
-        products.where(end.isNull() | (end >= start))
-        .groupBy(match_key("prd_key").alias("product"), start.alias("day"))
-        .agg(F.max(F.struct("prd_id", "prd_cost", "cat_id")).alias("winner"))
-        .select("product", "day", "winner.prd_cost", F.upper("winner.cat_id").alias("category_id"))
+    changes = materialize(_cost_changes(products))
+    amount, units = F.col("sls_sales"), F.col("sls_quantity").cast("bigint")
+    terms = {
+        "lines": F.lit(1),
+        "amount": amount,
+        "units": units,
+        # A line has a margin only if both its amount and its quantity are known.
+        "margin_amount": F.when(units.isNotNull(), amount),
+        "margin_units": F.when(amount.isNotNull(), units),
+    }
+    lines = sales.dropna(subset="sls_order_dt").select(
+        match_key("sls_prd_key").alias("product"),
+        F.col("sls_order_dt").alias("day"),
+        *(term.alias(name) for name, term in terms.items()),
     )
-    amount, units = F.col("sls_sales"), F.col("sls_quantity")
-    daily = (
-        sales.dropna(subset="sls_order_dt")
-        .groupBy(match_key("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("day"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(amount).alias("amount"),
-            F.sum(units).alias("units"),
-            # A line has a margin only if both its amount and its quantity are known.
-            F.sum(F.when(units.isNotNull(), amount)).alias("margin_amount"),
-            F.sum(F.when(amount.isNotNull(), units)).alias("margin_units"),
+
+    long_histories = changes.groupBy("product").count().where(F.col("count") > _LONG_HISTORY)
+    if not long_histories.isEmpty():
+        long_histories = materialize(long_histories)
+        daily = (
+            join_groups(lines, long_histories, ["product"], "semi")
+            .groupBy("product", "day")
+            .agg(*(F.sum(name).alias(name) for name in terms))
         )
-    )
+        lines = join_groups(lines, long_histories, ["product"], "anti").unionByName(daily)
+
     cost = F.col("prd_cost")
     return (
-        join_as_of(daily, versions, "product", "day")
+        join_as_of(lines, changes, "product", "day")
         .groupBy(F.year("day").alias("order_year"), "category_id")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -100,6 +124,7 @@ def sales_cube(star: Star) -> DataFrame:
         star.dated()
         .sales("order_date", "country", "category", *sums.values(), *counts.values())
         .withColumn("order_year", F.year("order_date"))
+        .drop("order_date")
     )
     return exact_cube(lines, ["order_year", "country", "category"], sums, counts, level="rolled_up")
 

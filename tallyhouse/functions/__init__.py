@@ -13,3 +13,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """``value``, computed once per row. Spark would copy a plain column into each filter on it."""
+    return F.explode_outer(F.array(value))

@@ -34,12 +34,11 @@ def forecast_category_sales(star: Star, year: int, history_months: int = 60) ->
     sales counts as zero. Pooling the season keeps a small category's noise out of it.
     """
     new_year = F.lit(date(year, 1, 1))
-    month = F.col("month")
+    # Months are numbered from January of ``year``, so the past is negative.
+    month, order_month = F.col("month"), months_crossed(new_year, "order_date")
     sold = (
         star.dated()
-        .per_product(
-            "category", by=[months_crossed(new_year, "order_date").alias("month")], amount=F.sum("sales_amount")
-        )
+        .per_product("category", by=[order_month.alias("month")], amount=F.sum("sales_amount"))
         .groupBy("category", "month")
         .agg(F.sum("amount").alias("sales"))
     )
@@ -61,9 +60,14 @@ def forecast_category_sales(star: Star, year: int, history_months: int = 60) ->
     )
     season = F.coalesce("season", F.lit(1.0))
     forecast = _trend(F.try_divide("sales", season), sloped) * season
-    return series.join(seasons, "month_of_year", "left").select(
-        "category",
-        F.add_months(new_year, month).alias("forecast_month"),
-        F.col("sales").alias("actual_sales"),
-        F.round(F.greatest(forecast, F.lit(0.0)), 2).alias("forecast_sales"),
-    ).where(F.col("forecast_month") >= new_year)
+    return (
+        series.join(seasons, "month_of_year", "left")
+        .withColumn("forecast_sales", F.round(F.greatest(forecast, F.lit(0.0)), 2))
+        .where(month >= 0)
+        .select(
+            "category",
+            F.add_months(new_year, month).alias("forecast_month"),
+            F.col("sales").alias("actual_sales"),
+            "forecast_sales",
+        )
+    )

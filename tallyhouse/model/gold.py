@@ -19,6 +19,7 @@ from tallyhouse.operators.modeling import (
     enrich,
     resolve_by_precedence,
 )
+from tallyhouse.operators.skew import look_up
 
 
 @dataclass(frozen=True)
@@ -174,10 +175,11 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Silver sales, or a stream of them, with surrogate keys in place of the natural ones.
 
     No line is lost: a key is null where the dimension has no match. Only the two key columns of a
-    dimension are joined. They grow with the business, so there is no broadcast hint: Spark
-    broadcasts them while they are small, and beyond that splits the partitions of hot keys.
+    dimension are joined. They grow with the business, so they are broadcast only while their size
+    allows it; beyond that, the lines of dominant accounts and best sellers are salted.
     """
-    lines = order_lines(sales)
-    for spec, dimension in ((DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers)):
-        lines = lines.join(spec.linked(dimension, spec.key), spec.link, "left")
-    return lines.select(*FACT_COLUMNS)
+    keys = {
+        spec.link: spec.linked(dimension, spec.key)
+        for spec, dimension in ((DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers))
+    }
+    return look_up(order_lines(sales), keys).select(*FACT_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tallyhouse.model import gold
 from tallyhouse.model.gold import DIM_CUSTOMERS, DIM_PRODUCTS, DimensionSpec
 from tallyhouse.model.silver import cleanse_layer
 from tallyhouse.operators.ordering import count_up
+from tallyhouse.operators.skew import look_up
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import (
     CATEGORIES,
@@ -38,7 +39,7 @@ class StoredDimension:
 
     def __init__(self, spec: DimensionSpec, table: DataFrame):
         self.spec = spec
-        self.link = spec.key
+        self.link = self.marker = spec.key
         self._table = table
 
     def rows(self, *columns: str) -> DataFrame:
@@ -50,61 +51,49 @@ class StoredDimension:
         attributes = [name for name in columns if name != self.link]
         return self.rows(self.link, *attributes) if attributes else None
 
-    def describe(self, summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``columns`` and ``matched`` to rows that are grouped by the link."""
-        lookup = self.lookup(columns)
-        described = summary if lookup is None else summary.join(lookup, self.link, "left")
-        return described.withColumn("matched", F.isnotnull(self.link))
-
 
 class DerivedDimension:
     """A dimension that is computed as far as it is read. Order lines find it by business key."""
 
     def __init__(self, spec: DimensionSpec, build: Callable[[], DataFrame], dense_keys: bool):
         self.spec = spec
-        self.link = spec.link
-        self._build = build
+        self.link, self.marker = spec.link, "_found"
+        self._attributes = cache(build)
         self._dense_keys = dense_keys
-
-    @cached_property
-    def _attributes(self) -> DataFrame:
-        return self._build()
-
-    @cached_property
-    def _keyed(self) -> DataFrame:
-        if self._dense_keys:
-            return self.spec.numbered(self._attributes)
-        any_key = F.monotonically_increasing_id()
-        return materialize(self._attributes.withColumn(self.spec.key, any_key))
-
-    def _holding(self, columns: Sequence[str]) -> DataFrame:
-        return self._keyed if self.spec.key in columns else self._attributes
+        self._keyed: DataFrame | None = None
 
     def rows(self, *columns: str) -> DataFrame:
         """The given columns of the dimension, or all."""
         columns = columns or self.spec.columns
-        return self._holding(columns).select(*columns)
+        return self.spec.linked(self._holding(columns), "*").select(*columns)
 
     def lookup(self, columns: Sequence[str]) -> DataFrame:
         """What order lines must be joined to, to become fact rows with ``columns``.
 
         It is stored, so that Spark knows its size before it decides to shuffle the lines.
         """
-        linked = self.spec.linked(self._holding(columns), *columns)
-        if self.spec.key in columns:
-            return linked
+        rows = self._holding(columns)
+        linked = self.spec.linked(rows.withColumn(self.marker, F.lit(True)), *columns)
         if columns:
-            return materialize(linked)
+            return linked if rows is self._keyed else materialize(linked)
         # Even unread, the dimension multiplies the lines of its few repeated business keys.
         repeated = linked.dropna().groupBy(self.link).count().where(F.col("count") > 1)
         return materialize(count_up(repeated, "count", "copy").select(self.link))
 
-    def describe(self, summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``columns`` and ``matched`` to rows that are grouped by the link."""
-        known = self.spec.linked(self._holding(columns), *columns).withColumn("matched", F.lit(True))
-        return summary.join(known, self.link, "left").fillna({"matched": False})
+    def _holding(self, columns: Sequence[str]) -> DataFrame:
+        """Rows that have these columns. Keys are assigned, and stored, when first asked for."""
+        if self._keyed is None and self.spec.key in columns:
+            self._keyed = self._with_keys(self._attributes())
+        return self._attributes() if self._keyed is None else self._keyed
+
+    def _with_keys(self, attributes: DataFrame) -> DataFrame:
+        if self._dense_keys:
+            return self.spec.numbered(attributes)
+        return materialize(attributes.withColumn(self.spec.key, F.monotonically_increasing_id()))
 
 
+# Either kind names the ``link`` column on which order lines are joined to a lookup, and the
+# cheapest ``marker`` column to look up that is null for exactly the lines without a match.
 Dimension = StoredDimension | DerivedDimension
 
 
@@ -171,18 +160,11 @@ class Star:
     def sales(self, *columns: str) -> DataFrame:
         """One row per fact row, with any columns of the fact and of both dimensions."""
         columns = columns or gold.FACT_COLUMNS
-        sides = (self.products, self.customers)
-        lookups = self._together(
-            *(
-                partial(side.lookup, [name for name in columns if name in side.spec.columns])
-                for side in sides
-            )
-        )
-        lines = self.lines
-        for side, lookup in zip(sides, lookups):
-            if lookup is not None:
-                lines = lines.join(lookup, side.link, "left")
-        return lines.select(*columns)
+        wanted = {
+            side: [name for name in columns if name in side.spec.columns]
+            for side in (self.products, self.customers)
+        }
+        return look_up(self.lines, self._lookups(wanted)).select(*columns)
 
     def per_customer(
         self, *columns: str, by: Sequence[ColumnOrName] = (), **measures: Column
@@ -208,16 +190,19 @@ class Star:
         by: Sequence[ColumnOrName],
         measures: Mapping[str, Column],
     ) -> DataFrame:
-        # Asking for this side's rows gets its keys assigned while the other side is prepared.
-        lookup, _ = self._together(
-            partial(other.lookup, []), partial(side.rows, side.spec.business_key, *columns)
-        )
-        lines = self.lines if lookup is None else self.lines.join(lookup, other.link, "left")
+        lookups = self._lookups({side: [side.marker, *columns], other: []})
+        own_lookup = lookups.pop(side.link, None)
         named = [measure.alias(name) for name, measure in measures.items()]
-        return side.describe(lines.groupBy(side.link, *by).agg(*named), columns)
-
-    def _together(self, *jobs: Callable[[], DataFrame | None]) -> list[DataFrame | None]:
-        return list(concurrently(self.lines.sparkSession, jobs))
+        summary = look_up(self.lines, lookups).groupBy(side.link, *by).agg(*named)
+        if own_lookup is not None:
+            summary = summary.join(own_lookup, side.link, "left")
+        return summary.withColumn("matched", F.isnotnull(side.marker))
+
+    def _lookups(self, wanted: Mapping[Dimension, Sequence[str]]) -> dict[str, DataFrame]:
+        """By link, the tables that supply each dimension's wanted columns, prepared side by side."""
+        jobs = [partial(side.lookup, columns) for side, columns in wanted.items()]
+        tables = list(concurrently(self.lines.sparkSession, jobs))
+        return {side.link: table for side, table in zip(wanted, tables) if table is not None}
 
 
 def read_silver(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> Tables:

@@ -97,7 +97,10 @@ def derive_validity(
 
 def parse_int_dates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn yyyyMMdd numbers into dates, or into null where they name no day."""
-    return rows.withColumns({name: date_from_int(name) for name in columns})
+    days = {name: date_from_int(name) for name in columns}
+    # Spark gives an expression that occurs twice a method of its own. Inlined, a few of these make
+    # the scan loop too large for the JVM to optimise, which was measured to triple its time.
+    return rows.withColumns({name: F.least(day, day) for name, day in days.items()})
 
 
 def repair_measures(

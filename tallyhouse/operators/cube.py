@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import permutations
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import all_of
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.sources.scratch import materialize
 
 
-def _first_in_each_level(identity: Sequence[str], dimensions: Sequence[str]) -> list[Column]:
-    """By grouping id: whether a row is the first of its ``identity`` in its group at that level.
+def _distinct_per_group(rows: DataFrame, dimensions: Sequence[str], column: str) -> DataFrame:
+    """The grouping id, the dimensions and the number of distinct values of ``column``.
 
-    Sorting an identity's rows by (a, b, c) settles the levels (), (a), (a, b) and (a, b, c) at
-    once, so a few sort orders serve all levels.
+    A value's footprint is the set of cells that it occurs in. However many rows hold the value,
+    that set is no larger than the cube itself. Values with the same footprint are counted together,
+    and only the footprints are rolled up.
     """
-    bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
-    rotations = [(*dimensions[shift:], *dimensions[:shift]) for shift in range(len(dimensions))]
-    first: dict[int, Column] = {}
-    for order in [*rotations, *permutations(dimensions)]:
-        previous = F.lag(F.struct(*order)).over(Window.partitionBy(*identity).orderBy(*order))
-        for kept in range(len(order) + 1):
-            same = (previous[name].eqNullSafe(F.col(name)) for name in order[:kept])
-            level = sum(bits[name] for name in order[kept:])
-            if level not in first:
-                first[level] = ~all_of([previous.isNotNull(), *same])
-    return [first[level] for level in sorted(first)]
+    footprints = (
+        rows.dropna(subset=column)
+        .groupBy(column)
+        .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("_cells"))
+        .groupBy("_cells")
+        .agg(F.count("*").alias("_values"))
+    )
+
+    def groups(kept: Sequence[bool]) -> Column:
+        def roll_up(cell: Column) -> Column:
+            return F.struct(
+                *(F.when(F.lit(keep), cell[name]).alias(name) for name, keep in zip(dimensions, kept))
+            )
+
+        return F.array_distinct(F.transform("_cells", roll_up))
+
+    # In this order, a subset's position is its grouping id.
+    levels = F.array(*map(groups, product([True, False], repeat=len(dimensions))))
+    return (
+        footprints.select("_values", F.posexplode(levels).alias("_level", "_groups"))
+        .select("_values", "_level", F.inline("_groups"))
+        .groupBy("_level", *dimensions)
+        .agg(F.sum("_values"))
+    )
 
 
 def exact_cube(
@@ -37,40 +52,19 @@ def exact_cube(
     distinct_counts: Mapping[str, str],
     level: str,
 ) -> DataFrame:
-    """Named sums and exact distinct counts of columns, for every subset of ``dimensions``.
+    """Named sums and exact distinct counts of columns, for every subset of a few coarse dimensions.
 
     ``level`` names the grouping id, which has a bit set for each dimension that is summed over.
-
-    Counting distinct values inside ``cube`` would shuffle each row once per subset and measure: 24
-    times for three dimensions and two counts. Here a value is reduced to the cells it occurs in, at
-    most as many as the result has rows, and marked once per group. The counts are then plain sums.
+    Counting distinct values inside Spark's ``cube`` would shuffle each row once per subset and
+    measure, 24 times for three dimensions and two counts. This shuffles it once per count.
     """
-    counted = list(distinct_counts.values())
-    # Each row goes into one set per counted column. The sums travel with the first set only.
-    occurrences = rows.groupingSets([[*dimensions, name] for name in counted], *dimensions, *counted).agg(
-        F.grouping(counted[0]).alias("_set"),
-        *(F.sum(column).alias(name) for name, column in sums.items()),
-    )
-    first = _first_in_each_level(counted, dimensions)
-    marks = [f"_first_{index}" for index in range(len(first))]
-    cells = (
-        occurrences.withColumns(dict(zip(marks, first)))
-        .groupBy(*dimensions)
-        .agg(
-            *(F.sum(F.when(F.col("_set") == 0, F.col(name))).alias(name) for name in sums),
-            *(
-                F.array(*(F.count(F.when(F.col(mark), F.col(column))) for mark in marks)).alias(name)
-                for name, column in distinct_counts.items()
-            ),
-        )
-    )
-    totals = cells.cube(*dimensions).agg(
+    rows = materialize(rows)
+    groups = [level, *dimensions]
+    cube = rows.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias(level),
-        *(F.sum(name).alias(name) for name in sums),
-        *(
-            F.array(*(F.sum(F.col(name)[index]) for index in range(len(marks)))).alias(name)
-            for name in distinct_counts
-        ),
+        *(F.sum(column).alias(name) for name, column in sums.items()),
     )
-    counts = [F.col(name)[F.col(level)].alias(name) for name in distinct_counts]
-    return totals.select(level, *dimensions, *sums, *counts)
+    for name, column in distinct_counts.items():
+        counts = _distinct_per_group(rows, dimensions, column).toDF(*groups, name)
+        cube = join_groups(cube, counts, groups).fillna({name: 0})
+    return cube.select(*groups, *sums, *distinct_counts)

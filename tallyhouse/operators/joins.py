@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.labels import all_of
+from tallyhouse.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,16 +41,13 @@ def mark_members(rows: DataFrame, value: ColumnOrName, members: DataFrame, flag:
 def join_as_of(events: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
     """Give each event the other columns of its key's latest state on or before its day.
 
-    Both sides must hold at most one row per key and day. They are merged into one timeline per key,
-    whose length the calendar bounds, so no event is ever paired with all the states of its key.
+    ``states`` holds at most one row per key and day. They become periods that don't overlap, so an
+    event finds at most one. It is compared with all periods of its key, though: where a key has both
+    many events and many states, reduce its events to one per day first.
     """
-    details = [name for name in states.columns if name not in (key, day)]
-    changes = states.dropna(subset=[key, day]).select(key, day, F.struct(*details).alias("_change"))
-    is_event = F.col("_change").isNull()
-    so_far = Window.partitionBy(key).orderBy(day, is_event).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        events.unionByName(changes, allowMissingColumns=True)
-        .withColumn("_state", F.last("_change", ignorenulls=True).over(so_far))
-        .where(is_event)
-        .select(*events.columns, "_state.*")
-    )
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    periods = states.dropna(subset=[key, day]).withColumn("_until", following)
+    periods = materialize(periods.withColumnsRenamed({key: "_key", day: "_from"}))
+    over = F.coalesce(F.col(day) >= F.col("_until"), F.lit(False))
+    valid = (F.col(key) == F.col("_key")) & (F.col(day) >= F.col("_from")) & ~over
+    return events.join(periods, valid, "left").drop("_key", "_from", "_until")

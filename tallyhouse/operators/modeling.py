@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.text import NOT_AVAILABLE, match_key
 from tallyhouse.operators.ordering import Order, number_rows
+from tallyhouse.operators.skew import join_details
+from tallyhouse.sources.scratch import materialize_measured
 
 
 def assign_surrogate_key(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
@@ -26,8 +28,8 @@ def enrich(rows: DataFrame, key: str, details: DataFrame, details_key: str) -> D
 
     A row without a match stays; one with several matches is repeated for each.
     """
-    keyed = details.withColumn("_details_key", match_key(details_key)).drop(details_key)
-    return rows.join(keyed, match_key(key) == F.col("_details_key"), "left").drop("_details_key")
+    keyed = details.withColumn("_key", match_key(details_key)).drop(details_key)
+    return join_details(rows.withColumn("_key", match_key(key)), keyed, "_key").drop("_key")
 
 
 def resolve_by_precedence(
@@ -79,15 +81,16 @@ def merge_snapshot(
     Known keys take the export's values and new keys are numbered after all existing ones. Keys that
     the export lacks keep their values, with ``is_active`` false. ``stored`` is None at first.
     """
-    exported = snapshot.withColumn("is_active", F.lit(True))
     if stored is None:
-        return assign_surrogate_key(exported, [key], surrogate)
-    last_key = stored.agg(F.max(surrogate)).first()[0] or 0
-    added = assign_surrogate_key(exported.join(stored, key, "anti"), [key], surrogate, last_key)
-    values = F.struct(*snapshot.drop(key).columns)
-    known = (
-        stored.join(snapshot.select(key, values.alias("_exported")), key, "left")
-        .withColumn("_latest", F.coalesce("_exported", values))
-        .select(surrogate, key, "_latest.*", F.isnotnull("_exported").alias("is_active"))
+        return assign_surrogate_key(snapshot.withColumn("is_active", F.lit(True)), [key], surrogate)
+    values = snapshot.drop(key).columns
+    old_values = F.struct(*(F.col("old")[name].alias(name) for name in values))
+    merged = (
+        _side_by_side(stored, snapshot, key)
+        .withColumn("latest", F.coalesce("new", old_values))
+        .select(f"old.{surrogate}", key, "latest.*", F.isnotnull("new").alias("is_active"))
     )
-    return known.unionByName(added)
+    merged, last_key = materialize_measured(merged, F.max(surrogate))
+    unkeyed = merged.where(F.isnull(surrogate)).drop(surrogate)
+    added = assign_surrogate_key(unkeyed, [key], surrogate, after=last_key or 0)
+    return merged.where(F.isnotnull(surrogate)).unionByName(added)

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import computed_once
 from tallyhouse.functions.dates import date_to_int
 from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.text import match_key, padded_side
@@ -144,7 +145,8 @@ def check_int_dates(bronze: Tables) -> DataFrame:
 def check_date_sequence(bronze: Tables, silver: Tables) -> DataFrame:
     """Order lines that ship or fall due before their order. Days are shown as yyyyMMdd numbers."""
     in_bronze = checks.check_date_sequence(bronze[SALES], ORDER_DATE, LATER_DATES)
-    in_silver = checks.check_date_sequence(silver[SALES], ORDER_DATE, LATER_DATES)
+    parsed = silver[SALES].withColumn(ORDER_DATE, computed_once(ORDER_DATE))
+    in_silver = checks.check_date_sequence(parsed, ORDER_DATE, LATER_DATES)
     return _stacked(
         in_bronze.select(*_LINE_IDENTITY, *SALES_DATES),
         in_silver.select(*_LINE_IDENTITY, *(date_to_int(name).alias(name) for name in SALES_DATES)),

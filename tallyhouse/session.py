@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Results don't depend on any of these; the jobs run in any session.
+# Results don't depend on any of these, but speed and balance do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     # Split the partitions of dominant accounts and products early, even at the price of a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2000 shuffle partitions, Spark would otherwise record hot blocks at average size.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Hash a dimension's partitions, once they are measured to be small, and leave the fact unsorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions import computed_once
 from tallyhouse.functions.labels import first_match
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import child, exists
@@ -86,17 +87,12 @@ def check_lines(lines: DataFrame, width: Column, bad_column: Column) -> DataFram
     reason = first_match([(~complete, "field_count"), (F.isnotnull("bad_column"), "bad_value")])
     return (
         lines.where(~F.ltrim(text).isin("", "\r"))
-        .withColumn("fields", _once(F.split(content, ",")))
-        .withColumn("bad_column", _once(F.when(complete, bad_column)))
+        .withColumn("fields", computed_once(F.split(content, ",")))
+        .withColumn("bad_column", computed_once(F.when(complete, bad_column)))
         .withColumn("reason", reason)
     )
 
 
-def _once(value: Column) -> Column:
-    """``value``, computed once per row. Spark would copy a plain column into each filter on it."""
-    return F.explode_outer(F.array(value))
-
-
 def parse_feed(
     reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
 ) -> DataFrame:
@@ -124,7 +120,7 @@ def parse_feed(
         check_lines(lines, F.lit(len(schema)), first_bad_column(schema))
         .withColumn("line_text", F.when(~sound, F.col("line_text")))
         .select(*values, *REJECT_COLUMNS)
-        .withColumn("status", _once(F.when(sound, ACCEPTED).otherwise(REJECTED)))
+        .withColumn("status", computed_once(F.when(sound, ACCEPTED).otherwise(REJECTED)))
     )
 
 

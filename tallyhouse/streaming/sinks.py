@@ -7,14 +7,34 @@ location resumes where it stopped.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.files import child
 from tallyhouse.sources.stored import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB, unless the session names a state store.
+
+    State grows with the customers, and Spark's default store would hold it all on the heap.
+    """
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
 
 class Sink(ABC):
     """A stream and the location that it writes to."""
@@ -36,7 +56,8 @@ class Sink(ABC):
         """Run a batch ``every`` so often, such as '1 minute', or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self.checkpoint_folder)
-        return writer.trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the table."""

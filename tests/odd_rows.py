@@ -12,7 +12,10 @@ INT_MAX = 2**31 - 1
 
 CUSTOMER_IDS = [None, -5, 0, 2**40, *range(1, 25)]
 CUSTOMER_NUMBERS = [None, "", "  ", "k1 ", " K2", "NASK3", *(f"K{n}" for n in range(1, 40))]
-NAMES = [None, "", "  ", " Ann", "Ann ", "\tAnn", "Ann ", "Éa", "Éa", "\U0001f6b2", "Ａ", "n/a"]
+NAMES = [
+    *(None, "", "  ", " Ann", "Ann ", "\tAnn", "Ann\xa0"),
+    *("\xc9a", "E\u0301a", "\U0001f6b2", "\uff21", "n/a"),
+]
 CODES = [None, "", " ", "M", " m ", "F", "f", "S", "s\t", "Male", "FEMALE", "R", "T", "x"]
 CREATED = [None, date(2020, 1, 1), date(2020, 1, 1), date(2021, 6, 30)]
 
@@ -39,7 +42,7 @@ BIRTH_DATES = [
     date(2024, 1, 1),
     date(2024, 1, 2),
 ]
-COUNTRIES = [None, "", "  ", "DE", " de ", "US", "usa", "U.S.", "US ", "n/a", "Japan", "japan "]
+COUNTRIES = [None, "", "  ", "DE", " de ", "US", "usa", "U.S.", "US\xa0", "n/a", "Japan", "japan "]
 
 BAD_DAYS = [None, 0, -20210101, 2021, 9990101, 202101011, 20210229, 19000229, 20211301, 20210100, INT_MAX]
 GOOD_DAYS = [
@@ -61,13 +64,13 @@ QUANTITIES = [None, -1, 0, 1, 1, 2, 3, 4, 20]
 PRICES = [None, None, -10, 0, 10, 10, 2500, INT_MAX, -INT_MAX - 1]
 
 ODD_FIELDS = [
-    *("", " ", " 1", "1 ", "1\t", "+1", "-0", "007", "+", "-", "1.0", "1e3", "١", "0x1"),
+    *("", " ", " 1", "1 ", "1\t", "+1", "-0", "007", "+", "-", "1.0", "1e3", "\u0661", "0x1"),
     *("2147483647", "2147483648", "-2147483648", "9223372036854775808", "0" * 30 + "1"),
     *("2021-02-29", "2020-02-29", "2021-1-1", "0000-01-01", "0001-01-01", "2021", "01/02/2021"),
     *("2021-01-01 23:59:59", "2021-01-01 24:00:00", "2021-01-01T10:00:00", "2021-01-01 10:00"),
-    *('"', '""', '"a,b"', "\\", "#x", "\x00a", "a\rb", "﻿x", "﷐", "﷑x", "x" * 20_000),
+    *('"', '""', '"a,b"', "\\", "#x", "\x00a", "a\rb", "\ufeffx", "\ufdd0", "\ufdd1x", "x" * 20_000),
 ]
-ODD_LINES = ["", "  ", "\r", "  \r", "\r\r", "\t", " \x00", ",", ",,", "# remark", "﷑a,b"]
+ODD_LINES = ["", "  ", "\r", "  \r", "\r\r", "\t", " \x00", ",", ",,", "# remark", "\ufdd1a,b"]
 
 
 def _customers(pick, count):
@@ -111,9 +114,9 @@ def _feed_lines(tables, chance):
                 texts.append(",".join(field if at == place else "" for at in range(len(rows[0]))))
         chance.shuffle(texts)
         files = {
-            "../same name é.csv": ["", *texts[::2]],
+            "../same name \xe9.csv": ["", *texts[::2]],
             f"in/{feed}.csv": [as_csv_line(rows[0]), *(f"{text}\r" for text in texts[1::2])],
-            "header only.csv": ["﻿A,B"],
+            "header only.csv": ["\ufeffA,B"],
         }
         for name, contents in files.items():
             lines += [(feed, name, 700_000 * (at // 100) + at - 3, text) for at, text in enumerate(contents)]
@@ -137,7 +140,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (erp_number(["", "NAS", "nas", "NASNAS", " NAS"]), pick(BIRTH_DATES), pick(CODES))
             for _ in range(70)
         ],
-        "erp_loc_a101": [(erp_number(["", "-", "--", "–"]), pick(COUNTRIES)) for _ in range(60)],
+        "erp_loc_a101": [(erp_number(["", "-", "--", "\u2013"]), pick(COUNTRIES)) for _ in range(60)],
         "erp_px_cat_g1v2": [
             ("AA_BB", "Cycles", "City", "Yes"),
             ("cc_dd ", " Parts", None, "No "),

@@ -98,9 +98,9 @@ def test_mean_ratio_equals_exact_fractions(spark):
 
 
 def test_text_rules_treat_only_plain_spaces_as_padding(spark):
-    keys = [("ab ", "AB"), (" ab", " AB"), ("ab\t", "AB\t"), ("ß", "SS"), (None, None)]
+    keys = [("ab ", "AB"), (" ab", " AB"), ("ab\t", "AB\t"), ("\xdf", "SS"), (None, None)]
     evaluate(spark, match_key("t"), "t STRING", keys)
-    sides = [(" a", "leading"), ("a ", "trailing"), (" ", "both"), ("", None), ("a ", None)]
+    sides = [(" a", "leading"), ("a ", "trailing"), (" ", "both"), ("", None), ("a\xa0", None)]
     evaluate(spark, padded_side("t"), "t STRING", sides)
 
 

@@ -99,8 +99,11 @@ def test_repeat_purchase_beats_recency_and_any_constant(spark, snapshot):
 def forecast_errors(spark, folder) -> tuple[float, float]:
     """The absolute errors of the forecast and of each category's mean month, after checking rows."""
     past, actual, first = Counter(), Counter(), date.max
-    monthly = "SELECT category, date_trunc('month', order_date)::DATE, sum(sales_amount)::BIGINT"
-    for category, month, sales in in_order(by_sql("dated_sales", folder, f"{monthly} FROM result GROUP BY ALL")):
+    monthly = """
+        SELECT category, date_trunc('month', order_date)::DATE, sum(sales_amount)::BIGINT
+        FROM result GROUP BY ALL
+    """
+    for category, month, sales in in_order(by_sql("dated_sales", folder, monthly)):
         first = min(first, month)
         actual[category, month] = sales or 0
         if month.year < TEST_YEAR:

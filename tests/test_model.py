@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from tallyhouse.analytics import breakdowns, reports, segments, trends
+from tallyhouse.analytics import breakdowns, queries, reports, segments, trends
 from tallyhouse.analytics.segments import Segmentation
 from tallyhouse.model import gold, silver
 from tallyhouse.model.star import Star, read_silver
@@ -17,7 +17,7 @@ from tallyhouse.sources.schemas import (
     PRODUCTS,
     SALES,
 )
-from tests.support import bag, by_sql, frame, in_order
+from tests.support import bag, by_sql, frame, in_order, write_snapshot
 
 AS_OF = date(2024, 1, 1)
 
@@ -191,6 +191,20 @@ def test_the_previous_year_reaches_across_a_gap(spark):
     ]
 
 
+def test_margins_of_a_product_whose_cost_changes_every_day(spark, tmp_path):
+    days = [datetime(2021, 11, 1) + timedelta(days=n) for n in range(120)]
+    versions = [(n, "AA-BB-P1", "x", n, "M", day, None) for n, day in enumerate(days[10:100])]
+    lines = [
+        sale(amount, int(f"{day:%Y%m%d}"), number=number)
+        for day in days
+        for amount in (500, 500, None)
+        for number in ("P1", "P2")
+    ]
+    folder = write_snapshot(tmp_path, crm_prd_info=[*versions, product("P2")], **{SALES: lines})
+    margins = queries.margin_at_historic_cost(spark, folder)
+    assert bag(margins) == bag(by_sql("margin_at_historic_cost", folder))
+
+
 def test_unmatched_lines_take_their_share(spark):
     star = star_of(
         spark,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import checks, ordering
+from tallyhouse.operators import checks, ordering, skew
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cube import exact_cube
@@ -78,6 +78,44 @@ def test_count_up_reaches_long_counts(spark):
     assert bag(totals) == bag((last, last, last * (last + 1) // 2) for last in lasts)
 
 
+def keyed(spark, count: int, value: str):
+    """Rows of which a third have the key 'hot' and a sixth a null key."""
+    n = F.col("id")
+    key = F.when(n % 3 == 0, "hot").when(n % 6 != 1, (n % 997).cast("string"))
+    return spark.range(0, count, 1, 16).select(key.alias("key"), n.alias(value))
+
+
+def assert_equal_and_balanced(joined, plain):
+    assert bag(joined) == bag(plain)
+    tasks = bag(joined.select(F.spark_partition_id()))
+    assert max(tasks.values()) < tasks.total() / 5
+
+
+@pytest.fixture
+def few_rows(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    rows = [("hot", 1), ("hot", 2), (None, 3), ("absent", 4), *((str(n), n) for n in range(900))]
+    return frame(spark, rows, "key STRING, few INT")
+
+
+def test_look_up_spreads_the_hot_and_the_null_keys_of_its_rows(spark, few_rows):
+    many = keyed(spark, 30_000, "many")
+    joined = skew.look_up(many, {"key": few_rows})
+    assert_equal_and_balanced(joined, many.join(few_rows, "key", "left"))
+
+
+def test_join_details_spreads_the_hot_keys_of_the_details(spark, few_rows):
+    many = keyed(spark, 30_000, "many")
+    joined = skew.join_details(few_rows, many, "key")
+    assert_equal_and_balanced(joined, few_rows.join(many, "key", "left"))
+
+
+def test_only_a_table_within_the_limit_counts_as_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    assert skew.fits_broadcast(spark.range(1000))
+    assert not skew.fits_broadcast(spark.range(10**6))
+
+
 def test_join_as_of_takes_the_latest_state_up_to_the_day(spark):
     days = [("a", 1), ("a", 2), ("a", 4), ("a", 9), ("b", 9), (None, 9)]
     states = [("a", 2, 10), ("a", 5, None), ("a", None, 30), (None, 1, 40), ("c", 1, 50)]

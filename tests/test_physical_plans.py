@@ -14,7 +14,7 @@ from tallyhouse.model import queries as model
 from tallyhouse.model.star import read_star
 from tallyhouse.operators.checks import check_fact_orphans
 from tallyhouse.quality import queries as quality
-from tests.support import final_plan
+from tests.support import bag, final_plan
 
 
 @pytest.fixture
@@ -37,8 +37,8 @@ def hot_key(remainder: int):
     return F.when(F.col("id") % 3 == remainder, 0).otherwise(F.col("id") % 5000)
 
 
-@pytest.mark.usefixtures("scaled_down_skew_limits")
-def test_hot_customers_and_products_are_split_in_the_fact(spark):
+def test_the_fact_is_balanced_even_without_adaptive_execution(spark, many_partitions, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     sales = spark.range(0, 60_000, 1, 8).select(
         F.md5(F.col("id").cast("string")).alias("sls_ord_num"),
         hot_key(0).cast("string").alias("sls_prd_key"),
@@ -48,7 +48,9 @@ def test_hot_customers_and_products_are_split_in_the_fact(spark):
     )
     products = spark.range(5000).selectExpr("id AS product_key", "string(id) AS product_number")
     customers = spark.range(5000).selectExpr("id AS customer_key", "id AS customer_id")
-    assert final_plan(gold.fact_sales(sales, products, customers)).count("skew=true") == 2
+    fact = gold.fact_sales(sales, products, customers)
+    assert max(bag(fact.select(F.spark_partition_id())).values()) < 60_000 / 6
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_salt", final_plan(fact))) == 4
 
 
 @pytest.mark.usefixtures("scaled_down_skew_limits")
