@@ -14,7 +14,7 @@ from tallyhouse.plans import layers
 from tallyhouse.plans.analyses import run_analyses
 from tallyhouse.plans.run import LoadRun, load_audit
 from tallyhouse.quality.profiles import profile_tables
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, summary_frame
 from tallyhouse.sources.warehouse import BRONZE, DATA_LAYERS, GOLD, SILVER, Warehouse
 
 Command = Callable[[LoadRun, argparse.Namespace], DataFrame]
@@ -72,6 +72,12 @@ def log(run: LoadRun, options: argparse.Namespace) -> DataFrame:
     return load_audit(run.warehouse).orderBy("started_at", ascending=False)
 
 
+def unused(run: LoadRun, options: argparse.Namespace) -> DataFrame:
+    """list the folders of superseded and unfinished loads"""
+    folders = [{"folder": folder} for folder in run.warehouse.unused_folders()]
+    return summary_frame(run.spark, folders, "folder STRING")
+
+
 def sql(run: LoadRun, options: argparse.Namespace) -> DataFrame:
     """run a Spark SQL statement on tables such as gold.fact_sales"""
     run.warehouse.attach()
@@ -99,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (refresh, bronze):
         add(command).add_argument("source", help="folder that holds source_crm and source_erp")
-    for command in (silver, gold, analyse, tables, log):
+    for command in (silver, gold, analyse, tables, log, unused):
         add(command)
     auditing = add(audit)
     auditing.add_argument("layer", choices=DATA_LAYERS)

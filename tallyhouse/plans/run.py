@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -86,10 +86,11 @@ class LoadRun:
         self._companions[layer, name] = other_layer, version
 
     def load(self, layer: str, writers: Mapping[str, Writer]) -> list[TableLoad]:
-        """Replace some tables of a layer."""
-        return self.publish(self.prepare(layer, writers))
+        """Replace some tables of a layer. A failure cancels the writes of the tables after it."""
+        with closing(self.prepare(layer, writers)) as prepared:
+            return self.publish(prepared)
 
-    def prepare(self, layer: str, writers: Mapping[str, Writer]) -> Iterator[TableLoad]:
+    def prepare(self, layer: str, writers: Mapping[str, Writer]) -> Generator[TableLoad, None, None]:
         """Write tables side by side, and yield them in the given order. Readers see nothing yet."""
 
         def attempt(name: str) -> TableLoad:

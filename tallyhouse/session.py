@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Generator, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import Any, TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,7 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Hash a dimension's partitions, once they are measured to be small, and leave the fact unsorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # The jobs share many stages, whose compiled code a cache of the default size soon forgets.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -43,14 +46,28 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[T]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Generator[T, None, None]:
     """Submit independent Spark jobs side by side and yield their results in the given order.
 
-    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    If one fails, or the generator is closed early, the others are cancelled. The jobs inherit the
+    caller's job group and tags, so cancelling the caller cancels them too.
     """
-    inherit = inheritable_thread_target(spark)
+    context, tag = spark.sparkContext, f"tallyhouse-{uuid4().hex}"
+
+    def run(job: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        yield from pool.map(lambda job: job(), [inherit(job) for job in jobs])
+        futures = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
+        try:
+            for future in futures:
+                yield future.result()
+        finally:
+            running = [future for future in futures if not future.cancel() and not future.done()]
+            while running:
+                context.cancelJobsWithTag(tag)
+                running = wait(running, timeout=1).not_done
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

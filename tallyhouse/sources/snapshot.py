@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.sources.files import child
 from tallyhouse.sources.schemas import FEED_SCHEMAS, SNAPSHOT_SCHEMAS
@@ -27,6 +28,8 @@ class LazyTables(Tables):
         self._open_table = open_table
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raise KeyError(f"no table {name!r} among {list(self._tables)}")
         if self._tables[name] is None:
             self._tables[name] = self._open_table(name)
         return self._tables[name]
@@ -51,11 +54,16 @@ def read_bronze(spark: SparkSession, folder: str) -> Tables:
     return LazyTables(FEED_SCHEMAS, partial(read_table, spark, folder))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for files that arrive in any order."""
+    # By default, a file that was last modified a week before the newest one would be ignored.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its present and future files."""
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = child(folder, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(SNAPSHOT_SCHEMAS[name]).parquet(pattern)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import join_groups, union_all
-from tallyhouse.sources.files import child, create_text, exists, read_text
+from tallyhouse.sources.files import absolute, child, create_text, exists, folder_names, read_text
 
 # Upserts pile up to this many before they are folded into the table.
 MAX_PENDING_UPSERTS = 10
@@ -42,7 +42,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
+        self.path = absolute(spark, str(path))
 
     def versions(self) -> list[Version]:
         """The folders that make up the table now, oldest first; none before the first commit."""
@@ -93,6 +93,12 @@ class StoredTable:
             self.commit(*self.versions(), version)
         return version
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier contents and of unfinished writes, for a retention job to remove."""
+        in_use = {name for version in self.versions() for name in version.folder.split("/")}
+        written = [name for name in folder_names(self.spark, self.path) if name.startswith("version=")]
+        return [child(self.path, name) for name in written if name not in in_use]
+
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         schema = versions[-1].schema
         reader = self.spark.read.schema(schema).option("basePath", self.path)

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import child, folder_names
+from tallyhouse.sources.files import absolute, child, folder_names
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.snapshot import LazyTables, Tables
 from tallyhouse.sources.stored import StoredTable, Version
@@ -65,10 +65,13 @@ class Warehouse:
 
     def attach(self) -> None:
         """Point the session's catalog at the current contents of all tables."""
-        for layer in DATA_LAYERS + SIDE_LAYERS:
-            for name in self._names(layer):
-                for version in self.table(layer, name).versions():
-                    self._register(layer, name, version.folder, version.schema)
+        for layer, name in self._all_names():
+            for version in self.table(layer, name).versions():
+                self._register(layer, name, version.folder, version.schema)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more, provided that no load is running."""
+        return [folder for key in self._all_names() for folder in self.table(*key).unused_folders()]
 
     def relations(self, layers: Sequence[str] = DATA_LAYERS) -> list[Relation]:
         """Every table and view that the catalog lists in the given layers, whoever made it."""
@@ -87,6 +90,9 @@ class Warehouse:
     def _names(self, layer: str) -> list[str]:
         return folder_names(self.spark, child(self.location, layer))
 
+    def _all_names(self) -> list[tuple[str, str]]:
+        return [(layer, name) for layer in DATA_LAYERS + SIDE_LAYERS for name in self._names(layer)]
+
     def _namespace(self, layer: str) -> str:
         return _quoted(self.prefix + layer)
 
@@ -94,7 +100,7 @@ class Warehouse:
         spark, namespace = self.spark, self._namespace(layer)
         table = f"{namespace}.{_quoted(name)}"
         if not spark.catalog.databaseExists(namespace):
-            home = {"home": child(self.location, layer)}
+            home = {"home": absolute(spark, child(self.location, layer))}
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :home", home)
         if spark.catalog.tableExists(table):
             if spark.catalog.getTable(table).tableType != "EXTERNAL":

@@ -15,7 +15,7 @@ from tallyhouse.model.gold import fact_sales
 from tallyhouse.model.silver import CUSTOMER_RECENCY, silver_sales, tidy_customers
 from tallyhouse.sources.feeds import ACCEPTED, parse_feed
 from tallyhouse.sources.schemas import FEED_SCHEMAS, SALES
-from tallyhouse.sources.snapshot import FILES_PER_BATCH
+from tallyhouse.sources.snapshot import FILES_PER_BATCH, file_stream
 from tallyhouse.streaming.sinks import AppendSink, UpsertSink
 
 
@@ -27,9 +27,7 @@ def feed_files(
     The table keeps the cleansed rows under ``status=accepted`` and the malformed lines, with their
     reasons, under ``status=rejected``. One commit covers both, so every line is accounted for.
     """
-    # By default, a file that was last modified a week before the newest one would be ignored.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    lines = parse_feed(reader, landing_folder, FEED_SCHEMAS[SALES])
+    lines = parse_feed(file_stream(spark, files_per_batch), landing_folder, FEED_SCHEMAS[SALES])
     return AppendSink(silver_sales(lines), location, partition_by=["status"])
 
 

@@ -97,6 +97,10 @@ def test_refresh_keeps_rejected_lines_apart(refreshed, odd_snapshot):
         assert refreshed.layer(REJECTS)[feed].dropna(subset="reason").count() == len(rejected[feed])
 
 
+def test_a_first_refresh_leaves_no_unused_folder(refreshed):
+    assert refreshed.unused_folders() == []
+
+
 def test_all_silver_rows_carry_one_load_time(refreshed):
     stamps = {row for rows in refreshed.layer(SILVER).values() for row in bag(rows.select(LOAD_TIME))}
     assert len(stamps) == 1 and stamps != {(None,)}

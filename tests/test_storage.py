@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import os
+import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.session import concurrently
 from tallyhouse.sources import stored
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.stored import KeyedTable, StoredTable
@@ -29,6 +32,25 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, tmp_path):
     opened = table.read()
     table.replace(spark.range(5))
     assert (opened.count(), table.read().count()) == (3, 5)
+    [unused] = table.unused_folders()
+    assert all(unused.split("/")[-1] in file for file in opened.inputFiles())
+
+
+def test_a_warehouse_may_be_given_by_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), "relative_")
+    warehouse.publish(GOLD, "numbers", warehouse.table(GOLD, "numbers").write(spark.range(4), "any"))
+    assert spark.table("relative_gold.numbers").count() == 4
+
+
+def test_a_failed_job_cancels_those_beside_it(spark):
+    def fail():
+        time.sleep(1)
+        raise OSError("stopped by the test")
+
+    endless = spark.range(10**15).agg(F.max(F.hash("id")))
+    with pytest.raises(OSError, match="stopped by the test"):
+        list(concurrently(spark, [fail, endless.first]))
+    assert spark.range(3).count() == 3
 
 
 def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
