@@ -1,4 +1,8 @@
-"""Monthly sales per category a year ahead: a linear trend each, times a season shared by all."""
+"""Monthly sales per category a year ahead, from the trend and the season of the whole business.
+
+Trend and season are fitted to the number of order lines, which a few expensive orders cannot distort
+as they do amounts. Each category then scales that curve to its own recent sales.
+"""
 
 from __future__ import annotations
 
@@ -15,59 +19,72 @@ from tallyhouse.sources.scratch import materialize_measured
 # With less history than this, a slope would mostly be the season, so the trend is kept flat.
 _MONTHS_FOR_A_SLOPE = 24
 
+# A category's level is that of its sales in these last months.
+_RECENT_MONTHS = 24
+
+
+def _expected_lines(sold: DataFrame, known_months: int) -> DataFrame:
+    """For each known and each coming ``month``, the ``expected`` lines: linear trend times season.
 
-def _trend(series: Column, sloped: bool) -> Column:
-    """The value, in each row's month, of the line through the past months of its category."""
-    month, category = F.col("month"), Window.partitionBy("category")
-    past = F.when(month < 0, series)
-    fitted = F.avg(past).over(category)
-    if sloped:
-        slope, intercept = F.regr_slope(past, month), F.regr_intercept(past, month)
-        fitted = F.coalesce(intercept.over(category) + slope.over(category) * month, fitted)
-    return F.greatest(fitted, F.lit(0.0))
+    The windows here see one row per month.
+    """
+    month, lines, all_months = F.col("month"), F.col("lines"), Window.partitionBy()
+
+    def trend(series: Column) -> Column:
+        fitted = F.avg(series).over(all_months)
+        if known_months >= _MONTHS_FOR_A_SLOPE:
+            slope = F.regr_slope(series, month).over(all_months)
+            fitted = F.coalesce(F.regr_intercept(series, month).over(all_months) + slope * month, fitted)
+        return F.greatest(fitted, F.lit(0.0))
+
+    same_season = Window.partitionBy(F.pmod(month, 12))
+    past_trend = F.when(month < 0, F.col("trend"))
+    season = F.try_divide(F.sum(lines).over(same_season), F.sum(past_trend).over(same_season))
+    return (
+        sold.sparkSession.range(-known_months, 12)
+        .toDF("month")
+        .join(sold.groupBy("month").agg(F.sum(lines).alias("lines")), "month", "left")
+        .withColumn("lines", F.when(month < 0, F.zeroifnull(lines)))
+        .withColumn("trend", trend(lines))
+        .withColumn("season", F.coalesce(season, F.lit(1.0)))
+        # The first line leans toward the seasons at its ends, so it is fitted again without them.
+        .select("month", (trend(F.try_divide(lines, "season")) * F.col("season")).alias("expected"))
+    )
 
 
 def forecast_category_sales(star: Star, year: int, history_months: int = 60) -> DataFrame:
     """Forecast and actual sales for each month of ``year`` and each category that sold before it.
 
     The forecast is learned from the ``history_months`` before ``year``, in which a month without
-    sales counts as zero. Pooling the season keeps a small category's noise out of it.
+    sales counts as zero.
     """
     new_year = F.lit(date(year, 1, 1))
     # Months are numbered from January of ``year``, so the past is negative.
-    month, order_month = F.col("month"), months_crossed(new_year, "order_date")
+    month, order_month = F.col("month"), months_crossed(new_year, "order_date").alias("month")
     sold = (
         star.dated()
-        .per_product("category", by=[order_month.alias("month")], amount=F.sum("sales_amount"))
+        .per_product("category", by=[order_month], sales=F.sum("sales_amount"), lines=F.count("*"))
         .groupBy("category", "month")
-        .agg(F.sum("amount").alias("sales"))
-    )
-    sold, first_month = materialize_measured(sold, F.min("month"))
-    known_months = min(-(first_month or 0), history_months)
-    sloped = known_months >= _MONTHS_FOR_A_SLOPE
-
-    calendar = F.explode(F.sequence(F.lit(-known_months), F.lit(11)))
-    months = sold.where(month < 0).select("category").distinct().withColumn("month", calendar)
-    series = join_groups(months, sold, ["category", "month"]).withColumns(
-        {"sales": F.zeroifnull("sales"), "month_of_year": F.pmod(month, 12)}
+        .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
     )
+    sold, first_month = materialize_measured(sold, F.least(F.min(month), F.lit(0)))
 
-    seasons = (
-        series.withColumn("trend", _trend(F.col("sales"), sloped))
-        .where(month < 0)
-        .groupBy("month_of_year")
-        .agg(F.try_divide(F.sum("sales"), F.sum("trend")).alias("season"))
+    def recent_sum(column: str) -> Column:
+        return F.sum(F.when(month.between(-min(_RECENT_MONTHS, history_months), -1), F.col(column)))
+
+    curve = _expected_lines(sold, min(-first_month, history_months))
+    growth = F.try_divide("expected", recent_sum("expected").over(Window.partitionBy()))
+    coming_months = (
+        sold.where(month < 0)
+        .groupBy("category")
+        .agg(recent_sum("sales").alias("recent_sales"))
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .join(curve.withColumn("growth", growth), "month")
     )
-    season = F.coalesce("season", F.lit(1.0))
-    forecast = _trend(F.try_divide("sales", season), sloped) * season
-    return (
-        series.join(seasons, "month_of_year", "left")
-        .withColumn("forecast_sales", F.round(F.greatest(forecast, F.lit(0.0)), 2))
-        .where(month >= 0)
-        .select(
-            "category",
-            F.add_months(new_year, month).alias("forecast_month"),
-            F.col("sales").alias("actual_sales"),
-            "forecast_sales",
-        )
+    forecast = F.greatest(F.col("recent_sales") * F.col("growth"), F.lit(0.0))
+    return join_groups(coming_months, sold, ["category", "month"]).select(
+        "category",
+        F.add_months(new_year, month).alias("forecast_month"),
+        F.zeroifnull("sales").alias("actual_sales"),
+        F.round(forecast, 2).alias("forecast_sales"),
     )

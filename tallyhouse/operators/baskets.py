@@ -1,26 +1,45 @@
-"""Exact counts of items that share baskets, however large a basket is."""
+"""Exact counts of items that share baskets, however large a basket is.
+
+Baskets are measured first. Only those of bounded size are gathered in one row and paired there. The
+larger ones stay spread out, and most of their pairs are ruled out without ever being formed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import concurrently
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.scratch import materialize
 
-# No join key gathers many more partners for an item than this.
-TILE_SIZE = 256
+# A basket of up to this many rows is an ordinary one. A larger one is cut into tiles of this size.
+TILE_SIZE = 512
+
+_PAIR = ["item_a", "item_b"]
 
-_PAIR = ("item_a", "item_b")
 
+def _tally(pairs: DataFrame, name: str = "together") -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias(name))
 
-def _pair_up(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    paired = left.withColumnRenamed("item", "item_a").join(right.withColumnRenamed("item", "item_b"), on)
-    return paired.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
 
+def _ordinary_pairs(contents: DataFrame) -> DataFrame:
+    """Each item of an ordinary basket with each later one, and with itself to count its baskets."""
+    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    from_here_on = F.slice("items", F.col("place") + 1, F.size("items"))
+    placed = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
+    return placed.select("item_a", F.explode(from_here_on).alias("item_b"))
 
-def _tally(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("together"))
+
+def _tiled_pairs(entries: DataFrame) -> DataFrame:
+    """The pairs within large baskets, formed tile by tile in different tasks."""
+    in_every_tile = entries.withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
+    in_own_tile = entries.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles") + 1)
+    return (
+        in_every_tile.withColumnRenamed("item", "item_a")
+        .join(in_own_tile.withColumnRenamed("item", "item_b"), ["basket", "tiles", "tile"])
+        .where(F.col("item_a") < F.col("item_b"))
+        .select(*_PAIR)
+    )
 
 
 def _tally_with_large_baskets(pairs: DataFrame, entries: DataFrame, min_baskets: int) -> DataFrame:
@@ -33,21 +52,19 @@ def _tally_with_large_baskets(pairs: DataFrame, entries: DataFrame, min_baskets:
     largest_first = Window.partitionBy("item").orderBy(F.desc("tiles"), "basket")
     ranked = entries.withColumn("rank", F.row_number().over(largest_first))
     sat_out = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
-
-    # What remains of a large basket is paired tile by tile, in different tasks.
     playing = entries.join(sat_out, ["basket", "item"], "anti")
-    in_own_tile = playing.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles") + 1)
-    in_every_tile = playing.withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
-    tiled = _pair_up(in_every_tile, in_own_tile, ["basket", "tiles", "tile"])
-    met = materialize(_tally(pairs.unionByName(tiled)))
+    with_itself = entries.select("item", "item").toDF(*_PAIR)
+    met = materialize(_tally(union_all([pairs, _tiled_pairs(playing), with_itself])))
 
     def missed(absent: str, other: str) -> DataFrame:
-        candidates = met.select(*_PAIR).join(sat_out.toDF("basket", absent), absent)
+        candidates = met.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
         partners = entries.select("basket", F.col("item").alias(other))
-        return candidates.join(partners, ["basket", other], "semi")
+        suspected = candidates.join(sat_out.toDF("basket", absent), absent)
+        return suspected.join(partners, ["basket", other], "semi")
 
-    overlooked = _tally(missed("item_a", "item_b").unionByName(missed("item_b", "item_a")).distinct())
-    return met.unionByName(overlooked).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+    overlooked = missed("item_a", "item_b").unionByName(missed("item_b", "item_a")).distinct()
+    recounted = met.join(_tally(overlooked, "overlooked"), _PAIR, "left")
+    return recounted.select(*_PAIR, (F.col("together") + F.zeroifnull("overlooked")).alias("together"))
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -57,30 +74,24 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     the baskets that hold them ``together``, those that hold each (``baskets_a``, ``baskets_b``), and
     the ``lift``: how many times more often they meet than they would by chance.
     """
-    entries = materialize(contents.toDF("basket", "item").dropna().distinct())
-    sizes = entries.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    support = entries.groupBy("item").count().where(F.col("count") >= min_baskets)
-    (baskets, most_tiles), frequent = concurrently(
-        entries.sparkSession,
-        [sizes.agg(F.count("*"), F.max("tiles")).first, lambda: materialize(support)],
-    )
-
-    # An item that is itself in too few baskets can be in no frequent pair.
-    candidates = entries.join(frequent, "item", "semi")
+    contents = contents.toDF("basket", "item").dropna()
+    sizes = contents.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    baskets, most_tiles = sizes.agg(F.count("*"), F.max("tiles")).first()
     if (most_tiles or 1) == 1:
-        tally = _tally(_pair_up(candidates, candidates, ["basket"]))
+        tally = _tally(_ordinary_pairs(contents))
     else:
         large = materialize(sizes.where(F.col("tiles") > 1))
-        ordinary = candidates.join(large, "basket", "anti")
-        in_large = materialize(candidates.join(large, "basket"))
-        pairs = _pair_up(ordinary, ordinary, ["basket"])
-        tally = _tally_with_large_baskets(pairs, in_large, min_baskets)
+        pairs = _ordinary_pairs(contents.join(large, "basket", "anti"))
+        entries = materialize(contents.join(large, "basket").distinct())
+        tally = _tally_with_large_baskets(pairs, entries, min_baskets)
 
+    frequent = materialize(tally.where(F.col("together") >= min_baskets))
+    supports = frequent.where(F.col("item_a") == F.col("item_b")).select("item_a", "together")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
-        tally.where(F.col("together") >= min_baskets)
-        .join(frequent.toDF("item_a", "baskets_a"), "item_a")
-        .join(frequent.toDF("item_b", "baskets_b"), "item_b")
+        frequent.where(F.col("item_a") < F.col("item_b"))
+        .join(supports.toDF("item_a", "baskets_a"), "item_a")
+        .join(supports.toDF("item_b", "baskets_b"), "item_b")
         .select(*_PAIR, "together", "baskets_a", "baskets_b")
         .withColumn("lift", F.col("together") * float(baskets) / by_chance)
     )

@@ -92,6 +92,7 @@ class LoadRun:
 
     def prepare(self, layer: str, writers: Mapping[str, Writer]) -> Generator[TableLoad, None, None]:
         """Write tables side by side, and yield them in the given order. Readers see nothing yet."""
+        logger.info("run %s writes %s: %s", self.run_id, layer, ", ".join(writers))
 
         def attempt(name: str) -> TableLoad:
             load = TableLoad(layer, name)

@@ -126,6 +126,21 @@ def test_the_forecast_beats_the_mean_month(spark, data_root, scale, share):
     assert error < share * error_of_mean
 
 
+def test_the_forecast_continues_a_plain_trend_and_season(spark, tmp_path):
+    def lines(year, month):
+        return (20 + (year - 2020) * 12 + month) * (2 if month in (6, 7) else 1)
+
+    sales = [
+        ("O", "P", 1, year * 10_000 + month * 100 + 1, 0, 0, 10, 1, 10)
+        for year in (2020, 2021, 2022)
+        for month in range(1, 13)
+        for _ in range(lines(year, month))
+    ]
+    forecast = queries.forecast_category_sales(spark, write_snapshot(tmp_path, **{SALES: sales}))
+    expected = [10 * lines(TEST_YEAR, month) for month in range(1, 13)]
+    assert [row[3] for row in sorted(in_order(forecast))] == pytest.approx(expected, rel=0.01)
+
+
 def test_the_forecast_copes_with_gaps_and_negative_sales(spark, odd_snapshot):
     forecast_errors(spark, odd_snapshot)
 
