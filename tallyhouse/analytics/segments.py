@@ -79,12 +79,11 @@ def customer_segments(star: Star, segments: Segmentation = STANDARD) -> DataFram
 
     The lines without a customer are classified together, as one more buyer who isn't counted.
     """
-    segment = segments.customer_segment(lifespan_months(), F.sum("sales_amount"))
-    buyers = (
-        star.sales("customer_key", "order_date", "sales_amount")
-        .groupBy("customer_key")
-        .agg(segment.alias("customer_segment"))
+    histories = star.per_customer(
+        "customer_key", spending=F.sum("sales_amount"), first=F.min("order_date"), last=F.max("order_date")
     )
+    segment = segments.customer_segment(months_crossed(F.min("first"), F.max("last")), F.sum("spending"))
+    buyers = histories.groupBy("customer_key").agg(segment.alias("customer_segment"))
     return breakdown(buyers, "customer_segment", total_customer=F.count("customer_key"))
 
 

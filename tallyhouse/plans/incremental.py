@@ -35,18 +35,26 @@ class SalesLedger:
         The lines of a delivery id are stored once only, and a month's figures are recomputed from
         the stored lines. So after a stop at any point, or in doubt, apply the delivery again.
         """
-        cleansed = silver_sales(raw_lines).withColumn("order_month", month_start("sls_order_dt"))
-        # Rebalancing gathers a month's few late lines in one file and splits the busy months.
-        by_month = cleansed.hint("rebalance", "order_month")
-        delivery = self.lines.append(by_month, delivery_id, partition_by=["order_month"])
+        periods = {"order_year": F.year("sls_order_dt"), "order_month": month_start("sls_order_dt")}
+        # Folders by year and rows sorted by month let reads skip the untouched months, without a
+        # tiny file for each month's few late lines. Rebalancing splits the busy months.
+        by_month = (
+            silver_sales(raw_lines)
+            .withColumns(periods)
+            .hint("rebalance", "order_month")
+            .sortWithinPartitions(*periods)
+        )
+        delivery = self.lines.append(by_month, delivery_id, partition_by=["order_year"])
         self.summary.upsert(self._summarise_months_of(delivery), delivery_id)
 
     def _summarise_months_of(self, delivery: Version) -> DataFrame:
-        # The calendar bounds this list, and as literals it spares reading the other months' files.
-        months = [row[0] for row in delivery.read(self.spark).select("order_month").distinct().collect()]
-        touched = F.col("order_month").isin([month for month in months if month])
-        if None in months:
-            touched |= F.isnull("order_month")
+        # The calendar bounds this list, and only literals reach the scan as filters.
+        found = delivery.read(self.spark).select("order_month").distinct().collect()
+        months = [month for (month,) in found if month]
+        years = {month.year for month in months}
+        touched = F.col("order_year").isin(years) & F.col("order_month").isin(months)
+        if len(months) < len(found):
+            touched |= F.isnull("order_year") & F.isnull("order_month")
         return (
             self.lines.read()
             .where(touched)

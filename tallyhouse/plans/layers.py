@@ -19,7 +19,7 @@ from tallyhouse.plans.run import LoadRun, TableLoad
 from tallyhouse.quality.audits import Audit, audit_bronze, audit_gold, audit_silver
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import ACCEPTED, REJECT_COLUMNS, REJECTED, feed_path, parse_feed
-from tallyhouse.sources.files import child, make_folder
+from tallyhouse.sources.files import absolute, child, make_folder
 from tallyhouse.sources.schemas import FEED_SCHEMAS, SALES
 from tallyhouse.sources.snapshot import Tables, table_path
 from tallyhouse.sources.stored import Version
@@ -65,8 +65,9 @@ def load_bronze(run: LoadRun, source_folder: str) -> list[TableLoad]:
 
 def adopt_bronze(run: LoadRun, snapshot_folder: str) -> list[TableLoad]:
     """Make the six raw tables of a snapshot the bronze layer, where they lie, without a copy."""
+    folder = absolute(run.spark, snapshot_folder)
     writers = {
-        name: partial(Version, table_path(snapshot_folder, name), schema, run.run_id)
+        name: partial(Version, table_path(folder, name), schema, run.run_id)
         for name, schema in FEED_SCHEMAS.items()
     }
     return run.load(BRONZE, writers)

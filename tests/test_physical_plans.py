@@ -13,8 +13,10 @@ from tallyhouse.model import gold
 from tallyhouse.model import queries as model
 from tallyhouse.model.star import read_star
 from tallyhouse.operators.checks import check_fact_orphans
+from tallyhouse.plans.incremental import SalesLedger
 from tallyhouse.quality import queries as quality
-from tests.support import bag, final_plan
+from tallyhouse.sources.schemas import SALES
+from tests.support import bag, final_plan, frame
 
 
 @pytest.fixture
@@ -87,6 +89,18 @@ def test_nothing_forces_a_broadcast_or_a_single_task(spark, small_snapshot, quer
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_a_delivery_reads_only_the_periods_that_it_touches(spark, tmp_path, monkeypatch):
+    def delivery(*days):
+        return frame(spark, [("O", "P", 1, day, 0, 0, 10, 1, 10) for day in days], SALES)
+
+    ledger, plans = SalesLedger(spark, str(tmp_path)), []
+    ledger.apply("first", delivery(20210105, 20230105, 20230205))
+    monkeypatch.setattr(ledger.summary, "upsert", lambda months, _: plans.append(final_plan(months)))
+    ledger.apply("late", delivery(20230106, 0))
+    assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2023", plans[0])
+    assert re.search(r"PushedFilters: \[[^]]*order_month,2023-01-01", plans[0])
+
+
 def test_a_stored_star_joins_only_sums_and_only_for_attributes(spark, small_snapshot):
     star = read_star(spark, small_snapshot).frozen()
     assert "Join" not in final_plan(trends.sales_by_year(star))
