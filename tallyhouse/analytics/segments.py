@@ -13,6 +13,7 @@ from tallyhouse.analytics.breakdowns import breakdown
 from tallyhouse.functions.dates import months_crossed, years_crossed
 from tallyhouse.functions.labels import first_match
 from tallyhouse.model.star import Star
+from tallyhouse.operators.skew import look_up
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
@@ -96,19 +97,18 @@ def segment_sales_matrix(star: Star, segments: Segmentation = STANDARD) -> DataF
         segment = segments.customer_segment(lifespan_months(), sales)
         age_group = segments.age_group(years_crossed("birth_date", F.lit(star.as_of)))
         customers = star.per_customer("customer_key", "birth_date", customer_segment=segment)
-        return materialize(
-            customers.select("customer_key", "customer_segment", age_group.alias("age_group"))
-        )
+        labelled = customers.where("matched").withColumn("age_group", age_group)
+        return materialize(labelled.drop("matched", "birth_date"))
 
     def product_labels() -> DataFrame:
         products = star.per_product("product_key", product_segment=segments.product_segment(sales))
-        return materialize(products.select("product_key", "product_segment"))
+        return materialize(products.where("matched").drop("matched"))
 
-    lines = star.sales("customer_key", "product_key", "order_number", "sales_amount")
-    customers, products = concurrently(lines.sparkSession, [customer_labels, product_labels])
+    # There is one label row per dimension row, so joining the lines to them gives the fact's rows.
+    products, customers = concurrently(star.lines.sparkSession, [product_labels, customer_labels])
     return (
-        lines.join(customers, "customer_key")
-        .join(products, "product_key")
+        look_up(star.lines, {star.products.link: products, star.customers.link: customers})
+        .dropna(subset=["product_segment", "customer_segment"])
         .groupBy("customer_segment", "age_group", "product_segment")
         .agg(
             sales.alias("total_sales"),

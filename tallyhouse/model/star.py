@@ -33,6 +33,8 @@ from tallyhouse.sources.schemas import (
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import DEFAULT_AS_OF, Tables, read_bronze
 
+_FOUND = "_found"
+
 
 class StoredDimension:
     """A finished dimension whose keys the order lines already carry."""
@@ -57,7 +59,7 @@ class DerivedDimension:
 
     def __init__(self, spec: DimensionSpec, build: Callable[[], DataFrame], dense_keys: bool):
         self.spec = spec
-        self.link, self.marker = spec.link, "_found"
+        self.link, self.marker = spec.link, _FOUND
         self._attributes = cache(build)
         self._dense_keys = dense_keys
         self._keyed: DataFrame | None = None
@@ -182,6 +184,11 @@ class Star:
         """Like ``per_customer``, for the rows of the product dimension."""
         return self._per(self.products, self.customers, columns, by, measures)
 
+    def keys_in_use(self, key: str) -> DataFrame:
+        """The values that the fact holds in one of its two key columns, found without building it."""
+        per_row = self.per_customer if key == DIM_CUSTOMERS.key else self.per_product
+        return per_row(key, lines=F.count("*")).where("matched").select(key)
+
     def _per(
         self,
         side: Dimension,
@@ -196,7 +203,7 @@ class Star:
         summary = look_up(self.lines, lookups).groupBy(side.link, *by).agg(*named)
         if own_lookup is not None:
             summary = summary.join(own_lookup, side.link, "left")
-        return summary.withColumn("matched", F.isnotnull(side.marker))
+        return summary.withColumn("matched", F.isnotnull(side.marker)).drop(_FOUND)
 
     def _lookups(self, wanted: Mapping[Dimension, Sequence[str]]) -> dict[str, DataFrame]:
         """By link, the tables that supply each dimension's wanted columns, prepared side by side."""

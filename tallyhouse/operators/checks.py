@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,10 @@ from tallyhouse.functions import ColumnOrName, as_column, rules
 from tallyhouse.functions.labels import all_of
 from tallyhouse.functions.text import has_prefix
 from tallyhouse.operators.joins import mark_members
+from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.sources.scratch import materialize
+
+KeysInUse = Callable[[str], DataFrame]
 
 
 def _key_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -85,14 +89,30 @@ def check_date_range(rows: DataFrame, column: str, low: date, high: date) -> Dat
     return rows.where(rules.is_out_of_range(column, low, high))
 
 
-def mark_found_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``<key>_found`` for each key column: whether its dimension holds the row's value."""
-    for key, dimension in dimensions.items():
-        fact = mark_members(fact, key, dimension.select(key), f"{key}_found")
-    return fact
-
+def mark_found_keys(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], keys_in_use: KeysInUse | None = None
+) -> DataFrame:
+    """Add ``<key>_found`` for each key column: whether its dimension holds the row's value.
 
-def check_fact_orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    The fact is not shuffled to meet a dimension that is too large to broadcast. Its distinct keys
+    are, and the rows are then held against the few that dangle. ``keys_in_use`` may supply those
+    distinct keys where the fact is costly to read twice.
+    """
+    marked = fact
+    for key, dimension in dimensions.items():
+        known, flag = dimension.select(key), f"{key}_found"
+        if fits_broadcast(known):
+            marked = mark_members(marked, key, known, flag)
+        else:
+            used = keys_in_use(key) if keys_in_use else fact.select(key).distinct()
+            marked = mark_members(marked, key, materialize(used.join(known, key, "anti")), "_dangles")
+            marked = marked.withColumn(flag, F.isnotnull(key) & ~F.col("_dangles")).drop("_dangles")
+    return marked
+
+
+def check_fact_orphans(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], keys_in_use: KeysInUse | None = None
+) -> DataFrame:
     """The fact rows that miss any of the dimensions, given by key, marked by ``mark_found_keys``."""
     complete = all_of(F.col(f"{key}_found") for key in dimensions)
-    return mark_found_keys(fact, dimensions).where(~complete)
+    return mark_found_keys(fact, dimensions, keys_in_use).where(~complete)

@@ -65,17 +65,20 @@ def _every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def look_up(
+    rows: DataFrame, tables: Mapping[str, DataFrame], typical: DataFrame | None = None
+) -> DataFrame:
     """Left join ``rows``, in which keys may be hot, to each table on the column that names it.
 
-    A stream cannot be sampled. Its batches are left to adaptive execution.
+    A stream cannot be sampled. Its hot keys are taken from ``typical`` rows, such as earlier ones,
+    and without those are left to adaptive execution.
     """
-    joined = rows
+    joined, typical = rows, rows if typical is None else typical
     for key, table in tables.items():
-        if rows.isStreaming or fits_broadcast(table):
+        if typical.isStreaming or fits_broadcast(table):
             joined = joined.join(table, key, "left")
         else:
-            salts = _salt_count(key, _hot_values(rows, key))
+            salts = _salt_count(key, _hot_values(typical, key))
             copies = table.withColumn("_salt", _every_salt(salts))
             salted = joined.withColumn("_salt", _one_salt(key, salts))
             joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")

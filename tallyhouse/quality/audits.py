@@ -145,10 +145,11 @@ def _checked_dimension(dimension: Dimension) -> CheckedTable:
 
 def audit_gold(star: Star) -> Audit:
     """Whether the dimensions' keys are unique and the fact's keys lead to dimension rows."""
-    fact = star.sales()
+    marked = checks.mark_found_keys(star.sales(), findings.dimension_keys(star), star.keys_in_use)
     product_found, customer_found = F.col("product_key_found"), F.col("customer_key_found")
-    checked_fact = CheckedTable(checks.mark_found_keys(fact, findings.dimension_keys(star))).failing(
-        missing_product=~product_found, missing_product_or_customer=~(product_found & customer_found)
+    fact = CheckedTable(marked).failing(
+        missing_product=~product_found,
+        missing_product_or_customer=~(product_found & customer_found),
     )
     dimensions = {side.spec.name: _checked_dimension(side) for side in (star.customers, star.products)}
-    return Audit({**dimensions, FACT_SALES: checked_fact})
+    return Audit({**dimensions, FACT_SALES: fact})

@@ -209,7 +209,7 @@ def dimension_keys(star: Star) -> dict[str, DataFrame]:
 
 def check_fact_orphans(star: Star) -> DataFrame:
     """Fact rows that reach no dimension row. ``missing`` is 'product', 'customer' or 'both'."""
-    orphans = checks.check_fact_orphans(star.sales(), dimension_keys(star))
+    orphans = checks.check_fact_orphans(star.sales(), dimension_keys(star), star.keys_in_use)
     missing = first_match(
         [(F.col("customer_key_found"), "product"), (F.col("product_key_found"), "customer")], "both"
     )

@@ -43,10 +43,17 @@ def file_accounts(lines: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    raw_lines: DataFrame, products: DataFrame, customers: DataFrame, location: str
+    raw_lines: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    location: str,
+    typical: DataFrame | None = None,
 ) -> AppendSink:
-    """Cleanse arriving order lines, look up their keys in fixed dimensions and add them to a fact."""
-    return AppendSink(fact_sales(silver_sales(raw_lines), products, customers), location)
+    """Cleanse arriving order lines, look up their keys in fixed dimensions and add them to a fact.
+
+    The customers and products that dominate the ``typical`` silver sales are salted in the lookups.
+    """
+    return AppendSink(fact_sales(silver_sales(raw_lines), products, customers, typical), location)
 
 
 def latest_customers(records: DataFrame, location: str) -> UpsertSink:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.star import read_star
+from tallyhouse.model.star import read_silver, read_star
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import feed_folder
 from tallyhouse.sources.line_archive import file_id, restore_files, restored_file_id
@@ -43,8 +43,8 @@ def stream_fact_sales(
     """Build both dimensions, then stream the order lines into the fact; return the fact."""
     star = read_star(spark, folder, as_of)
     products, customers = concurrently(spark, [star.products.rows, star.customers.rows])
-    lines = stream_table(spark, folder, SALES)
-    return jobs.fact_rows(lines, products, customers, _or_scratch(spark, location)).catch_up()
+    lines, so_far = stream_table(spark, folder, SALES), read_silver(spark, folder)[SALES]
+    return jobs.fact_rows(lines, products, customers, _or_scratch(spark, location), so_far).catch_up()
 
 
 def stream_latest_customers(

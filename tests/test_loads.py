@@ -118,7 +118,9 @@ def test_the_offending_rows_are_those_that_an_audit_counts(refreshed, layer):
         assert audit.offending_rows(table, check).count() == rows_failing
 
 
-def test_the_gold_audit_notices_a_damaged_star(refreshed):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_gold_audit_notices_a_damaged_star(refreshed, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     gold = dict(refreshed.layer(GOLD))
     lost_key = gold["fact_sales"].agg(F.min("product_key")).first()[0]
     gold["dim_products"] = gold["dim_products"].where(F.col("product_key") != lost_key)

@@ -13,6 +13,7 @@ from tallyhouse.model import gold
 from tallyhouse.model import queries as model
 from tallyhouse.model.star import read_star
 from tallyhouse.operators.checks import check_fact_orphans
+from tallyhouse.operators.joins import mark_members
 from tallyhouse.plans.incremental import SalesLedger
 from tallyhouse.quality import queries as quality
 from tallyhouse.sources.schemas import SALES
@@ -60,8 +61,17 @@ def test_hot_keys_are_split_in_a_join_to_an_aggregate(spark):
     fact = spark.range(0, 60_000, 1, 8).select(
         F.md5(F.col("id").cast("string")), hot_key(0).alias("a"), hot_key(1).alias("b")
     )
-    dimensions = {key: spark.range(4990).toDF(key).repartition(3) for key in "ab"}
-    assert final_plan(check_fact_orphans(fact, dimensions)).count("skew=true") == 2
+    for key in "ab":
+        fact = mark_members(fact, key, spark.range(4990).repartition(3), f"{key}_found")
+    assert final_plan(fact).count("skew=true") == 2
+
+
+def test_the_fact_is_not_shuffled_to_find_orphans(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    fact = spark.range(60_000).select(hot_key(0).alias("a"))
+    orphans = check_fact_orphans(fact, {"a": spark.range(4990).toDF("a")})
+    assert bag(orphans.select("a")) == bag(fact.where("a >= 4990"))
+    assert re.findall(r"\w+Join", final_plan(orphans)) == ["BroadcastHashJoin"]
 
 
 def test_cleansing_sales_needs_no_shuffle(spark, small_snapshot):

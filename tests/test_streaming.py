@@ -11,7 +11,7 @@ from tallyhouse.model.star import read_star
 from tallyhouse.sources.schemas import CUSTOMERS, SALES
 from tallyhouse.sources.snapshot import stream_table
 from tallyhouse.sources.stored import KeyedTable
-from tallyhouse.streaming import jobs
+from tallyhouse.streaming import jobs, queries
 from tests.odd_rows import odd_tables
 from tests.support import bag, by_sql, in_order, write_rows
 
@@ -72,6 +72,11 @@ def test_the_fact_gets_each_line_once_when_a_batch_is_replayed(spark, odd_snapsh
     assert bag(catch_up()) == bag(by_sql("fact_sales", odd_snapshot))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_streamed_fact_is_the_same_with_salted_lookups(spark, snapshot):
+    assert bag(queries.stream_fact_sales(spark, snapshot)) == bag(by_sql("fact_sales", snapshot))
+
+
 def test_every_arriving_file_is_accounted_for_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
