@@ -7,6 +7,8 @@ accepted whole or rejected with a reason, so a malformed line never yields a par
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -62,7 +64,7 @@ def feed_path(spark: SparkSession, source_folder: str, feed: str) -> str:
     return folder if exists(spark, folder) else child(source_folder, FEED_FILES[feed])
 
 
-def first_bad_column(schema: StructType) -> Column:
+def _first_bad_column(schema: StructType) -> Column:
     """The name of the first column whose entry in ``fields`` doesn't fit its type, or null."""
     cases = []
     for position, column in enumerate(schema):
@@ -75,22 +77,27 @@ def first_bad_column(schema: StructType) -> Column:
     return first_match(cases).cast("string")
 
 
-def check_lines(lines: DataFrame, width: Column, bad_column: Column) -> DataFrame:
+def check_lines(lines: DataFrame, layouts: Sequence[tuple[Column, StructType]]) -> DataFrame:
     """Split each ``line_text`` that isn't blank into ``fields``; add ``reason`` and ``bad_column``.
 
-    The reason is 'field_count' unless there are ``width`` fields, else 'bad_value' if there is a
-    bad column, else null. A final carriage return is no part of the last field.
+    ``layouts`` pairs each schema with the condition under which a line must follow it. The reason is
+    'field_count' for too few or too many fields, else 'bad_value' if a field doesn't fit its type,
+    else null. A final carriage return is no part of the last field.
     """
     text = F.col("line_text")
     content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    complete = F.size("fields") == width
-    reason = first_match([(~complete, "field_count"), (F.isnotnull("bad_column"), "bad_value")])
-    return (
+    complete = F.size("fields") == first_match([(applies, len(schema)) for applies, schema in layouts])
+    checked = (
         lines.where(~F.ltrim(text).isin("", "\r"))
         .withColumn("fields", computed_once(F.split(content, ",")))
-        .withColumn("bad_column", computed_once(F.when(complete, bad_column)))
-        .withColumn("reason", reason)
+        .withColumn("bad_column", F.lit(None).cast("string"))
     )
+    # One step per schema keeps each generated method small enough for the JVM to compile.
+    for applies, schema in layouts:
+        found = F.when(applies & complete, _first_bad_column(schema))
+        checked = checked.withColumn("bad_column", computed_once(F.coalesce("bad_column", found)))
+    reason = first_match([(~complete, "field_count"), (F.isnotnull("bad_column"), "bad_value")])
+    return checked.withColumn("reason", reason)
 
 
 def parse_feed(
@@ -117,7 +124,7 @@ def parse_feed(
         value = F.when(sound & (field != ""), field.try_cast(column.dataType))
         values.append(value.alias(column.name))
     return (
-        check_lines(lines, F.lit(len(schema)), first_bad_column(schema))
+        check_lines(lines, [(F.lit(True), schema)])
         .withColumn("line_text", F.when(~sound, F.col("line_text")))
         .select(*values, *REJECT_COLUMNS)
         .withColumn("status", computed_once(F.when(sound, ACCEPTED).otherwise(REJECTED)))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import Any
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.numbers import int_div
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.sources.feeds import check_lines, feed_folder, first_bad_column
+from tallyhouse.sources.feeds import check_lines, feed_folder
 from tallyhouse.sources.files import make_folder
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -22,11 +21,8 @@ LINES_PER_PART = 1_000_000
 _PART = ("feed", "file", "part")
 
 
-def _by_feed(value_for: Callable[[StructType], Any]) -> Column:
-    """What ``value_for`` gives for the schema of each line's own feed."""
-    return first_match(
-        [(F.col("feed") == feed, value_for(schema)) for feed, schema in FEED_SCHEMAS.items()]
-    )
+def _layouts() -> list[tuple[Column, StructType]]:
+    return [(F.col("feed") == feed, schema) for feed, schema in FEED_SCHEMAS.items()]
 
 
 def _first_lines(lines: DataFrame, file: str) -> DataFrame:
@@ -37,7 +33,7 @@ def rejected_lines(archive: DataFrame) -> DataFrame:
     """The archived lines that a load would reject, with the reason and the column at fault."""
     faulty = (
         archive.where(F.col("feed").isin(*FEED_SCHEMAS))
-        .transform(check_lines, _by_feed(len), _by_feed(first_bad_column))
+        .transform(check_lines, _layouts())
         .dropna(subset="reason")
         .select("line_id", "feed", "file_name", "line_no", "reason", "bad_column", "line_text")
     )
@@ -76,7 +72,7 @@ def restore_files(
     )
     parts = materialize(lines.groupBy(*_PART).agg(F.min("line_no").alias("line_no")))
     body = join_groups(lines, _first_lines(parts, "file"), ["feed", "file", "line_no"], "anti")
-    header = _by_feed(lambda schema: ",".join(schema.names))
+    header = first_match([(applies, ",".join(schema.names)) for applies, schema in _layouts()])
     headers = parts.select(*_PART, header.alias("line_text"))
 
     folder = scratch_folder(spark, "feeds")
