@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -51,6 +52,7 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_one_header(spark, configur
 def test_a_large_file_is_restored_in_ordered_parts(spark):
     lines = [(n, LOCATIONS, "a.csv", n, f"K{n},DE") for n in reversed(range(1, 251))]
     folder = restore_files(frame(spark, lines, FEED_LINES).repartition(5), part_size=100)
-    parts = [file.read_text().splitlines() for file in sorted(Path(folder).rglob("part-*"))]
+    files = sorted(Path(urlparse(folder).path).rglob("part-*"))
+    parts = [file.read_text().splitlines() for file in files]
     assert [part[0] for part in parts] == ["cid,cntry"] * 3
     assert [line for part in parts for line in part[1:]] == [f"K{n},DE" for n in range(2, 251)]
