@@ -28,11 +28,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def _entries(spark: SparkSession, parent: str):
+    system, target = _locate(spark, parent)
+    return system.listStatus(target) if system.exists(target) else []
+
+
 def folder_names(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent``; none if it doesn't exist."""
-    system, target = _locate(spark, parent)
-    entries = system.listStatus(target) if system.exists(target) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in _entries(spark, parent) if entry.isDirectory())
+
+
+def file_names(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the files in ``parent``; none if it doesn't exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, parent) if entry.isFile())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(new_path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -59,14 +74,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, target = _locate(spark, draft)
+    stream = system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
