@@ -115,6 +115,7 @@ def plan_windows(lengths: Sequence[int], contexts: Sequence[int]) -> list[Window
         shorter = bisect_right(pieces, next_context, key=_length)
         spare = pieces[:shorter]
         windows += _fill_gaps(_best_fit(pieces[shorter:], context), spare)
+    windows += _best_fit(spare, tiers[-1])
     if windows:
         windows[-1].context = min(context for context in tiers if context >= windows[-1].used)
     return windows
