@@ -8,6 +8,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -80,7 +82,7 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers with the SplitMix64 step."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = values + _GOLDEN_STEP
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> np.uint64(shift)
         values *= np.uint64(factor)
@@ -89,5 +91,5 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def mix_with(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """An independent hash for each pair of a hash and a small number."""
-    return mix(hashes ^ mix(numbers.astype(np.uint64)))
+    """The values at the given places of the SplitMix64 streams that ``hashes`` seed."""
+    return mix(hashes + numbers.astype(np.uint64) * _GOLDEN_STEP)

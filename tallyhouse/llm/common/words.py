@@ -44,7 +44,9 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The stretches between white space, in lower case. Null has no words."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
+    # After white space at the end of a text, Arrow decodes one character more. So one must follow.
+    followed = pa.concat_arrays([texts.fill_null(""), pa.array(["."], texts.type)])
+    lists = pc.utf8_split_whitespace(pc.utf8_lower(followed))[:-1]
     words = lists.flatten().dictionary_encode()
     codes, bounds = words.indices.to_numpy(), bounds_of(lists.value_lengths().to_numpy())
     # White space at either end of a text leaves an empty word there.
