@@ -13,13 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.bpe.merges import Merges
 from tallyhouse.llm.common.arrays import binary_array, bounds_of, byte_runs, concatenate_runs
-from tallyhouse.llm.common.tasks import map_column
+from tallyhouse.llm.common.documents import texts_of
+from tallyhouse.llm.common.tasks import Batches, map_batches, map_column, regroup
 from tallyhouse.llm.common.tokens import TOKENIZED_BYTES, WordCache, pack_ids, unpack_ids
 
 # The bytes with which the UTF-8 of a white-space character can begin.
@@ -122,7 +123,7 @@ def encode(text: ColumnOrName, path: str) -> Column:
     Null and empty texts have no ids. No special token is added, but one that the text spells out is
     encoded as such. Each row is encoded on its own, whatever the other rows and columns hold.
     """
-    return map_column(text, lambda texts: _load(path).encode(texts), "binary", TOKENIZED_BYTES, pinned=True)
+    return map_column(text, lambda texts: _load(path).encode(texts), "binary", TOKENIZED_BYTES)
 
 
 def decode(ids: ColumnOrName, path: str) -> Column:
@@ -131,3 +132,14 @@ def decode(ids: ColumnOrName, path: str) -> Column:
     Null gives an empty text, unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
     return map_column(ids, lambda packed: _load(path).decode(packed), "string")
+
+
+def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
+    """Each row's ``doc_id``, its ``ids`` and their ``decoded`` text, from one Python worker per task."""
+
+    def both(batches: Batches) -> Batches:
+        for batch in regroup(batches, "text", TOKENIZED_BYTES):
+            ids = _load(path).encode(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": _load(path).decode(ids)})
+
+    return map_batches(texts_of(documents), both, "doc_id long, ids binary, decoded string")

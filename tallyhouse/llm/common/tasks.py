@@ -74,20 +74,14 @@ def map_column(
     function: Callable[[pa.Array], pa.Array],
     returns: str,
     size: int = PORTION_BYTES,
-    pinned: bool = False,
 ) -> Column:
-    """``function`` of a string or binary column, applied to portions of about ``size`` bytes.
-
-    Spark repeats a Python function inside each further one that reads its result. A ``pinned`` one
-    stays in its place in the plan and runs once, at the price that later filters don't pass it.
-    """
+    """``function`` of a string or binary column, applied to portions of about ``size`` bytes."""
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(values[part]) for part in portions(values, size)])
 
     ship_library(SparkSession.active())
-    applied = F.arrow_udf(apply, returns)
-    return (applied.asNondeterministic() if pinned else applied)(column)
+    return F.arrow_udf(apply, returns)(column)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -49,12 +49,11 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of the ids and of their decoded text."""
     path = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
-    encoded = read_corpus(spark, folder, "documents").select("doc_id", codec.encode("text", path).alias("ids"))
-    return encoded.select(
+    return codec.encode_and_decode(read_corpus(spark, folder, "documents"), path).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
