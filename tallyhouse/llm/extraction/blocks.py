@@ -51,6 +51,9 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses numbers of thousands of digits. Eight are already beyond the last character.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Path:
@@ -194,7 +197,7 @@ def text_blocks(html: str) -> list[Block]:
     around the whole page.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    parser.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
     parser.end_block()
     root, *elements = parser.elements
