@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 
+_FRACTION_UNITS = 10**18
+
 
 def int_div(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient truncated toward zero, as a bigint; null for a zero divisor."""
@@ -42,10 +44,12 @@ def mean_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Co
     """Aggregate: the rounded mean of the rows' ratios, skipping nulls and zero divisors.
 
     A plain mean of doubles lands on either side of a half, depending on the order of the rows.
-    Here the whole parts are added as integers. Only the fractions go through doubles, and their sum
-    is cut to nine decimals, which removes that noise before the exact rounding.
+    Here whole parts and fractions are added as integers, the fractions cut after 18 decimals. What
+    the cuts may have lost is added back, so that an exact half is always rounded away from zero.
     """
-    whole = int_div(dividend, divisor)
-    fraction = F.try_divide(F.try_mod(dividend, divisor), divisor)
-    total = F.sum(whole) + F.sum(fraction).cast("decimal(25,9)")
-    return rounded_ratio(total, F.count(whole), places).cast("double")
+    whole, remainder = int_div(dividend, divisor), F.nullifzero(F.try_mod(dividend, divisor))
+    units = F.lit(_FRACTION_UNITS).cast("decimal(19,0)")
+    fraction = int_div(remainder.cast("decimal(19,0)") * units, divisor).cast("decimal(18,0)")
+    total = F.sum(whole) * units + F.zeroifnull(F.sum(fraction))
+    generous = F.when(total < 0, total - F.count(whole)).otherwise(total + F.count(whole))
+    return rounded_ratio(generous, F.count(whole) * units, places).cast("double")
