@@ -26,22 +26,22 @@ _MERGE_GROUPS = 256
 
 
 def monthly_sketches(star: Star) -> DataFrame:
-    """Per month, the number of lines and mergeable sketches of the customers and the orders."""
+    """Per month, the number of lines and mergeable sketches of the customers and the orders.
+
+    Orders are sketched where their lines lie. Customers meet their dimension once per month.
+    """
 
     def sketch(column: str) -> Column:
         # The sketch would overlook an empty text, but not its hash.
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
         return F.hll_sketch_agg(hashed, _HLL_PRECISION)
 
+    dated, month = star.dated(), month_start("order_date").alias("order_month")
     return (
-        star.dated()
-        .sales("order_date", "customer_key", "order_number")
-        .groupBy(month_start("order_date").alias("order_month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            sketch("customer_key").alias("customers"),
-            sketch("order_number").alias("orders"),
-        )
+        dated.per_customer("customer_key", by=[month], lines=F.count("*"))
+        .groupBy("order_month")
+        .agg(F.sum("lines").alias("line_count"), sketch("customer_key").alias("customers"))
+        .join(dated.lines.groupBy(month).agg(sketch("order_number").alias("orders")), "order_month")
     )
 
 

@@ -27,19 +27,19 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 
 
 def fewest_order_customers(star: Star, n: int = 3) -> DataFrame:
-    """The ``n`` buying customers with the fewest distinct orders."""
-    fewest_first = ("total_order", "customer_key")
+    """The ``n`` buying customers with the fewest distinct orders. Unmatched lines compete as one."""
+    orders = F.count_distinct("order_number")
     names = ("customer_key", "first_name", "last_name")
-    return (
-        star.sales("customer_key", "order_number")
-        .groupBy("customer_key")
-        .agg(F.count_distinct("order_number").alias("total_order"))
-        .orderBy(*fewest_first)
-        .limit(n)
-        .join(star.customers.rows(*names), "customer_key", "left")
-        .select(*names, "total_order")
-        .orderBy(*fewest_first)
+    known = star.per_customer(*names, total_order=orders).where("matched").select(*names, "total_order")
+    unknown = (
+        star.lines_with_matches(customers=star.customers)
+        .where(F.col("customers") == 0)
+        .groupBy("customers")
+        .agg(orders.alias("total_order"))
+        .select("total_order")
     )
+    everyone = known.unionByName(unknown, allowMissingColumns=True)
+    return everyone.orderBy("total_order", "customer_key").limit(n)
 
 
 def customer_revenue_concentration(star: Star) -> DataFrame:

@@ -107,7 +107,7 @@ def segment_sales_matrix(star: Star, segments: Segmentation = STANDARD) -> DataF
     # There is one label row per dimension row, so joining the lines to them gives the fact's rows.
     products, customers = concurrently(star.lines.sparkSession, [product_labels, customer_labels])
     return (
-        look_up(star.lines, {star.products.link: products, star.customers.link: customers})
+        look_up(star.lines, {star.products.link: products, star.customers.link: customers}, star.hot_keys)
         .dropna(subset=["product_segment", "customer_segment"])
         .groupBy("customer_segment", "age_group", "product_segment")
         .agg(

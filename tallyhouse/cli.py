@@ -96,8 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--as-of",
             type=date.fromisoformat,
-            default=date.today(),
-            help="the day from which ages and recency count (default: today)",
+            help="the day from which ages and recency count (default: that of the resumed run, else today)",
         )
         sub.add_argument("--run-id", help="give the id of a stopped run to resume it")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
@@ -119,4 +118,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     run = LoadRun(Warehouse(build_session(), options.warehouse, options.prefix), options.run_id)
+    options.as_of = options.as_of or date.fromisoformat(run.noted("as_of") or str(date.today()))
     options.command(run, options).show(options.show, truncate=False)

@@ -19,7 +19,7 @@ from tallyhouse.operators.modeling import (
     enrich,
     resolve_by_precedence,
 )
-from tallyhouse.operators.skew import look_up
+from tallyhouse.operators.skew import look_up, narrowed
 
 
 @dataclass(frozen=True)
@@ -171,19 +171,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return DIM_PRODUCTS.numbered(product_attributes(products, categories))
 
 
-def fact_sales(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, typical: DataFrame | None = None
-) -> DataFrame:
-    """Silver sales, or a stream of them, with surrogate keys in place of the natural ones.
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, narrow: bool = False) -> DataFrame:
+    """Silver sales with surrogate keys in place of the natural ones.
 
     No line is lost: a key is null where the dimension has no match. Only the two key columns of a
     dimension are joined. They grow with the business, so they are broadcast only while their size
-    allows it; beyond that, the lines of dominant accounts and best sellers are salted. For a
-    stream, ``typical`` silver sales tell which these are.
+    allows it; beyond that, the lines of dominant accounts and best sellers are salted. For a small
+    batch of sales, ``narrow`` first cuts the dimensions down to its keys, and so spares their shuffle.
     """
+    lines = order_lines(sales)
     keys = {
         spec.link: spec.linked(dimension, spec.key)
         for spec, dimension in ((DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers))
     }
-    typical_lines = None if typical is None else order_lines(typical)
-    return look_up(order_lines(sales), keys, typical_lines).select(*FACT_COLUMNS)
+    if narrow:
+        keys = {link: narrowed(table, lines, link) for link, table in keys.items()}
+    return look_up(lines, keys).select(*FACT_COLUMNS)

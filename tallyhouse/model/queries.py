@@ -38,6 +38,11 @@ def silver_locations(spark: SparkSession, folder: str) -> DataFrame:
     return silver.silver_locations(read_table(spark, folder, schemas.LOCATIONS))
 
 
+def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ERP's product categories, which reach the cleansed layer unchanged."""
+    return silver.silver_categories(read_table(spark, folder, schemas.CATEGORIES))
+
+
 def dim_customers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The customer dimension: CRM customers enriched from the ERP, under dense keys."""
     return read_star(spark, folder, as_of).customers.rows()

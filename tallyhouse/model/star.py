@@ -20,7 +20,7 @@ from tallyhouse.model import gold
 from tallyhouse.model.gold import DIM_CUSTOMERS, DIM_PRODUCTS, DimensionSpec
 from tallyhouse.model.silver import cleanse_layer
 from tallyhouse.operators.ordering import count_up
-from tallyhouse.operators.skew import look_up
+from tallyhouse.operators.skew import HotKeys, look_up
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import (
     CATEGORIES,
@@ -53,6 +53,9 @@ class StoredDimension:
         attributes = [name for name in columns if name != self.link]
         return self.rows(self.link, *attributes) if attributes else None
 
+    def irregular_links(self, lines: DataFrame) -> None:
+        """None: a stored line with a key has found exactly one row."""
+
 
 class DerivedDimension:
     """A dimension that is computed as far as it is read. Order lines find it by business key."""
@@ -82,6 +85,12 @@ class DerivedDimension:
         repeated = linked.dropna().groupBy(self.link).count().where(F.col("count") > 1)
         return materialize(count_up(repeated, "count", "copy").select(self.link))
 
+    def irregular_links(self, lines: DataFrame) -> DataFrame:
+        """The few links of ``lines`` that find no row or several, with the ``count`` of those rows."""
+        held = self.spec.linked(self._holding([])).groupBy(self.link).count()
+        found = lines.select(self.link).distinct().join(held, self.link, "left").fillna({"count": 0})
+        return materialize(found.where(F.col("count") != 1))
+
     def _holding(self, columns: Sequence[str]) -> DataFrame:
         """Rows that have these columns. Keys are assigned, and stored, when first asked for."""
         if self._keyed is None and self.spec.key in columns:
@@ -111,11 +120,16 @@ class Star:
     products: Dimension
     lines: DataFrame
     as_of: date
+    hot_keys: HotKeys
+
+    @classmethod
+    def _of(cls, customers: Dimension, products: Dimension, lines: DataFrame, as_of: date) -> Star:
+        return cls(customers, products, lines, as_of, HotKeys(lines, [customers.link, products.link]))
 
     @classmethod
     def stored(cls, tables: Tables, as_of: date) -> Star:
         """The star whose three tables are given by name, as in a warehouse's gold layer."""
-        return cls(
+        return cls._of(
             StoredDimension(DIM_CUSTOMERS, tables[DIM_CUSTOMERS.name]),
             StoredDimension(DIM_PRODUCTS, tables[DIM_PRODUCTS.name]),
             tables[gold.FACT_SALES],
@@ -138,7 +152,7 @@ class Star:
         def products() -> DataFrame:
             return gold.product_attributes(silver[PRODUCTS], silver[CATEGORIES])
 
-        return cls(
+        return cls._of(
             DerivedDimension(DIM_CUSTOMERS, customers, dense_keys),
             DerivedDimension(DIM_PRODUCTS, products, dense_keys),
             gold.order_lines(silver[SALES]),
@@ -166,7 +180,22 @@ class Star:
             side: [name for name in columns if name in side.spec.columns]
             for side in (self.products, self.customers)
         }
-        return look_up(self.lines, self._lookups(wanted)).select(*columns)
+        return look_up(self.lines, self._lookups(wanted), self.hot_keys).select(*columns)
+
+    def lines_with_matches(self, **sides: Dimension) -> DataFrame:
+        """``lines`` and, under each given name, the number of that dimension's rows that a line finds.
+
+        Only the distinct keys are shuffled to the dimension; the lines meet just the irregular ones.
+        """
+        lines = self.lines
+        jobs = [partial(side.irregular_links, lines) for side in sides.values()]
+        for (name, side), irregular in zip(sides.items(), list(concurrently(lines.sparkSession, jobs))):
+            matches = F.isnotnull(side.link).cast("bigint")
+            if irregular is not None:
+                lines = look_up(lines, {side.link: irregular.toDF(side.link, name)}, self.hot_keys)
+                matches = F.coalesce(name, matches)
+            lines = lines.withColumn(name, matches)
+        return lines
 
     def per_customer(
         self, *columns: str, by: Sequence[ColumnOrName] = (), **measures: Column
@@ -200,7 +229,7 @@ class Star:
         lookups = self._lookups({side: [side.marker, *columns], other: []})
         own_lookup = lookups.pop(side.link, None)
         named = [measure.alias(name) for name, measure in measures.items()]
-        summary = look_up(self.lines, lookups).groupBy(side.link, *by).agg(*named)
+        summary = look_up(self.lines, lookups, self.hot_keys).groupBy(side.link, *by).agg(*named)
         if own_lookup is not None:
             summary = summary.join(own_lookup, side.link, "left")
         return summary.withColumn("matched", F.isnotnull(side.marker)).drop(_FOUND)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # A basket of up to this many rows is an ordinary one. A larger one is cut into tiles of this size.
 TILE_SIZE = 512
@@ -76,11 +76,13 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     """
     contents = contents.toDF("basket", "item").dropna()
     sizes = contents.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    baskets, most_tiles = sizes.agg(F.count("*"), F.max("tiles")).first()
-    if (most_tiles or 1) == 1:
+    # One row for each large basket, and one for all ordinary baskets together.
+    census = sizes.groupBy(F.when(F.col("tiles") > 1, F.col("basket")).alias("basket"), "tiles").count()
+    census, baskets = materialize_measured(census, F.zeroifnull(F.sum("count")))
+    large = census.where(F.col("tiles") > 1).drop("count")
+    if large.isEmpty():
         tally = _tally(_ordinary_pairs(contents))
     else:
-        large = materialize(sizes.where(F.col("tiles") > 1))
         pairs = _ordinary_pairs(contents.join(large, "basket", "anti"))
         entries = materialize(contents.join(large, "basket").distinct())
         tally = _tally_with_large_baskets(pairs, entries, min_baskets)

@@ -9,13 +9,16 @@ the result is that of a plain join.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import chain
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 SAMPLE_FRACTION = 0.01
 
 # Any further key holds under a thousandth of the rows, and is left to adaptive execution.
@@ -35,16 +38,34 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_values(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The values of ``key`` that need more than one salt, and how many."""
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna()
-    largest = sample.rollup(key).count().orderBy(F.desc("count"), key).take(_MAX_SALTED_KEYS + 1)
-    counts = dict(largest)
-    total = counts.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = total * _PARTITION_SHARE / partitions
-    hot_above = max(rows_per_salt, _SAMPLING_NOISE)
-    return {value: math.ceil(n / rows_per_salt) for value, n in counts.items() if n > hot_above}
+class HotKeys:
+    """The hot values of some columns, found in one pass over the rows when they are first needed."""
+
+    def __init__(self, rows: DataFrame, keys: Iterable[str]):
+        self._rows, self._keys = rows, list(keys)
+        self._salts: dict[str, dict[Any, int]] | None = None
+        self._lock = Lock()
+
+    def salts(self, key: str) -> dict[Any, int]:
+        """The values of ``key`` that need more than one salt, and how many."""
+        with self._lock:
+            if self._salts is None:
+                self._salts = self._measure()
+        return self._salts[key]
+
+    def _measure(self) -> dict[str, dict[Any, int]]:
+        keys = self._keys
+        sample = self._rows.select(keys).sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(F.count("*").alias("_rows"))
+        largest = counts.orderBy(F.desc("_rows"), *keys).take(len(keys) * _MAX_SALTED_KEYS + 1)
+        total = max((row["_rows"] for row in largest), default=0)
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_salt = total * _PARTITION_SHARE / partitions
+        hot = [row for row in largest if row["_rows"] > max(rows_per_salt, _SAMPLING_NOISE)]
+        return {
+            key: {row[key]: math.ceil(row["_rows"] / rows_per_salt) for row in hot if row[key] is not None}
+            for key in keys
+        }
 
 
 def _salt_count(key: str, hot: Mapping[Any, int]) -> Column:
@@ -65,20 +86,27 @@ def _every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def look_up(
-    rows: DataFrame, tables: Mapping[str, DataFrame], typical: DataFrame | None = None
-) -> DataFrame:
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A lookup table, cut down to the keys of a small batch of ``rows`` if it is too large to broadcast.
+
+    The batch's keys are stored and so measured. While they fit a broadcast, the table is only scanned.
+    """
+    if fits_broadcast(table):
+        return table
+    return materialize(table.join(materialize(rows.select(key).distinct()), key, "semi"))
+
+
+def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], hot_keys: HotKeys | None = None) -> DataFrame:
     """Left join ``rows``, in which keys may be hot, to each table on the column that names it.
 
-    A stream cannot be sampled. Its hot keys are taken from ``typical`` rows, such as earlier ones,
-    and without those are left to adaptive execution.
+    Lookups of the same rows can share their ``hot_keys``, and then sample those rows only once.
     """
-    joined, typical = rows, rows if typical is None else typical
+    joined, hot_keys = rows, hot_keys or HotKeys(rows, tables)
     for key, table in tables.items():
-        if typical.isStreaming or fits_broadcast(table):
+        if fits_broadcast(table):
             joined = joined.join(table, key, "left")
         else:
-            salts = _salt_count(key, _hot_values(typical, key))
+            salts = _salt_count(key, hot_keys.salts(key))
             copies = table.withColumn("_salt", _every_salt(salts))
             salted = joined.withColumn("_salt", _one_salt(key, salts))
             joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")
@@ -90,7 +118,7 @@ def join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution can split only the left side of a left join, so this side needs the salt.
     """
-    hot = {} if fits_broadcast(details) else _hot_values(details, key)
+    hot = {} if fits_broadcast(details) else HotKeys(details, [key]).salts(key)
     if not hot:
         return rows.join(details, key, "left")
     salts = _salt_count(key, hot)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.model.silver import silver_customers, silver_sales
 from tallyhouse.operators.modeling import merge_snapshot
+from tallyhouse.operators.skew import look_up, narrowed
 from tallyhouse.sources.files import child
 from tallyhouse.sources.stored import KeyedTable, StoredTable, Version
 
@@ -21,6 +24,43 @@ def merge_customer_export(customers: StoredTable, export: DataFrame) -> None:
     customers.replace(merge_snapshot(stored, silver_customers(export), "cst_id", "customer_key"))
 
 
+class KeyedSales:
+    """Cleansed order lines with their ``customer_key``, of which some still wait for their customer.
+
+    The waiting lines lie in a folder of their own, the table's last, so a backfill rewrites only them.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.table = StoredTable(spark, location)
+
+    def store(self, raw_lines: DataFrame, customers: DataFrame) -> None:
+        """Replace the table by ``raw_lines``, cleansed and with the keys that ``customers`` has for them."""
+        lines = silver_sales(raw_lines)
+        keyed = look_up(lines, {"sls_cust_id": self._keys(customers)}).select(*lines.columns, "customer_key")
+        self.table.commit(*self._write(keyed.withColumn("backfilled", F.lit(False))))
+
+    def backfill(self, customers: DataFrame) -> None:
+        """Give the waiting lines the keys that ``customers`` has by now, all at once or not at all."""
+        *settled, waiting = self.table.versions()
+        lines = waiting.read(self.spark).drop("customer_key")
+        keyed = look_up(lines, {"sls_cust_id": narrowed(self._keys(customers), lines, "sls_cust_id")})
+        filled = keyed.withColumn("backfilled", F.isnotnull("customer_key")).select(waiting.schema.names)
+        self.table.commit(*settled, *self._write(filled))
+
+    @staticmethod
+    def _keys(customers: DataFrame) -> DataFrame:
+        return customers.select(F.col("cst_id").alias("sls_cust_id"), "customer_key")
+
+    def _write(self, lines: DataFrame) -> list[Version]:
+        state = F.when(F.isnull("customer_key"), "waiting").otherwise("settled")
+        both = self.table.write(lines.withColumn("state", state), "", partition_by=["state"])
+        return [
+            replace(both.partition(self.spark, f"state={name}", lines.schema), label=name)
+            for name in ("settled", "waiting")
+        ]
+
+
 class SalesLedger:
     """Cleansed order ``lines`` that grow by deliveries, and their ``summary`` per order month."""
 

@@ -19,7 +19,8 @@ from tallyhouse.plans.run import LoadRun, TableLoad
 from tallyhouse.quality.audits import Audit, audit_bronze, audit_gold, audit_silver
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import ACCEPTED, REJECT_COLUMNS, REJECTED, feed_path, parse_feed
-from tallyhouse.sources.files import absolute, child, make_folder
+from tallyhouse.sources.files import absolute
+from tallyhouse.sources.line_archive import original_file
 from tallyhouse.sources.schemas import FEED_SCHEMAS, SALES
 from tallyhouse.sources.snapshot import Tables, table_path
 from tallyhouse.sources.stored import Version
@@ -35,30 +36,31 @@ def _count_cells(conditions: list[Column]) -> Column:
     return sum(F.count_if(condition) for condition in conditions)
 
 
-def load_bronze(run: LoadRun, source_folder: str) -> list[TableLoad]:
+def load_bronze(run: LoadRun, source_folder: str, origin: str | None = None) -> list[TableLoad]:
     """Replace the six raw tables by the CSV files in ``source_folder``, typed but not cleansed.
 
     Malformed lines go to the table of the same name in the ``rejects`` layer, from the same pass
     over the files. Counts ``row_count``, ``rejected_count`` and ``null_count``.
+
+    A run can only be resumed on the same source. ``origin`` names it if the folder is a passing copy.
     """
     spark = run.spark
+    run.pin("source", absolute(spark, origin or source_folder))
 
     def write(feed: str) -> Version:
         schema = FEED_SCHEMAS[feed]
-        lines = parse_feed(spark.read, feed_path(spark, source_folder, feed), schema)
+        lines = parse_feed(spark, feed_path(spark, source_folder, feed), schema)
         accepted = F.col("status") == ACCEPTED
+        lines = lines.withColumn("source_file", F.when(~accepted, original_file("source_file")))
         measures = {
             "row_count": F.count_if(accepted),
             "rejected_count": F.count_if(~accepted),
             "null_count": _count_cells([accepted & F.isnull(name) for name in schema.names]),
         }
         both = run.write(BRONZE, feed, lines, measures=measures, partition_by=["status"])
-        good, bad = (child(both.folder, f"status={status}") for status in (ACCEPTED, REJECTED))
-        make_folder(spark, good)
-        make_folder(spark, bad)
-        rejects = Version(bad, lines.select(*REJECT_COLUMNS).schema, run.run_id)
+        rejects = both.partition(spark, f"status={REJECTED}", lines.select(*REJECT_COLUMNS).schema)
         run.publish_with(BRONZE, feed, REJECTS, rejects)
-        return replace(both, folder=good, schema=schema)
+        return replace(both.partition(spark, f"status={ACCEPTED}", schema), counts=both.counts)
 
     return run.load(BRONZE, {feed: partial(write, feed) for feed in FEED_SCHEMAS})
 
@@ -78,6 +80,7 @@ def load_silver(run: LoadRun, bronze: Tables, as_of: date) -> list[TableLoad]:
 
     Counts ``bronze_rows``, ``row_count``, ``null_count`` and ``na_count``.
     """
+    run.pin("as_of", as_of)
     silver = cleanse_layer(bronze, as_of)
     loaded_at = datetime.now(UTC).replace(tzinfo=None)
 
@@ -97,21 +100,20 @@ def load_silver(run: LoadRun, bronze: Tables, as_of: date) -> list[TableLoad]:
 def publish_gold(run: LoadRun, silver: Tables, as_of: date) -> list[TableLoad]:
     """Replace both dimensions, the fact and both reports. Counts ``row_count`` and ``total_sales``.
 
-    A load renumbers the keys, so the five tables only make sense together. None is published until
-    all are written, and a failure before that leaves the earlier five in place.
+    A load renumbers the keys, so the five tables only make sense together. One commit publishes them
+    all, and a failure before it leaves the earlier five in place. A resumed run writes only the rest.
     """
+    run.pin("as_of", as_of)
     loads: list[TableLoad] = []
     gold: dict[str, DataFrame] = {}
 
     def write(name: str, build: Callable[[], DataFrame]) -> Version:
         control = {"total_sales": F.sum(_SALES_COLUMNS[name])} if name in _SALES_COLUMNS else {}
-        return run.write(GOLD, name, build(), measures=control)
+        return run.stage(GOLD, name, lambda: run.write(GOLD, name, build(), measures=control))
 
     def prepare(builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         writers = {name: partial(write, name, build) for name, build in builders.items()}
-        for load in run.prepare(GOLD, writers):
-            if load.error:
-                run.publish([load])
+        for load in run.prepare_all(GOLD, writers):
             loads.append(load)
             gold[load.table_name] = load.version.read(run.spark)
 
@@ -120,7 +122,7 @@ def publish_gold(run: LoadRun, silver: Tables, as_of: date) -> list[TableLoad]:
     dimensions = gold[DIM_PRODUCTS.name], gold[DIM_CUSTOMERS.name]
     prepare({FACT_SALES: partial(fact_sales, silver[SALES], *dimensions)})
     prepare({name: partial(report, Star.stored(gold, as_of)) for name, report in REPORTS.items()})
-    return run.publish(loads)
+    return run.publish_together(GOLD, loads)
 
 
 def audit_layer(warehouse: Warehouse, layer: str, as_of: date) -> Audit:
@@ -141,15 +143,21 @@ def store_audit(run: LoadRun, layer: str, as_of: date) -> list[TableLoad]:
 
 
 def refresh(
-    source_folder: str, warehouse: Warehouse, as_of: date, run_id: str | None = None
+    source_folder: str,
+    warehouse: Warehouse,
+    as_of: date,
+    run_id: str | None = None,
+    origin: str | None = None,
 ) -> list[TableLoad]:
     """Rebuild the warehouse from the CSV files in ``source_folder``, and audit each layer.
 
     The first table that fails stops the run with a ``LoadError``; audit findings don't. Calling
     again completes the work: under the same ``run_id`` from where it stopped, else from the start.
+    Resuming with another source or another ``as_of`` is refused.
     """
     run = LoadRun(warehouse, run_id)
-    loads = load_bronze(run, source_folder)
+    run.pin("as_of", as_of)
+    loads = load_bronze(run, source_folder, origin)
     for layer, load_next in ((BRONZE, load_silver), (SILVER, publish_gold)):
         # A layer's audit only reads it, so it needn't hold up the next layer.
         steps = [

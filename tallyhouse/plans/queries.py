@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_from_int
 from tallyhouse.model.star import read_silver, read_star
-from tallyhouse.plans import analyses, layers
+from tallyhouse.plans import analyses, layers, repair
 from tallyhouse.plans import run as runs
-from tallyhouse.plans.incremental import SalesLedger, merge_customer_export
+from tallyhouse.plans.incremental import KeyedSales, SalesLedger, merge_customer_export
 from tallyhouse.plans.run import LoadRun, TableLoad
 from tallyhouse.quality import profiles
 from tallyhouse.session import summary_frame
+from tallyhouse.sources.files import child
 from tallyhouse.sources.line_archive import restore_files
-from tallyhouse.sources.schemas import CUSTOMERS, FEED_LINES, NEXT_CUSTOMERS, SALES
+from tallyhouse.sources.schemas import (
+    CUSTOMERS,
+    FEED_LINES,
+    NEXT_CUSTOMERS,
+    SALES,
+    STORED_CUSTOMERS,
+    STORED_PRODUCTS,
+    STORED_SALES,
+)
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.snapshot import DEFAULT_AS_OF, read_bronze, read_table
 from tallyhouse.sources.stored import StoredTable
@@ -79,7 +88,8 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild and audit all layers from the archived CSV feeds; return the customer report."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    layers.refresh(restore_files(read_table(spark, folder, FEED_LINES)), warehouse, as_of, run_id)
+    source_folder = restore_files(read_table(spark, folder, FEED_LINES))
+    layers.refresh(source_folder, warehouse, as_of, run_id, origin=folder)
     return warehouse.table(GOLD, "report_customers").read()
 
 
@@ -122,6 +132,28 @@ def merge_customer_snapshot(
     return customers.read()
 
 
+def backfill_late_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Store customers and sales, merge the next export and key the sales that waited; return the sales."""
+    location = location or scratch_folder(spark, "backfill")
+    customers = StoredTable(spark, child(location, "customers"))
+    sales = KeyedSales(spark, child(location, "sales"))
+    if not customers.versions():
+        merge_customer_export(customers, read_table(spark, folder, CUSTOMERS))
+    if not sales.table.versions():
+        sales.store(read_table(spark, folder, SALES), customers.read())
+    merge_customer_export(customers, read_table(spark, folder, NEXT_CUSTOMERS))
+    sales.backfill(customers.read())
+    return sales.table.read()
+
+
+def repair_stored_star(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish a sound copy of the snapshot's stored star; return its fact, with each key's fault."""
+    run = _new_run(spark, warehouse)
+    stored = (read_table(spark, folder, name) for name in (STORED_SALES, STORED_PRODUCTS, STORED_CUSTOMERS))
+    repair.repair_star(run, *stored)
+    return run.warehouse.table(GOLD, "fact_sales").read()
+
+
 def incremental_sales_load(
     spark: SparkSession,
     folder: str,

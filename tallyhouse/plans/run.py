@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
@@ -9,12 +10,13 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import concurrently, summary_frame
-from tallyhouse.sources.files import child
+from tallyhouse.sources.files import child, create_text, exists, read_text
 from tallyhouse.sources.stored import Version
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
+_NOTES_FOLDER = "runs"
 _LOG_FOLDER = "load_log"
 _LOG_COLUMNS = (
     "run_id STRING, started_at TIMESTAMP, layer STRING, table_name STRING, status STRING,"
@@ -77,6 +80,22 @@ class LoadRun:
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         self._companions: dict[tuple[str, str], tuple[str, Version]] = {}
 
+    def noted(self, name: str) -> str | None:
+        """What this run, perhaps before a stop, has noted under ``name``."""
+        path = self._note_file(name)
+        return read_text(self.spark, path) if exists(self.spark, path) else None
+
+    def pin(self, name: str, value: object) -> None:
+        """Note a setting, and refuse to resume the run under another value of it."""
+        first = self._once(name, lambda: str(value))
+        if first != str(value):
+            raise ValueError(f"run {self.run_id} began with {name} {first} and cannot go on with {value}")
+
+    def stage(self, layer: str, name: str, writer: Writer) -> Version:
+        """Write a table once per run id: after a stop, the finished folder is used again."""
+        noted = self._once(f"{layer}.{name}", lambda: json.dumps(writer().to_json()))
+        return Version.from_json(json.loads(noted))
+
     def write(self, layer: str, name: str, rows: DataFrame, **options) -> Version:
         """Write ``rows`` as this run's version of a table; see ``StoredTable.write``."""
         return self.warehouse.table(layer, name).write(rows, self.run_id, **options)
@@ -106,6 +125,16 @@ class LoadRun:
 
         return concurrently(self.spark, [partial(attempt, name) for name in writers])
 
+    def prepare_all(self, layer: str, writers: Mapping[str, Writer]) -> list[TableLoad]:
+        """``prepare`` tables that only count together. A failure is logged and raised as ``LoadError``."""
+        loads = []
+        with closing(self.prepare(layer, writers)) as prepared:
+            for load in prepared:
+                if load.error:
+                    self.publish([load])
+                loads.append(load)
+        return loads
+
     def publish(self, prepared: Iterable[TableLoad]) -> list[TableLoad]:
         """Publish tables in order and log them, stopping at the first failure.
 
@@ -125,6 +154,29 @@ class LoadRun:
             self._log(loads)
         return loads
 
+    def publish_together(self, layer: str, loads: list[TableLoad]) -> list[TableLoad]:
+        """Publish all the written tables of ``loads`` or, raising ``LoadError``, none."""
+        last = loads[-1]
+        with last.recording():
+            self.warehouse.publish_together(layer, {load.table_name: load.version for load in loads})
+        if last.error:
+            for load in loads:
+                load.status, load.error = FAILED, last.error
+        self._log(loads)
+        if last.error:
+            raise LoadError(loads) from last.error
+        return loads
+
+    def _note_file(self, name: str) -> str:
+        return child(self.warehouse.location, _NOTES_FOLDER, f"id={quote(self.run_id, safe='')}", name)
+
+    def _once(self, name: str, make: Callable[[], str]) -> str:
+        text = self.noted(name)
+        if text is None:
+            text = make()
+            create_text(self.spark, self._note_file(name), text)
+        return text
+
     def _publish(self, load: TableLoad) -> None:
         # The table itself goes last, because a restart takes it as the sign that both are done.
         if companion := self._companions.pop((load.layer, load.table_name), None):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.text import match_key
 from tallyhouse.model import silver as cleansing
 from tallyhouse.model.gold import with_demographics
 from tallyhouse.model.star import Star
@@ -46,6 +47,11 @@ def profile_domains(bronze: Tables, silver: Tables) -> DataFrame:
     )
 
 
+def profile_category_combinations(categories: DataFrame) -> DataFrame:
+    """Each combination of category, subcategory and maintenance flag, to reveal inconsistent filing."""
+    return categories.groupBy(*CATEGORY_TEXTS).agg(F.count("*").alias("row_count"))
+
+
 def profile_source_conflicts(silver: Tables) -> DataFrame:
     """Each pair of CRM and ERP gender with the value that wins and the customers concerned."""
     return (
@@ -63,6 +69,28 @@ def preview_mappings(bronze: Tables) -> DataFrame:
     return labelled(genders, column_name="gen").unionByName(labelled(countries, column_name="cntry"))
 
 
+def reconcile_customer_sources(silver: Tables) -> DataFrame:
+    """The customer numbers that the CRM or one of the ERP's feeds lacks, with each source's rows.
+
+    Numbers are compared as the customer dimension matches them. Null matches nothing, so null numbers
+    always form a row.
+    """
+    sources = {
+        "crm_rows": (CUSTOMERS, "cst_key"),
+        "demographic_rows": (DEMOGRAPHICS, "cid"),
+        "location_rows": (LOCATIONS, "cid"),
+    }
+    numbers = union_all(
+        labelled(silver[table].select(match_key(column).alias("customer_number")), source=name)
+        for name, (table, column) in sources.items()
+    )
+    return (
+        numbers.groupBy("customer_number")
+        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+        .where(F.isnull("customer_number") | (F.least(*sources) == 0))
+    )
+
+
 def reconcile_layers(raw_lines: DataFrame, star: Star) -> DataFrame:
     """Lines and amounts per order month in each layer, to explain why the layers' totals differ.
 
@@ -78,13 +106,15 @@ def reconcile_layers(raw_lines: DataFrame, star: Star) -> DataFrame:
             F.sum("sls_sales").alias("silver_amount"),
         )
     )
+    fact_rows = F.greatest("products", F.lit(1)) * F.greatest("customers", F.lit(1))
+    orphaned = F.least("products", "customers") == 0
     after = (
-        star.sales("order_date", "sales_amount", "product_key", "customer_key")
+        star.lines_with_matches(products=star.products, customers=star.customers)
         .groupBy(month_start("order_date").alias("order_month"))
         .agg(
-            F.count("*").alias("gold_lines"),
-            F.sum("sales_amount").alias("gold_amount"),
-            F.count_if(F.isnull("product_key") | F.isnull("customer_key")).alias("orphan_lines"),
+            F.sum(fact_rows).alias("gold_lines"),
+            F.sum(fact_rows * F.col("sales_amount")).alias("gold_amount"),
+            F.sum(F.when(orphaned, fact_rows).otherwise(0)).alias("orphan_lines"),
         )
     )
     return join_groups(before, after, ["order_month"])

@@ -10,7 +10,7 @@ from tallyhouse.model.silver import CUSTOMER_RECENCY, cleanse_layer
 from tallyhouse.model.star import read_silver, read_star
 from tallyhouse.operators import cleanse, profiling
 from tallyhouse.quality import audits, findings, identity, profiles
-from tallyhouse.sources.schemas import CUSTOMERS, SALES, SALES_MEASURES
+from tallyhouse.sources.schemas import CATEGORIES, CUSTOMERS, SALES, SALES_MEASURES
 from tallyhouse.sources.snapshot import DEFAULT_AS_OF, Tables, read_bronze, read_table
 
 
@@ -114,6 +114,11 @@ def profile_domains(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_domains(*_layers(spark, folder))
 
 
+def profile_category_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw combinations of category, subcategory and maintenance flag, with their rows."""
+    return profiles.profile_category_combinations(read_table(spark, folder, CATEGORIES))
+
+
 def profile_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Where CRM and ERP agree or disagree on gender, and which value wins."""
     return profiles.profile_source_conflicts(read_silver(spark, folder))
@@ -135,6 +140,11 @@ def preview_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.preview_mappings(read_bronze(spark, folder))
 
 
+def reconcile_customer_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer numbers that the CRM and the two ERP feeds don't all share."""
+    return profiles.reconcile_customer_sources(read_silver(spark, folder))
+
+
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly lines and amounts from the raw feed to the fact, with repairs and orphans."""
     star = read_star(spark, folder, dense_keys=False)

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions import computed_once
 from tallyhouse.functions.labels import first_match
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import child, exists
+from tallyhouse.sources.snapshot import file_stream
 
 # Where the source systems put each feed's files, below the source folder.
 FEED_FILES = {
@@ -42,16 +42,12 @@ _FIELD_FORMATS = {
     "timestamp_ntz": _DAY + r"( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?",
 }
 
-# Spark's CSV reader splits large files over tasks and skips each file's header. Its conversions are
-# too lenient and don't name the field at fault, so it is set up to hand over whole lines: no line
-# holds the quote, and one that holds the separator, a Unicode non-character, arrives as "unsplit".
-_WHOLE_LINES = {
-    "header": "true",
-    "lineSep": "\n",
-    "sep": chr(0xFDD0),
-    "quote": "\n",
-    "columnNameOfCorruptRecord": "unsplit",
-}
+# Files are read as text. Spark's CSV reader converts too leniently, doesn't name the field at fault,
+# and silently skips lines of control characters, also where one is the header.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# monotonically_increasing_id counts a task's rows below this number.
+_ROWS_PER_TASK = 2**33
 
 
 def feed_folder(source_folder: str, feed: str) -> str:
@@ -100,23 +96,49 @@ def check_lines(lines: DataFrame, layouts: Sequence[tuple[Column, StructType]])
     return checked.withColumn("reason", reason)
 
 
-def parse_feed(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
-) -> DataFrame:
-    """Every line of a feed's files that is no header and not blank, as a table or as a stream.
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session that still splits large files, but never packs several splits in a task."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of a file, folder or pattern, partitioned as ``parse_lines`` needs them."""
+    lines = _located(_one_split_per_task(spark).read.options(**_TEXT_OPTIONS).text(path))
+    # A union belongs to the session of its first input, while the scan keeps the settings of its own.
+    nothing = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in lines.dtypes))
+    return nothing.limit(0).union(lines)
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of the files that arrive in a folder, in batches for ``parse_lines``."""
+    reader = file_stream(_one_split_per_task(spark), files_per_batch)
+    return _located(reader.options(**_TEXT_OPTIONS).text(folder))
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Every line that is no header and not blank, of ``read_lines`` or a batch of ``stream_lines``.
 
     ``status`` tells accepted lines, which fill the schema's columns, from rejected ones, which
     fill ``reason``, ``bad_column`` and ``line_text``. Both name their ``source_file``.
     """
-    lines = (
-        reader.schema("line STRING, unsplit STRING")
-        .options(**_WHOLE_LINES, recursiveFileLookup="true")
-        .csv(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.coalesce("unsplit", "line").alias("line_text"),
-        )
-    )
+    # A task reads one split, so a header is the first row of a task whose split begins its file.
+    placed = lines.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    body = placed.where((F.col("split_start") > 0) | (F.col("place") > 0))
+    body = body.withColumn("line_text", computed_once(F.make_valid_utf8("line_text")))
     sound = F.isnull("reason")
     values = []
     for position, column in enumerate(schema):
@@ -124,13 +146,18 @@ def parse_feed(
         value = F.when(sound & (field != ""), field.try_cast(column.dataType))
         values.append(value.alias(column.name))
     return (
-        check_lines(lines, [(F.lit(True), schema)])
+        check_lines(body, [(F.lit(True), schema)])
         .withColumn("line_text", F.when(~sound, F.col("line_text")))
         .select(*values, *REJECT_COLUMNS)
         .withColumn("status", computed_once(F.when(sound, ACCEPTED).otherwise(REJECTED)))
     )
 
 
+def parse_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The accepted and the rejected lines of a CSV file, folder or pattern, in one pass over them."""
+    return parse_lines(read_lines(spark, path), schema)
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the accepted lines of a CSV file, folder or pattern."""
-    return parse_feed(spark.read, path, schema).where(F.col("status") == ACCEPTED).select(schema.names)
+    return parse_feed(spark, path, schema).where(F.col("status") == ACCEPTED).select(schema.names)

@@ -65,6 +65,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made, with its contents."""
+    system, target = _locate(spark, path)
+    system.delete(target, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _locate(spark, path)
     stream = system.open(target)

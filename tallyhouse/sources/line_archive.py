@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.numbers import int_div
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.sources.feeds import check_lines, feed_folder
-from tallyhouse.sources.files import make_folder
+from tallyhouse.sources.files import child, folder_names, make_folder, rename
 from tallyhouse.sources.schemas import FEED_SCHEMAS
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
@@ -20,6 +21,9 @@ LINES_PER_PART = 1_000_000
 
 _PART = ("feed", "file", "part")
 
+# Twice this still fits the 255 bytes that most file systems allow a name.
+_LONGEST_NAME_BYTES = 120
+
 
 def _layouts() -> list[tuple[Column, StructType]]:
     return [(F.col("feed") == feed, schema) for feed, schema in FEED_SCHEMAS.items()]
@@ -42,40 +46,47 @@ def rejected_lines(archive: DataFrame) -> DataFrame:
 
 
 def file_id(file_name: str) -> Column:
-    """The folder name that stands for an archived file, whose own name need not be a safe path."""
-    return F.md5(file_name)
+    """An archived file's name in hexadecimal, which is safe in a path. A very long one is abridged."""
+    abridged = F.concat_ws("...", F.md5(file_name), F.right(file_name, F.lit(20)))
+    name = F.when(F.octet_length(file_name) > _LONGEST_NAME_BYTES, abridged).otherwise(F.col(file_name))
+    return F.concat(F.lit("x"), F.hex(name))
 
 
 def restored_file_id(path: str) -> Column:
-    """The ``file_id`` in the path of a restored part."""
-    return F.regexp_extract(path, r"/file=(\w+)/part=[^/]+/[^/]+$", 1)
+    """The ``file_id`` in the path of a restored part; null for any other path."""
+    return F.nullif(F.regexp_extract(path, r"/file=(x[0-9A-F]*)/part=[^/]+/[^/]+$", 1), F.lit(""))
+
+
+def original_file(path: str) -> Column:
+    """The archived file's name for the path of a restored part, and any other path as it is."""
+    return F.coalesce(F.unhex(F.substr(restored_file_id(path), F.lit(2))).cast("string"), path)
 
 
 def restore_files(
-    archive: DataFrame, feeds: Iterable[str] = tuple(FEED_SCHEMAS), part_size: int = LINES_PER_PART
+    archive: DataFrame,
+    feeds: Iterable[str] = tuple(FEED_SCHEMAS),
+    part_size: int = LINES_PER_PART,
+    folder: str | None = None,
 ) -> str:
-    """Lay the archived lines of some feeds out as CSV files in a new source folder, and name it.
+    """Lay the archived lines of some feeds out as CSV files in a new source ``folder``, and name it.
 
     A file comes back as ``feed=<name>/file=<id>/part=<n>``, in parts of at most ``part_size`` lines
     with a header each, so that no task has to write a large file alone.
     """
     spark, feeds = archive.sparkSession, list(feeds)
-    text = F.col("line_text")
-    # A CSV reader would skip a line of only control characters. In quotes it is duly rejected.
-    invisible = text.rlike(r"\A[\x00-\x20]+\z") & ~text.rlike(r"\A *\r?\z")
     lines = archive.where(F.col("feed").isin(feeds)).select(
         "feed",
         file_id("file_name").alias("file"),
         int_div("line_no", F.lit(part_size)).alias("part"),
         "line_no",
-        F.when(invisible, F.format_string('"%s"', text)).otherwise(text).alias("line_text"),
+        "line_text",
     )
     parts = materialize(lines.groupBy(*_PART).agg(F.min("line_no").alias("line_no")))
     body = join_groups(lines, _first_lines(parts, "file"), ["feed", "file", "line_no"], "anti")
     header = first_match([(applies, ",".join(schema.names)) for applies, schema in _layouts()])
     headers = parts.select(*_PART, header.alias("line_text"))
 
-    folder = scratch_folder(spark, "feeds")
+    folder = folder or scratch_folder(spark, "feeds")
     (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition(*_PART)
@@ -89,3 +100,25 @@ def restore_files(
     for feed in feeds:
         make_folder(spark, feed_folder(folder, feed))
     return folder
+
+
+def land_new_files(archive: DataFrame, feed: str, location: str) -> str:
+    """Deliver a feed's archived files to a landing folder below ``location``, each once; name the folder.
+
+    A delivery is laid out aside and arrives by one rename, together with the list of its files.
+    """
+    spark, landing = archive.sparkSession, child(location, "landing")
+    make_folder(spark, landing)
+    lines = archive.where(F.col("feed") == feed)
+    names = lines.select("file_name").distinct()
+    # A leading underscore hides the lists from the stream that reads the folder.
+    if lists := [child(landing, delivery, "_files", "names") for delivery in folder_names(spark, landing)]:
+        names = names.join(spark.read.schema(names.schema).parquet(*lists), "file_name", "anti")
+    names = materialize(names)
+    if not names.isEmpty():
+        delivery = uuid4().hex
+        aside = child(location, "arriving", delivery)
+        files = feed_folder(restore_files(lines.join(names, "file_name", "semi"), [feed], folder=aside), feed)
+        names.write.parquet(child(files, "_files", "names"))
+        rename(spark, files, child(landing, delivery))
+    return landing

@@ -24,6 +24,11 @@ CATEGORIES = "erp_px_cat_g1v2"
 NEXT_CUSTOMERS = "crm_cust_info_next"
 FEED_LINES = "feed_lines"
 
+# A star schema that was loaded elsewhere, and whose keys cannot be trusted.
+STORED_CUSTOMERS = "stored_dim_customers"
+STORED_PRODUCTS = "stored_dim_products"
+STORED_SALES = "stored_fact_sales"
+
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
@@ -79,4 +84,40 @@ SNAPSHOT_SCHEMAS = {
         line_no=LongType(),
         line_text=StringType(),
     ),
+    STORED_CUSTOMERS: _table(
+        customer_key=LongType(),
+        customer_id=LongType(),
+        customer_number=StringType(),
+        first_name=StringType(),
+        last_name=StringType(),
+        country=StringType(),
+        marital_status=StringType(),
+        gender=StringType(),
+        birth_date=DateType(),
+        create_date=DateType(),
+    ),
+    STORED_PRODUCTS: _table(
+        product_key=LongType(),
+        product_id=LongType(),
+        product_number=StringType(),
+        product_name=StringType(),
+        category_id=StringType(),
+        category=StringType(),
+        subcategory=StringType(),
+        maintenance=StringType(),
+        cost=IntegerType(),
+        product_line=StringType(),
+        start_date=DateType(),
+    ),
+    STORED_SALES: _table(
+        order_number=StringType(),
+        product_key=LongType(),
+        customer_key=LongType(),
+        order_date=DateType(),
+        shipping_date=DateType(),
+        due_date=DateType(),
+        sales_amount=LongType(),
+        quantity=IntegerType(),
+        price=LongType(),
+    ),
 }

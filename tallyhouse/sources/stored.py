@@ -2,15 +2,17 @@
 
 Overwriting a Parquet folder empties it first, so a failed load would leave nothing. Here every write
 goes to a new folder and counts only once a small, numbered commit file lists it. Readers keep the
-state that they opened. Nothing is deleted, and a table has one writer at a time.
+state that they opened. Nothing is deleted unless asked for, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,9 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import join_groups, union_all
-from tallyhouse.sources.files import absolute, child, create_text, exists, folder_names, read_text
-
-# Upserts pile up to this many before they are folded into the table.
+from tallyhouse.sources.files import (
+    absolute,
+    child,
+    create_text,
+    exists,
+    folder_names,
+    make_folder,
+    read_text,
+    remove_folder,
+)
+
+# Upserts pile up to this many before some of them are merged.
 MAX_PENDING_UPSERTS = 10
 
 
@@ -36,6 +47,55 @@ class Version:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.folder)
 
+    def partition(self, spark: SparkSession, name: str, schema: StructType) -> Version:
+        """One partition of this folder, such as 'status=accepted', even if it got no rows."""
+        folder = child(self.folder, name)
+        make_folder(spark, folder)
+        return Version(folder, schema, self.label)
+
+    def to_json(self) -> dict[str, Any]:
+        return {**vars(self), "schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_json(cls, item: Mapping[str, Any]) -> Version:
+        return cls(**{**item, "schema": StructType.fromJson(item["schema"])})
+
+
+class CommitLog:
+    """Small, numbered JSON files below a folder, each of which appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.folder = spark, child(path, "_commits")
+
+    def latest(self) -> Any:
+        """The last record, or None."""
+        count = self._count()
+        return json.loads(read_text(self.spark, self._file(count - 1))) if count else None
+
+    def records(self) -> list[Any]:
+        """All records in order, read by a Spark job since a stream leaves many."""
+        if not exists(self.spark, self._file(0)):
+            return []
+        files = self.spark.read.text(child(self.folder, "*.json")).select("_metadata.file_name", "value")
+        return [json.loads(text) for _, text in sorted(files.collect())]
+
+    def add(self, record: Any) -> None:
+        create_text(self.spark, self._file(self._count()), json.dumps(record))
+
+    def _file(self, number: int) -> str:
+        return child(self.folder, f"{number:010d}.json")
+
+    def _count(self) -> int:
+        """Found by bisection, since a stream's commits soon are too many to list for each batch."""
+
+        def missing(number: int) -> bool:
+            return not exists(self.spark, self._file(number))
+
+        bound = 1
+        while not missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, hi=bound - 1, key=missing)
+
 
 class StoredTable:
     """A table that is replaced in full or appended to."""
@@ -43,14 +103,11 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = absolute(spark, str(path))
+        self._commits = CommitLog(spark, self.path)
 
     def versions(self) -> list[Version]:
         """The folders that make up the table now, oldest first; none before the first commit."""
-        commits = self._commit_count()
-        if not commits:
-            return []
-        listed = json.loads(read_text(self.spark, self._commit_file(commits - 1)))
-        return [Version(**{**item, "schema": StructType.fromJson(item["schema"])}) for item in listed]
+        return [Version.from_json(item) for item in self._commits.latest() or []]
 
     def find(self, label: str) -> Version | None:
         """The part of the table that was committed under ``label``, if there is one."""
@@ -79,8 +136,7 @@ class StoredTable:
 
     def commit(self, *versions: Version) -> None:
         """Make exactly these folders the table's contents."""
-        listed = [{**vars(version), "schema": version.schema.jsonValue()} for version in versions]
-        create_text(self.spark, self._commit_file(self._commit_count()), json.dumps(listed))
+        self._commits.add([version.to_json() for version in versions])
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self.commit(self.write(rows, label))
@@ -104,34 +160,60 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(version.folder for version in versions)).select(schema.names)
 
-    def _commit_file(self, number: int) -> str:
-        return child(self.path, "_commits", f"{number:010d}.json")
 
-    def _commit_count(self) -> int:
-        """Found by bisection, since a stream's commits soon are too many to list for each batch."""
+class BatchTable(StoredTable):
+    """A table that grows by a stream's batches. A commit names only its own folder, and so stays small."""
 
-        def missing(number: int) -> bool:
-            return not exists(self.spark, self._commit_file(number))
+    def versions(self) -> list[Version]:
+        return [Version.from_json(item) for record in self._commits.records() for item in record]
 
-        bound = 1
-        while not missing(bound - 1):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2, hi=bound - 1, key=missing)
+    def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
+        """Add ``rows``, unless the last batch had the same ``label`` and is only being replayed."""
+        latest = self._commits.latest()
+        if latest and latest[0]["label"] == label:
+            return Version.from_json(latest[0])
+        version = self.write(rows, label, partition_by=partition_by)
+        self.commit(version)
+        return version
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        raise TypeError("a table of batches only grows")
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. An upsert writes only the changed rows; reading merges them."""
+    """A table with one row per key. An upsert writes only the changed rows; reading merges them.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    A folder is rewritten only together with newer ones of about its own size, so small upserts leave
+    a large table alone. With ``retained_states``, only so many of the latest states stay readable:
+    folders that this object wrote, and that none of those states needs, are removed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], retained_states: int | None = None
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self._states: deque[set[str]] = deque(maxlen=retained_states)
+        self._own_folders: set[str] = set()
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace rows with distinct keys. Repeating the latest upsert is harmless."""
-        versions = [*self.versions(), self.write(changes, label)]
+        written = [self.write(changes, label)]
+        versions = self.versions() + written
         if len(versions) > MAX_PENDING_UPSERTS + 1:
-            versions = [self.write(self._combine(versions), label)]
+            first = _first_to_merge([version.counts["row_count"] for version in versions])
+            written.append(self.write(self._combine(versions[first:]), label))
+            versions[first:] = written[-1:]
         self.commit(*versions)
+        if self._states.maxlen:
+            self._remove_superseded(written, versions)
+
+    def _remove_superseded(self, written: Sequence[Version], state: Sequence[Version]) -> None:
+        self._own_folders.update(version.folder for version in written)
+        self._states.append({version.folder for version in state})
+        for folder in self._own_folders.difference(*self._states):
+            remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         base, *upserts = (version.read(self.spark) for version in versions)
@@ -140,3 +222,9 @@ class KeyedTable(StoredTable):
         changed = aged.groupBy(*self.keys).agg(newest).select("_newest.*")
         untouched = join_groups(base, aged.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(changed)
+
+
+def _first_to_merge(sizes: Sequence[int]) -> int:
+    """The oldest folder that all newer ones together outweigh; at least the last two are merged."""
+    outweighed = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+    return next(outweighed, len(sizes) - 2)

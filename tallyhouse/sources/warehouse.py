@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import absolute, child, folder_names
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.snapshot import LazyTables, Tables
-from tallyhouse.sources.stored import StoredTable, Version
+from tallyhouse.sources.stored import CommitLog, StoredTable, Version
 
 BRONZE, SILVER, GOLD = DATA_LAYERS = ("bronze", "silver", "gold")
 REJECTS, AUDITS, ANALYSES = SIDE_LAYERS = ("rejects", "audits", "analyses")
@@ -34,71 +33,110 @@ def _quoted(name: str) -> str:
 class Warehouse:
     """The table ``<location>/<layer>/<name>`` is queried as ``<prefix><layer>.<name>``.
 
-    The folders are the truth and the catalog only points at them. A session whose catalog doesn't
-    know the warehouse yet calls ``attach``.
+    Each layer has one commit log, whose last record names the folder of every table. That record is
+    the truth and the catalog only points at the folders. A session whose catalog doesn't know the
+    warehouse yet calls ``attach``. A layer has one writer at a time.
     """
 
     spark: SparkSession
     location: str
     prefix: str = ""
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in scratch space, under names that no other warehouse uses."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+    @staticmethod
+    def temporary(spark: SparkSession) -> Warehouse:
+        """An empty warehouse in scratch space, of which neither files nor names outlast the session."""
+        return _SessionWarehouse(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+
+    def sql_name(self, layer: str, name: str) -> str:
+        return f"{self._namespace(layer)}.{_quoted(name)}"
 
     def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, child(self.location, layer, name))
+        return _LayerTable(self, layer, name)
+
+    def contents(self, layer: str) -> dict[str, Version]:
+        """The published version of each table of a layer."""
+        return {name: Version.from_json(item) for name, item in (self._commits(layer).latest() or {}).items()}
 
     def layer(self, layer: str) -> Tables:
-        """The tables that a layer holds, by name."""
-        tables = {name: self.table(layer, name) for name in self._names(layer)}
-        committed = [name for name, table in tables.items() if table.versions()]
-        return LazyTables(committed, lambda name: tables[name].read())
+        """The tables of a layer by name, all as they are at this moment."""
+        contents = self.contents(layer)
+        return LazyTables(sorted(contents), lambda name: contents[name].read(self.spark))
 
     def publish(self, layer: str, name: str, version: Version) -> None:
         """Make a written folder the contents of a table, creating the table if it is new."""
-        table = self.table(layer, name)
-        if table.versions() != [version]:
-            table.commit(version)
-        self._register(layer, name, version.folder, version.schema)
+        self.publish_together(layer, {name: version})
+
+    def publish_together(self, layer: str, versions: Mapping[str, Version]) -> None:
+        """Publish several tables with one commit. After a failure, all have their earlier contents."""
+        before = self.contents(layer)
+        after = {**before, **versions}
+        try:
+            self._point(layer, versions, after)
+            if after != before:
+                self._commits(layer).add({name: version.to_json() for name, version in after.items()})
+        except BaseException:
+            self._point(layer, versions, self.contents(layer))
+            raise
 
     def attach(self) -> None:
         """Point the session's catalog at the current contents of all tables."""
-        for layer, name in self._all_names():
-            for version in self.table(layer, name).versions():
-                self._register(layer, name, version.folder, version.schema)
+        for layer in DATA_LAYERS + SIDE_LAYERS:
+            for name, version in self.contents(layer).items():
+                self._register(layer, name, version)
 
     def unused_folders(self) -> list[str]:
-        """The folders that no table needs any more, provided that no load is running."""
-        return [folder for key in self._all_names() for folder in self.table(*key).unused_folders()]
+        """The folders that no table needs any more, provided that no load is running or will be resumed."""
+        return [
+            folder
+            for layer in DATA_LAYERS + SIDE_LAYERS
+            for name in folder_names(self.spark, child(self.location, layer))
+            for folder in self.table(layer, name).unused_folders()
+        ]
 
     def relations(self, layers: Sequence[str] = DATA_LAYERS) -> list[Relation]:
         """Every table and view that the catalog lists in the given layers, whoever made it."""
-        found = []
-        for layer in layers:
-            namespace = self._namespace(layer)
-            if not self.spark.catalog.databaseExists(namespace):
-                continue
-            for entry in self.spark.catalog.listTables(namespace):
-                if not entry.isTemporary:
-                    kind = "view" if entry.tableType == "VIEW" else "table"
-                    rows = self.spark.table(f"{namespace}.{_quoted(entry.name)}")
-                    found.append(Relation(layer, entry.name, kind, rows))
-        return found
-
-    def _names(self, layer: str) -> list[str]:
-        return folder_names(self.spark, child(self.location, layer))
-
-    def _all_names(self) -> list[tuple[str, str]]:
-        return [(layer, name) for layer in DATA_LAYERS + SIDE_LAYERS for name in self._names(layer)]
+        return [
+            Relation(layer, name, kind, self.spark.table(self.sql_name(layer, name)))
+            for layer in layers
+            for name, kind in self._listed(layer).items()
+        ]
+
+    def _commits(self, layer: str) -> CommitLog:
+        return CommitLog(self.spark, child(self.location, layer))
 
     def _namespace(self, layer: str) -> str:
         return _quoted(self.prefix + layer)
 
-    def _register(self, layer: str, name: str, folder: str, schema: StructType) -> None:
-        spark, namespace = self.spark, self._namespace(layer)
-        table = f"{namespace}.{_quoted(name)}"
+    def _point(self, layer: str, names: Collection[str], contents: Mapping[str, Version]) -> None:
+        """Have the catalog show ``contents`` under some names.
+
+        It changes one name at a time. All but the first are withdrawn beforehand, so that even a
+        process that is killed midway leaves no old table beside a new one.
+        """
+        for place, name in enumerate(names):
+            if place or name not in contents:
+                self._withdraw(layer, name)
+        for name in names:
+            if name in contents:
+                self._register(layer, name, contents[name])
+
+    def _listed(self, layer: str) -> dict[str, str]:
+        catalog, namespace = self.spark.catalog, self._namespace(layer)
+        entries = catalog.listTables(namespace) if catalog.databaseExists(namespace) else []
+        return {
+            entry.name: "view" if entry.tableType == "VIEW" else "table"
+            for entry in entries
+            if not entry.isTemporary
+        }
+
+    def _withdraw(self, layer: str, name: str) -> None:
+        catalog, table = self.spark.catalog, self.sql_name(layer, name)
+        # Dropping an external table forgets its name and leaves its files.
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {table}")
+
+    def _register(self, layer: str, name: str, version: Version) -> None:
+        spark, namespace, table = self.spark, self._namespace(layer), self.sql_name(layer, name)
         if not spark.catalog.databaseExists(namespace):
             home = {"home": absolute(spark, child(self.location, layer))}
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :home", home)
@@ -106,9 +144,39 @@ class Warehouse:
             if spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and doesn't belong to a warehouse")
             known = [(column.name, column.dataType) for column in spark.catalog.listColumns(table)]
-            if known == [(column.name, column.dataType.simpleString()) for column in schema]:
-                spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
+            if known == [(column.name, column.dataType.simpleString()) for column in version.schema]:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": version.folder})
                 return
-            # Dropping an external table forgets its name and leaves its files.
-            spark.sql(f"DROP TABLE {table}")
-        spark.catalog.createTable(table, folder, "parquet", schema)
+            self._withdraw(layer, name)
+        spark.catalog.createTable(table, version.folder, "parquet", version.schema)
+
+
+class _SessionWarehouse(Warehouse):
+    """Names its tables by temporary views, ``<prefix><layer>_<name>``."""
+
+    def sql_name(self, layer: str, name: str) -> str:
+        return _quoted(f"{self.prefix}{layer}_{name}")
+
+    def _listed(self, layer: str) -> dict[str, str]:
+        return dict.fromkeys(self.contents(layer), "table")
+
+    def _withdraw(self, layer: str, name: str) -> None:
+        self.spark.catalog.dropTempView(f"{self.prefix}{layer}_{name}")
+
+    def _register(self, layer: str, name: str, version: Version) -> None:
+        version.read(self.spark).createOrReplaceTempView(self.sql_name(layer, name))
+
+
+class _LayerTable(StoredTable):
+    """A table whose commits are those of its layer."""
+
+    def __init__(self, warehouse: Warehouse, layer: str, name: str):
+        super().__init__(warehouse.spark, child(warehouse.location, layer, name))
+        self._warehouse, self._layer, self._name = warehouse, layer, name
+
+    def versions(self) -> list[Version]:
+        version = self._warehouse.contents(self._layer).get(self._name)
+        return [version] if version else []
+
+    def commit(self, *versions: Version) -> None:
+        self._warehouse.publish(self._layer, self._name, *versions)

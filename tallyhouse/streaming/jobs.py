@@ -13,9 +13,9 @@ from tallyhouse.analytics.segments import STANDARD, Segmentation
 from tallyhouse.functions.dates import months_crossed
 from tallyhouse.model.gold import fact_sales
 from tallyhouse.model.silver import CUSTOMER_RECENCY, silver_sales, tidy_customers
-from tallyhouse.sources.feeds import ACCEPTED, parse_feed
+from tallyhouse.sources.feeds import ACCEPTED, parse_lines, stream_lines
 from tallyhouse.sources.schemas import FEED_SCHEMAS, SALES
-from tallyhouse.sources.snapshot import FILES_PER_BATCH, file_stream
+from tallyhouse.sources.snapshot import FILES_PER_BATCH
 from tallyhouse.streaming.sinks import AppendSink, UpsertSink
 
 
@@ -27,8 +27,12 @@ def feed_files(
     The table keeps the cleansed rows under ``status=accepted`` and the malformed lines, with their
     reasons, under ``status=rejected``. One commit covers both, so every line is accounted for.
     """
-    lines = parse_feed(file_stream(spark, files_per_batch), landing_folder, FEED_SCHEMAS[SALES])
-    return AppendSink(silver_sales(lines), location, partition_by=["status"])
+
+    def cleanse(lines: DataFrame) -> DataFrame:
+        return silver_sales(parse_lines(lines, FEED_SCHEMAS[SALES]))
+
+    arriving = stream_lines(spark, landing_folder, files_per_batch)
+    return AppendSink(arriving, location, cleanse, partition_by=["status"], reading_session=spark)
 
 
 def file_accounts(lines: DataFrame) -> DataFrame:
@@ -42,21 +46,19 @@ def file_accounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(
-    raw_lines: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    location: str,
-    typical: DataFrame | None = None,
-) -> AppendSink:
+def fact_rows(raw_lines: DataFrame, products: DataFrame, customers: DataFrame, location: str) -> AppendSink:
     """Cleanse arriving order lines, look up their keys in fixed dimensions and add them to a fact.
 
-    The customers and products that dominate the ``typical`` silver sales are salted in the lookups.
+    A large dimension is cut down to each batch's keys, and hot keys are those of the batch.
     """
-    return AppendSink(fact_sales(silver_sales(raw_lines), products, customers, typical), location)
+
+    def with_keys(lines: DataFrame) -> DataFrame:
+        return fact_sales(silver_sales(lines), products, customers, narrow=True)
+
+    return AppendSink(raw_lines, location, with_keys)
 
 
-def latest_customers(records: DataFrame, location: str) -> UpsertSink:
+def latest_customers(records: DataFrame, location: str, retained_states: int | None = None) -> UpsertSink:
     """Keep each customer's newest record, tidied, and their ``record_count``, in any arrival order."""
     newest = (
         records.dropna(subset="cst_id")
@@ -65,10 +67,10 @@ def latest_customers(records: DataFrame, location: str) -> UpsertSink:
         .select("cst_id", "newest.*", "record_count")
     )
     customers = tidy_customers(newest).select(*records.columns, "record_count")
-    return UpsertSink(customers, location, ["cst_id"])
+    return UpsertSink(customers, location, ["cst_id"], retained_states)
 
 
-def daily_sales(raw_lines: DataFrame, location: str) -> UpsertSink:
+def daily_sales(raw_lines: DataFrame, location: str, retained_states: int | None = None) -> UpsertSink:
     """Keep the lines, repairs, sales and units of each order date, however late a line is."""
     days = (
         silver_sales(raw_lines, repair_flag="repaired")
@@ -80,11 +82,11 @@ def daily_sales(raw_lines: DataFrame, location: str) -> UpsertSink:
             F.sum("sls_quantity").alias("total_quantity"),
         )
     )
-    return UpsertSink(days, location, ["order_date"])
+    return UpsertSink(days, location, ["order_date"], retained_states)
 
 
 def customer_segments(
-    raw_lines: DataFrame, location: str, segments: Segmentation = STANDARD
+    raw_lines: DataFrame, location: str, segments: Segmentation = STANDARD, retained_states: int | None = None
 ) -> UpsertSink:
     """Keep the spending, lifespan and segment of each customer id with dated order lines."""
     histories = (
@@ -99,4 +101,5 @@ def customer_segments(
         .withColumn("life_span_month", months_crossed("first_order", "last_order"))
     )
     segment = segments.customer_segment(F.col("life_span_month"), F.col("total_sales"))
-    return UpsertSink(histories.withColumn("customer_segment", segment), location, ["customer_id"])
+    segmented = histories.withColumn("customer_segment", segment)
+    return UpsertSink(segmented, location, ["customer_id"], retained_states)

@@ -10,10 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.star import read_silver, read_star
+from tallyhouse.model.star import read_star
 from tallyhouse.session import concurrently
-from tallyhouse.sources.feeds import feed_folder
-from tallyhouse.sources.line_archive import file_id, restore_files, restored_file_id
+from tallyhouse.sources.line_archive import file_id, land_new_files, restored_file_id
 from tallyhouse.sources.schemas import CUSTOMERS, FEED_LINES, SALES
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.snapshot import DEFAULT_AS_OF, read_table, stream_table
@@ -24,11 +23,12 @@ def _or_scratch(spark: SparkSession, location: str | None = None) -> str:
     return location or scratch_folder(spark, "stream")
 
 
-def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Land the archived sales files and pick them up; return an account of each file."""
     archive = read_table(spark, folder, FEED_LINES).where(F.col("feed") == SALES)
-    landing_folder = feed_folder(restore_files(archive, [SALES]), SALES)
-    parts = jobs.file_accounts(jobs.feed_files(spark, landing_folder, _or_scratch(spark)).catch_up())
+    location = _or_scratch(spark, location)
+    landing_folder = land_new_files(archive, SALES, location)
+    parts = jobs.file_accounts(jobs.feed_files(spark, landing_folder, location).catch_up())
     names = archive.select("file_name").distinct()
     return (
         parts.join(names, restored_file_id("source_file") == file_id("file_name"))
@@ -43,8 +43,8 @@ def stream_fact_sales(
     """Build both dimensions, then stream the order lines into the fact; return the fact."""
     star = read_star(spark, folder, as_of)
     products, customers = concurrently(spark, [star.products.rows, star.customers.rows])
-    lines, so_far = stream_table(spark, folder, SALES), read_silver(spark, folder)[SALES]
-    return jobs.fact_rows(lines, products, customers, _or_scratch(spark, location), so_far).catch_up()
+    lines = stream_table(spark, folder, SALES)
+    return jobs.fact_rows(lines, products, customers, _or_scratch(spark, location)).catch_up()
 
 
 def stream_latest_customers(

@@ -7,14 +7,14 @@ location resumes where it stopped.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.files import child
-from tallyhouse.sources.stored import KeyedTable
+from tallyhouse.sources.stored import BatchTable, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,30 +70,45 @@ class Sink(ABC):
 
 
 class AppendSink(Sink):
-    """Adds rows with Spark's file sink, whose log hides the files of an unfinished batch."""
-
-    def __init__(self, stream: DataFrame, location: str, partition_by: Sequence[str] = ()):
+    """Adds the rows that ``convert`` makes of each batch. A batch that is replayed is not added again."""
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        location: str,
+        convert: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        reading_session: SparkSession | None = None,
+    ):
         super().__init__(stream, location)
-        self.partition_by = partition_by
+        self.table = BatchTable(reading_session or self.spark, self.table_folder)
+        self.convert, self.partition_by = convert, partition_by
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.schema(self.stream.schema).parquet(self.table_folder)
-        return rows.select(self.stream.columns)
+        try:
+            return self.table.read()
+        except FileNotFoundError:
+            return self.convert(self.table.spark.createDataFrame([], self.stream.schema))
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.format("parquet").option("path", self.table_folder)
-        return writer.partitionBy(*self.partition_by)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self.table.append(self.convert(batch), f"batch {batch_id}", self.partition_by)
+
+        return self.stream.writeStream.foreachBatch(append)
 
 
 class UpsertSink(Sink):
     """Upserts the groups of a streaming aggregate that each batch changes.
 
     A batch carries totals, not increments, so one that is replayed after a stop changes nothing.
+    ``retained_states`` turns on the removal of superseded folders; see ``KeyedTable``.
     """
 
-    def __init__(self, stream: DataFrame, location: str, keys: Sequence[str]):
+    def __init__(
+        self, stream: DataFrame, location: str, keys: Sequence[str], retained_states: int | None = None
+    ):
         super().__init__(stream, location)
-        self.table = KeyedTable(self.spark, self.table_folder, keys)
+        self.table = KeyedTable(self.spark, self.table_folder, keys, retained_states)
 
     def read(self) -> DataFrame:
         if self.table.versions():

@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
 from tests.support import write_snapshot
 
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +54,12 @@ def empty_snapshot(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def new_warehouse(spark, tmp_path_factory):
+    """Make an empty warehouse with namespaces of its own."""
+    return lambda: Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), f"test_{uuid4().hex[:8]}_")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

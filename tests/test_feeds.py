@@ -32,7 +32,7 @@ def test_a_line_is_accepted_whole_or_rejected_with_a_reason(spark, tmp_path):
     lines = ["CID,BDATE,GEN", '"K1 ,2001-02-03,', "  ", "K2,2001-02-30,F", '"K,3",nonsense,F']
     file = tmp_path / "people.csv"
     file.write_bytes("\r\n".join(lines).encode())
-    parsed = parse_feed(spark.read, str(file), FEED_SCHEMAS[DEMOGRAPHICS])
+    parsed = parse_feed(spark, str(file), FEED_SCHEMAS[DEMOGRAPHICS])
     assert in_order(parsed.drop("source_file")) == [
         ('"K1 ', date(2001, 2, 3), None, None, None, None, "accepted"),
         (None, None, None, "bad_value", "bdate", "K2,2001-02-30,F\r", "rejected"),
@@ -41,6 +41,19 @@ def test_a_line_is_accepted_whole_or_rejected_with_a_reason(spark, tmp_path):
     assert parsed.first().source_file.endswith("/people.csv")
 
 
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_each_file_loses_its_first_line_and_no_other(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    # Corrupted on purpose for this test.
+    headers = [b"", b"\t", b"\r", b"\xef\xbb\xbf", b"K1,DE", b"cid,cntry"] * 2
+    for number, header in enumerate(headers):
+        (tmp_path / f"{number}.csv").write_bytes(header + b"\nK1,DE\n\t\n\x00\x00\n  \nK2,\xff")
+    parsed = parse_feed(spark, str(tmp_path), FEED_SCHEMAS[LOCATIONS])
+    expected = [("K1", "DE", None), (None, None, "\t"), (None, None, "\0\0"), ("K2", "\ufffd", None)]
+    assert parsed.sparkSession is spark
+    assert bag(parsed.select("cid", "cntry", "line_text").coalesce(1)) == bag(expected * len(headers))
+
+
 def test_a_large_file_is_read_by_many_tasks_and_loses_one_header(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     (tmp_path / "places.csv").write_text("cid,cntry\n" * 2001)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from tallyhouse import cli
 from tallyhouse.analytics import operations, rankings, segments, trends
 from tallyhouse.model.silver import LOAD_TIME
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import Star, read_silver
 from tallyhouse.plans import layers, queries
 from tallyhouse.plans.analyses import STANDARD_ANALYSES, run_analyses
-from tallyhouse.plans.incremental import SalesLedger
+from tallyhouse.plans.incremental import KeyedSales, SalesLedger
 from tallyhouse.plans.run import LoadError, LoadRun, load_audit
 from tallyhouse.quality import audits, findings
 from tallyhouse.sources.feeds import FEED_FILES
 from tallyhouse.sources.schemas import CUSTOMERS, FEED_SCHEMAS, LOCATIONS, PRODUCTS, SALES
-from tallyhouse.sources.stored import KeyedTable, StoredTable
+from tallyhouse.sources.stored import CommitLog, KeyedTable, StoredTable
 from tallyhouse.sources.warehouse import (
     ANALYSES,
     AUDITS,
@@ -73,8 +73,8 @@ def parsed_snapshot(odd_snapshot, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def refreshed(spark, odd_snapshot, parsed_snapshot):
-    warehouse = Warehouse.temporary(spark)
+def refreshed(spark, new_warehouse, odd_snapshot, parsed_snapshot):
+    warehouse = new_warehouse()
     report = queries.refresh_warehouse(spark, odd_snapshot, warehouse)
     assert bag(report) == bag(by_sql("report_customers", parsed_snapshot))
     return warehouse
@@ -94,7 +94,9 @@ def test_refresh_keeps_rejected_lines_apart(refreshed, odd_snapshot):
     accepted, rejected = parse_archive(odd_snapshot)
     for feed in FEED_SCHEMAS:
         assert bag(refreshed.layer(BRONZE)[feed]) == bag(accepted[feed])
-        assert refreshed.layer(REJECTS)[feed].dropna(subset="reason").count() == len(rejected[feed])
+        rejects = refreshed.layer(REJECTS)[feed].dropna(subset="reason").toArrow()
+        assert sorted(rejects["line_text"].to_pylist()) == sorted(rejected[feed])
+        assert set(rejects["source_file"].to_pylist()) == {"../same name \xe9.csv", f"in/{feed}.csv"}
 
 
 def test_a_first_refresh_leaves_no_unused_folder(refreshed):
@@ -150,8 +152,8 @@ def test_saved_analyses_of_the_stored_star_equal_their_definitions(refreshed, pa
         assert bag(rows) == bag(by_sql(name, parsed_snapshot)), name
 
 
-def test_a_load_stops_at_the_first_failed_table_and_resumes_there(spark, tmp_path):
-    warehouse, old, new = Warehouse.temporary(spark), exportable_tables(1), exportable_tables(2)
+def test_a_load_stops_at_the_first_failed_table_and_resumes_there(spark, new_warehouse, tmp_path):
+    warehouse, old, new = new_warehouse(), exportable_tables(1), exportable_tables(2)
     layers.load_bronze(LoadRun(warehouse, "old"), write_exports(tmp_path / "old", old))
 
     source = write_exports(tmp_path / "new", new, set(FEED_SCHEMAS) - {SALES})
@@ -174,9 +176,9 @@ def test_a_load_stops_at_the_first_failed_table_and_resumes_there(spark, tmp_pat
 
 
 def test_gold_changes_as_a_whole_and_a_restart_completes_it(
-    spark, small_snapshot, tmp_path, monkeypatch
+    spark, new_warehouse, small_snapshot, tmp_path, monkeypatch
 ):
-    warehouse, tables = Warehouse.temporary(spark), exportable_tables()
+    warehouse, tables = new_warehouse(), exportable_tables()
     source, typed = write_exports(tmp_path, tables), write_snapshot(tmp_path / "typed", **tables)
     queries.publish_gold(spark, small_snapshot, warehouse)
 
@@ -190,6 +192,103 @@ def test_gold_changes_as_a_whole_and_a_restart_completes_it(
     assert [load.table_name for load in loads if load.status == "loaded"] == [*GOLD_TABLES, GOLD]
     for name in GOLD_TABLES:
         assert bag(spark.table(f"{warehouse.prefix}gold.{name}")) == bag(by_sql(name, typed))
+    assert len(warehouse.table(GOLD, "fact_sales").unused_folders()) == 1
+
+
+def test_a_stop_at_any_step_of_publishing_never_mixes_keys(spark, new_warehouse, tmp_path, monkeypatch):
+    def silver(*ids):
+        tables = {CUSTOMERS: [(n, *[None] * 6) for n in ids], SALES: [("O", "P", 5, 20230101, 0, 0, 9, 1, 9)]}
+        return read_silver(spark, write_snapshot(tmp_path / str(len(ids)), **tables))
+
+    def assert_the_buyer_has_key(key):
+        by_name = {name: spark.table(warehouse.sql_name(GOLD, name)) for name in GOLD_TABLES}
+        for tables in (warehouse.layer(GOLD), by_name):
+            sales = tables["fact_sales"].join(tables["dim_customers"], "customer_key")
+            assert in_order(sales.select("customer_key", "customer_id")) == [(key, 5)]
+        assert all(rows.inputFiles() == warehouse.layer(GOLD)[name].inputFiles() for name, rows in by_name.items())
+
+    def failing_at(table):
+        def register(self, layer, name, version):
+            (stop if (name, version.label) == (table, "new") else working)(self, layer, name, version)
+
+        return Warehouse, "_register", register
+
+    warehouse, working, shifted = new_warehouse(), Warehouse._register, silver(1, 5)
+    layers.publish_gold(LoadRun(warehouse, "old"), silver(5), AS_OF)
+    for failure in [*map(failing_at, GOLD_TABLES), (CommitLog, "add", stop)]:
+        with monkeypatch.context() as patch, pytest.raises(LoadError):
+            patch.setattr(*failure)
+            layers.publish_gold(LoadRun(warehouse, "new"), shifted, AS_OF)
+        assert_the_buyer_has_key(1)
+
+    monkeypatch.setattr(StoredTable, "write", stop)
+    layers.publish_gold(LoadRun(warehouse, "new"), shifted, AS_OF)
+    assert_the_buyer_has_key(2)
+
+
+def test_a_run_is_resumed_only_with_its_own_day_and_source(new_warehouse, tmp_path, monkeypatch):
+    warehouse, source = new_warehouse(), str(tmp_path / "not delivered yet")
+    with pytest.raises(LoadError):
+        layers.refresh(source, warehouse, AS_OF, "night/1")
+    with pytest.raises(ValueError, match="as_of 2024-01-01"):
+        layers.refresh(source, warehouse, date(2024, 1, 2), "night/1")
+    with pytest.raises(ValueError, match="source"):
+        layers.refresh(str(tmp_path), warehouse, AS_OF, "night/1")
+
+    days = []
+    monkeypatch.setattr(layers, "refresh", lambda source, warehouse, as_of, run_id: days.append(as_of))
+    cli.main(["refresh", source, "--warehouse", warehouse.location, "--run-id", "night/1"])
+    assert days == [AS_OF]
+
+
+def test_a_temporary_warehouse_is_queried_by_name_and_leaves_no_namespace(spark, small_snapshot):
+    before, warehouse = spark.catalog.listDatabases(), Warehouse.temporary(spark)
+    queries.load_silver(spark, small_snapshot, warehouse)
+    locations = spark.sql(f"SELECT cid, cntry FROM {warehouse.sql_name(SILVER, LOCATIONS)}")
+    assert bag(locations) == bag(by_sql("silver_locations", small_snapshot))
+    assert spark.catalog.listDatabases() == before
+
+
+def test_a_repair_keeps_every_line_and_what_it_sets_apart(spark, new_warehouse, tmp_path):
+    people = [(1, "Ann"), (1, "Ann"), (2, "Bo"), (2, "Bo"), (2, "Bo "), (None, "Cy")]
+    keys = [(7, 1), (7, 1), (7, 2), (8, 3), (None, 1)]
+    folder = write_snapshot(
+        tmp_path,
+        stored_dim_customers=[(key, None, None, name, *[None] * 6) for key, name in people],
+        stored_dim_products=[(7, *[None] * 10)],
+        stored_fact_sales=[("O", *pair, *[None] * 6) for pair in keys],
+    )
+    warehouse, judged = new_warehouse(), ("product_key", "customer_key", "product_fault", "customer_fault")
+    assert bag(queries.repair_stored_star(spark, folder, warehouse).select(*judged)) == {
+        (7, 1, None, None): 2,
+        (7, None, None, "ambiguous"): 1,
+        (None, None, "dangling", "dangling"): 1,
+        (None, 1, "missing", None): 1,
+    }
+    gold, rejects, named = warehouse.layer(GOLD), warehouse.layer(REJECTS), ("customer_key", "first_name")
+    assert in_order(gold["dim_customers"].select(*named)) == [(1, "Ann")]
+    assert bag(rejects["dim_customers"].select(*named)) == bag(people[3:])
+    assert bag(rejects["fact_sales"].select(*judged[:2])) == bag([(7, 2), (8, 3)])
+
+
+def test_a_stopped_backfill_is_completed_without_the_raw_sales(spark, tmp_path, monkeypatch):
+    def snapshot_with(buyers):
+        return write_snapshot(
+            tmp_path / f"with {len(buyers)}",
+            crm_cust_info=[(5, *[None] * 6)],
+            crm_cust_info_next=[(3, *[None] * 6)],
+            crm_sales_details=[("O", "P", buyer, 0, 0, 0, 9, 1, 9) for buyer in buyers],
+        )
+
+    location, keys = tmp_path / "stored", ("sls_cust_id", "customer_key", "backfilled")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedSales, "backfill", stop)
+        queries.backfill_late_customers(spark, snapshot_with([5, 3, 3, 9, None]), str(location))
+    settled, _ = StoredTable(spark, location / "sales").versions()
+    for _ in range(2):
+        sales = queries.backfill_late_customers(spark, snapshot_with([]), str(location)).select(*keys)
+        assert bag(sales) == {(5, 1, False): 1, (3, 2, True): 2, (9, None, False): 1, (None, None, False): 1}
+    assert StoredTable(spark, location / "sales").versions()[0] == settled
 
 
 def test_a_stopped_merge_leaves_the_table_and_a_rerun_completes_it(

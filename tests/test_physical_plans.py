@@ -7,14 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import breakdowns, trends
+from tallyhouse.analytics import breakdowns, estimates, rankings, segments, trends
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.model import gold
 from tallyhouse.model import queries as model
 from tallyhouse.model.star import read_star
 from tallyhouse.operators.checks import check_fact_orphans
 from tallyhouse.operators.joins import mark_members
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.incremental import SalesLedger
+from tallyhouse.quality import profiles
 from tallyhouse.quality import queries as quality
 from tallyhouse.sources.schemas import SALES
 from tests.support import bag, final_plan, frame
@@ -99,6 +101,31 @@ def test_nothing_forces_a_broadcast_or_a_single_task(spark, small_snapshot, quer
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        estimates.monthly_sketches,
+        rankings.fewest_order_customers,
+        lambda star: profiles.reconcile_layers(frame(star.lines.sparkSession, [(None,) * 9], SALES), star),
+    ],
+)
+def test_lines_are_summed_up_before_any_shuffle(spark, snapshot, configure, analysis):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k", "spark.sql.adaptive.enabled": "false"})
+    steps = final_plan(analysis(read_star(spark, snapshot))).splitlines()
+    scans = [place for place, step in enumerate(steps) if "FileScan" in step and "sls_" in step]
+    assert scans
+    for scan in scans:
+        assert "Aggregate" in next(step for step in steps[scan::-1] if re.search("Aggregate|Exchange", step))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_star_samples_its_lines_once(spark, small_snapshot, monkeypatch):
+    measure, sampled = HotKeys._measure, []
+    monkeypatch.setattr(HotKeys, "_measure", lambda self: sampled.append(self._rows.columns) or measure(self))
+    segments.segment_sales_matrix(read_star(spark, small_snapshot))
+    assert sum("sales_amount" in columns for columns in sampled) == 1
+
+
 def test_a_delivery_reads_only_the_periods_that_it_touches(spark, tmp_path, monkeypatch):
     def delivery(*days):
         return frame(spark, [("O", "P", 1, day, 0, 0, 10, 1, 10) for day in days], SALES)

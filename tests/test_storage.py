@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import time
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,22 @@ def test_upserts_win_in_order_and_are_folded_in(spark, tmp_path, monkeypatch):
         assert len(table.versions()) <= 3
 
 
+def test_small_upserts_never_rewrite_a_large_table_and_leave_few_folders(spark, tmp_path):
+    earlier_run = KeyedTable(spark, tmp_path, ["id"])
+    foreign = earlier_run.write(spark.range(1), "never committed").folder
+    earlier_run.upsert(spark.range(10_000).withColumn("turn", F.lit(-1)), "base")
+    table = KeyedTable(spark, tmp_path, ["id"], retained_states=2)
+    [base] = table.versions()
+    for turn in range(30):
+        opened = table.read()
+        table.upsert(spark.range(turn, turn + 5, 1, 1).withColumn("turn", F.lit(turn)), f"turn {turn}")
+        assert table.versions()[0] == base
+        assert all(os.path.exists(urlparse(file).path) for file in opened.inputFiles())
+        assert len(list(tmp_path.glob("version=*"))) <= stored.MAX_PENDING_UPSERTS + 3
+    assert foreign in table.unused_folders()
+    assert bag(table.read()) == bag((n, min(n, 29) if n < 34 else -1) for n in range(10_000))
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -91,8 +108,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
 
-def test_the_catalog_follows_new_contents_and_new_columns(spark):
-    warehouse = Warehouse.temporary(spark)
+def test_the_catalog_follows_new_contents_and_new_columns(spark, new_warehouse):
+    warehouse = new_warehouse()
     for rows in (spark.range(1), spark.range(2), spark.range(2).withColumn("more", F.lit("x"))):
         warehouse.publish(GOLD, "numbers", warehouse.table(GOLD, "numbers").write(rows, "any"))
         assert bag(spark.table(f"{warehouse.prefix}gold.numbers")) == bag(rows)
@@ -102,8 +119,8 @@ def test_the_catalog_follows_new_contents_and_new_columns(spark):
     assert kinds == {"numbers": "table", "own": "view"}
 
 
-def test_a_table_that_spark_manages_is_never_taken_over(spark):
-    warehouse = Warehouse.temporary(spark)
+def test_a_table_that_spark_manages_is_never_taken_over(spark, new_warehouse):
+    warehouse = new_warehouse()
     name = f"{warehouse.prefix}gold.numbers"
     spark.sql(f"CREATE NAMESPACE {warehouse.prefix}gold")
     spark.range(1).write.saveAsTable(name)

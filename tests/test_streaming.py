@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 
 from tallyhouse.model.star import read_star
+from tallyhouse.operators import skew
 from tallyhouse.sources.schemas import CUSTOMERS, SALES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import stream_table
-from tallyhouse.sources.stored import KeyedTable
+from tallyhouse.sources.stored import BatchTable, KeyedTable
 from tallyhouse.streaming import jobs, queries
 from tests.odd_rows import odd_tables
-from tests.support import bag, by_sql, in_order, write_rows
+from tests.support import bag, by_sql, final_plan, frame, in_order, write_rows, write_snapshot
 
 
 def arrivals(folder, table):
@@ -91,3 +94,41 @@ def test_every_arriving_file_is_accounted_for_once(spark, tmp_path):
     (landing / "a.csv").write_text("header\nO4,P,one,20230101,,,5,1,5\n\n")
     os.utime(landing / "a.csv", (10**9, 10**9))
     assert accounts() == accounts() == {"a.csv": (0, 1, 0, None), "b.csv": (2, 1, 1, 25)}
+    for name in ("c.csv", "d.csv"):
+        (landing / name).write_text("\nO5,P,1,20230101,,,5,1,5\n\t\n\0\n")
+    assert accounts()["c.csv"] == accounts()["d.csv"] == (1, 2, 0, 5)
+
+
+@pytest.mark.parametrize("stop_after_commit", [False, True])
+def test_archived_files_land_once_and_their_stream_resumes(
+    spark, odd_snapshot, tmp_path, monkeypatch, stop_after_commit
+):
+    commit, location = BatchTable.commit, str(tmp_path / "out")
+
+    def stop(*arguments):
+        if stop_after_commit:
+            commit(*arguments)
+        raise OSError("stopped by the test")
+
+    first_files = [line for line in odd_tables()["feed_lines"] if line[2].startswith("in/")]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(BatchTable, "commit", stop)
+        queries.stream_feed_files(spark, write_snapshot(tmp_path / "early", feed_lines=first_files), location)
+    for _ in range(2):
+        resumed = queries.stream_feed_files(spark, odd_snapshot, location)
+        assert bag(resumed) == bag(by_sql("stream_feed_files", odd_snapshot))
+
+
+def test_a_small_batch_shuffles_no_large_dimension(spark, configure, tmp_path, monkeypatch):
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    products = materialize(spark.range(10**5).selectExpr("id AS product_key", "string(id) AS product_number"))
+    customers = materialize(spark.range(10**5).selectExpr("id AS customer_key", "id AS customer_id"))
+    monkeypatch.setattr(skew, "materialize", recorded)
+    batch, plans = frame(spark, [("O", "7", 8, 0, 0, 0, 9, 1, 9)], SALES), []
+    fact = recorded(jobs.fact_rows(batch, products, customers, str(tmp_path)).convert(batch))
+    assert in_order(fact.select("product_key", "customer_key")) == [(7, 8)]
+    assert set(re.findall(r"\w+Join", " ".join(plans))) == {"BroadcastHashJoin"}
