@@ -17,12 +17,6 @@ from tallyhouse.sources.scratch import materialize
 _AXES = ("x", "y", "z")
 _RESTARTS = 4
 
-# Training sees customers pooled in cubes of this edge, in standard deviations.
-_CELL_EDGE = 0.1
-
-# Pooling is fine while the spread that it can hide is below this share of the clustering's cost.
-_TOLERATED_LOSS = 0.05
-
 
 def _coordinates(customers: DataFrame) -> tuple[list[Column], int]:
     """Each customer's point, scaled to mean 0 and variance 1, and the number of customers."""
@@ -41,14 +35,10 @@ def _coordinates(customers: DataFrame) -> tuple[list[Column], int]:
     return scaled, count
 
 
-def _fit(points: DataFrame, clusters: int, cell_edge: float | None) -> KMeansModel:
-    """The best of several k-means runs on the points, pooled by cell or else only where equal."""
-    cell = [F.floor(F.col(axis) / cell_edge) if cell_edge else F.col(axis) for axis in _AXES]
-    pooled = points.groupBy(*cell).agg(
-        F.array(*map(F.avg, _AXES)).alias("mean"), F.count("*").alias("weight")
-    )
-    cells = materialize(pooled.select("mean", "weight").orderBy("mean"))
-    training = cells.select(array_to_vector(F.col("mean")).alias("features"), "weight")
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """The best of several k-means runs on all points. Equal points are one, with their number as weight."""
+    distinct = materialize(points.groupBy(*_AXES).agg(F.count("*").alias("weight")).orderBy(*_AXES))
+    training = distinct.select(array_to_vector(F.array(*_AXES)).alias("features"), "weight")
     runs = [
         partial(KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=100, tol=0.01).fit, training)
         for seed in range(_RESTARTS)
@@ -57,11 +47,7 @@ def _fit(points: DataFrame, clusters: int, cell_edge: float | None) -> KMeansMod
 
 
 def cluster_customers(star: Star, clusters: int = 5) -> DataFrame:
-    """Each customer with dated sales and the k-means cluster that they are nearest to.
-
-    The iterations run over occupied grid cells, whose number levels off however many customers
-    there are. Every customer is then assigned by their own exact point.
-    """
+    """Each customer with dated sales and the k-means cluster that they are nearest to."""
     figures = {
         "recency": months_crossed(F.max("order_date"), F.lit(star.as_of)),
         "total_orders": F.count_distinct("order_number"),
@@ -74,11 +60,7 @@ def cluster_customers(star: Star, clusters: int = 5) -> DataFrame:
         return customers.withColumn("cluster_id", F.lit(0))
 
     points = customers.withColumns(dict(zip(_AXES, point)))
-    model = _fit(points, clusters, _CELL_EDGE)
-    hidden_spread = count * len(_AXES) * (_CELL_EDGE / 2) ** 2
-    if hidden_spread > _TOLERATED_LOSS * model.summary.trainingCost:
-        model = _fit(points, clusters, None)
-
+    model = _fit(points, clusters)
     distances = F.array(
         *(
             sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre))

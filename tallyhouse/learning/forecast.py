@@ -1,62 +1,84 @@
 """Monthly sales per category a year ahead, from the trend and the season of the whole business.
 
 Trend and season are fitted to the number of order lines, which a few expensive orders cannot distort
-as they do amounts. Each category then scales that curve to its own recent sales.
+as they do amounts. Each category then scales that curve to its own sales. Every month of the history
+takes part, with a weight that fades with its age.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import months_crossed
 from tallyhouse.model.star import Star
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
-# With less history than this, a slope would mostly be the season, so the trend is kept flat.
-_MONTHS_FOR_A_SLOPE = 24
+# A month counts half as much as the one this many months later.
+HALF_LIFE_MONTHS = 24
 
-# A category's level is that of its sales in these last months.
-_RECENT_MONTHS = 24
+# The spread of the compared months, in squared months, at which half of a measured slope is believed.
+# Three years of history have over ten times as much, and one year has none.
+_SLOPE_DOUBT = 150.0
 
 
-def _expected_lines(sold: DataFrame, known_months: int) -> DataFrame:
-    """For each known and each coming ``month``, the ``expected`` lines: linear trend times season.
+def _weighted_sum(value: Column, months: WindowSpec) -> Column:
+    return F.sum(F.col("weight") * value).over(months)
 
-    The windows here see one row per month.
+
+def _weighted_mean(value: Column, months: WindowSpec) -> Column:
+    return F.try_divide(_weighted_sum(value, months), _weighted_sum(F.isnotnull(value).cast("int"), months))
+
+
+def _same_season() -> WindowSpec:
+    return Window.partitionBy(F.pmod("month", 12))
+
+
+def _weighted_months(sold: DataFrame, first_month: int, half_life: float) -> DataFrame:
+    """Each past ``month`` with its ``lines`` and its ``weight``, and the twelve months to come.
+
+    A month counts in full only once a typical month's lines have been sold. So the empty years after
+    a stray early date, when there was no business yet, hardly count.
     """
-    month, lines, all_months = F.col("month"), F.col("lines"), Window.partitionBy()
-
-    def trend(series: Column) -> Column:
-        fitted = F.avg(series).over(all_months)
-        if known_months >= _MONTHS_FOR_A_SLOPE:
-            slope = F.regr_slope(series, month).over(all_months)
-            fitted = F.coalesce(F.regr_intercept(series, month).over(all_months) + slope * month, fitted)
-        return F.greatest(fitted, F.lit(0.0))
-
-    same_season = Window.partitionBy(F.pmod(month, 12))
-    past_trend = F.when(month < 0, F.col("trend"))
-    season = F.try_divide(F.sum(lines).over(same_season), F.sum(past_trend).over(same_season))
+    month, lines, all_months = F.col("month"), F.col("lines").cast("double"), Window.partitionBy()
+    typical = F.try_divide(F.sum(lines * lines).over(all_months), F.sum(lines).over(all_months))
+    established = F.least(F.try_divide(F.sum(lines).over(Window.orderBy(month)), typical), F.lit(1.0))
     return (
-        sold.sparkSession.range(-known_months, 12)
+        sold.sparkSession.range(first_month, 12)
         .toDF("month")
-        .join(sold.groupBy("month").agg(F.sum(lines).alias("lines")), "month", "left")
+        .join(sold.groupBy("month").agg(F.sum("lines").alias("lines")), "month", "left")
         .withColumn("lines", F.when(month < 0, F.zeroifnull(lines)))
-        .withColumn("trend", trend(lines))
-        .withColumn("season", F.coalesce(season, F.lit(1.0)))
-        # The first line leans toward the seasons at its ends, so it is fitted again without them.
-        .select("month", (trend(F.try_divide(lines, "season")) * F.col("season")).alias("expected"))
+        .withColumn("weight", F.when(month < 0, established**3 * 2 ** (month / half_life)))
     )
 
 
-def forecast_category_sales(star: Star, year: int, history_months: int = 60) -> DataFrame:
+def _with_trend(months: DataFrame, series: Column) -> DataFrame:
+    """Add the ``trend`` of a series. Its slope compares each month with its namesakes of other years."""
+    value, time, all_months = F.col("value"), F.col("time"), Window.partitionBy()
+    centred = months.withColumns({"value": series, "time": F.when(F.isnotnull(series), F.col("month"))})
+    centred = centred.withColumn("offset", time - _weighted_mean(time, _same_season()))
+    spread = _weighted_sum(F.col("offset") ** 2, all_months)
+    slope = _weighted_sum(F.col("offset") * value, all_months) * spread / (spread**2 + _SLOPE_DOUBT**2)
+    line = _weighted_mean(value, all_months) + slope * (F.col("month") - _weighted_mean(time, all_months))
+    return centred.withColumn("trend", F.greatest(line, F.lit(0.0)))
+
+
+def _expected_lines(months: DataFrame) -> DataFrame:
+    """Add the ``expected`` lines: linear trend times season. The windows see one row per month."""
+    season = F.try_divide(*(_weighted_sum(F.col(name), _same_season()) for name in ("lines", "trend")))
+    seasonal = _with_trend(months, F.col("lines")).withColumn("season", F.coalesce(season, F.lit(1.0)))
+    # The first line leans toward the seasons at its ends, so it is fitted again without them.
+    refitted = _with_trend(seasonal, F.try_divide("lines", "season"))
+    return refitted.withColumn("expected", F.col("trend") * F.col("season"))
+
+
+def forecast_category_sales(star: Star, year: int, half_life: float = HALF_LIFE_MONTHS) -> DataFrame:
     """Forecast and actual sales for each month of ``year`` and each category that sold before it.
 
-    The forecast is learned from the ``history_months`` before ``year``, in which a month without
-    sales counts as zero.
+    The forecast is learned from all months before ``year``; one without sales counts as zero.
     """
     new_year = F.lit(date(year, 1, 1))
     # Months are numbered from January of ``year``, so the past is negative.
@@ -69,19 +91,18 @@ def forecast_category_sales(star: Star, year: int, history_months: int = 60) ->
     )
     sold, first_month = materialize_measured(sold, F.least(F.min(month), F.lit(0)))
 
-    def recent_sum(column: str) -> Column:
-        return F.sum(F.when(month.between(-min(_RECENT_MONTHS, history_months), -1), F.col(column)))
-
-    curve = _expected_lines(sold, min(-first_month, history_months))
-    growth = F.try_divide("expected", recent_sum("expected").over(Window.partitionBy()))
+    curve = _expected_lines(_weighted_months(sold, first_month, half_life))
+    growth = F.try_divide("expected", _weighted_sum(F.col("expected"), Window.partitionBy()))
+    curve = materialize(curve.select("month", "weight", growth.alias("growth")))
     coming_months = (
         sold.where(month < 0)
+        .join(curve, "month")
         .groupBy("category")
-        .agg(recent_sum("sales").alias("recent_sales"))
+        .agg(F.sum(F.col("weight") * F.col("sales")).alias("weighted_sales"))
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(11))))
-        .join(curve.withColumn("growth", growth), "month")
+        .join(curve, "month")
     )
-    forecast = F.greatest(F.col("recent_sales") * F.col("growth"), F.lit(0.0))
+    forecast = F.greatest(F.col("weighted_sales") * F.col("growth"), F.lit(0.0))
     return join_groups(coming_months, sold, ["category", "month"]).select(
         "category",
         F.add_months(new_year, month).alias("forecast_month"),
