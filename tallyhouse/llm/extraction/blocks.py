@@ -48,6 +48,9 @@ _FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" describes its element's surroundings or topic.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# The title's container is the smallest element that holds, besides it, this share of the other text.
+_TITLED_SHARE = 0.1
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,9 +85,10 @@ class Block(NamedTuple):
     text: str
     path: Path
     link_length: int
+    under_title: bool = False
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     path: Path
@@ -190,17 +194,8 @@ class _BlockParser(HTMLParser):
             self.handle_endtag(element.tag)
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The blocks in page order, without those that the page itself marks as furniture.
-
-    A mark is disregarded on an element that holds the title and most of the text, such as a form
-    around the whole page.
-    """
-    parser = _BlockParser()
-    parser.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-    parser.close()
-    parser.end_block()
-    root, *elements = parser.elements
+def _mark_furniture(root: _Element, elements: list[_Element]) -> None:
+    """Pass marks down, except from an element with the title and most of the text, such as a page-wide form."""
     for element in reversed(elements):
         element.parent.text_length += element.text_length
         element.parent.holds_title |= element.holds_title
@@ -208,4 +203,37 @@ def text_blocks(html: str) -> list[Block]:
         wraps = element.tag in ("div", "form", "main", "article", "section") and element.holds_title
         wraps_page = wraps and 2 * element.text_length > root.text_length
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
-    return [block for block, element in parser.blocks if not element.furniture]
+
+
+def _under_title(elements: list[_Element], blocks: list[tuple[Block, _Element]]) -> set[_Element]:
+    """The elements in the container of the page's title, which is preferably one inside an article."""
+    titles = [element for block, element in blocks if block.path.tag == "h1"]
+    if not titles:
+        return set()
+    lengths: Counter[_Element | None] = Counter()
+    for block, element in blocks:
+        lengths[element] += 0 if block.path.tag in HEADINGS else len(block.text) - block.link_length
+    needed = _TITLED_SHARE * lengths.total()
+    for element in reversed(elements):
+        lengths[element.parent] += lengths[element]
+    container = max(titles, key=lambda title: title.path.in_article)
+    while lengths[container] < needed and container.tag != "article":
+        container = container.parent
+    inside = {container}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The blocks in page order, without those that the page itself marks as furniture."""
+    parser = _BlockParser()
+    parser.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
+    parser.close()
+    parser.end_block()
+    root, *elements = parser.elements
+    _mark_furniture(root, elements)
+    blocks = [(block, element) for block, element in parser.blocks if not element.furniture]
+    titled = _under_title(elements, blocks)
+    return [block._replace(under_title=element in titled) for block, element in blocks]

@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,8 +26,8 @@ _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 # A path whose text lies in links beyond this share is a list of links.
 _MOST_LINKED = 0.7
 
-# The weight of text outside the article, on a page that marks one.
-_OUTSIDE_ARTICLE = 0.1
+# The weight of text outside a marked article, and again of text outside the title's container.
+_OUTSIDE = 0.35
 
 # The share of its score that a region lends to the regions directly inside it.
 _INHERITED = 0.5
@@ -34,6 +35,21 @@ _INHERITED = 0.5
 DEFAULT_THRESHOLD = 0.3
 
 
+class _Place(NamedTuple):
+    """A tag path on one side of the title's container, since teasers often share the article's path."""
+
+    path: Path
+    under_title: bool
+
+    @classmethod
+    def of(cls, block: Block) -> _Place:
+        return cls(block.path, block.under_title)
+
+    @property
+    def region(self) -> _Place:
+        return _Place(self.path.region, self.under_title)
+
+
 @dataclass
 class _PathTotals:
     blocks: int = 0
@@ -51,10 +67,10 @@ class _PathTotals:
         return math.prod(total * total / self.blocks for total in totals) ** 0.25
 
 
-def _aggregate(blocks: Iterable[Block]) -> dict[Path, _PathTotals]:
-    paths: dict[Path, _PathTotals] = defaultdict(_PathTotals)
+def _aggregate(blocks: Iterable[Block]) -> dict[_Place, _PathTotals]:
+    paths: dict[_Place, _PathTotals] = defaultdict(_PathTotals)
     for block in blocks:
-        totals = paths[block.path]
+        totals = paths[_Place.of(block)]
         totals.blocks += 1
         totals.length += len(block.text)
         totals.link_length += block.link_length
@@ -62,19 +78,19 @@ def _aggregate(blocks: Iterable[Block]) -> dict[Path, _PathTotals]:
     return paths
 
 
-def _smooth(paths: Mapping[Path, _PathTotals]) -> dict[Path, float]:
+def _smooth(paths: Mapping[_Place, _PathTotals]) -> dict[_Place, float]:
     """Pool the scores of neighbouring paths, so that headings, lists and quotes follow their prose."""
-    has_article = any(path.in_article for path in paths)
-    regions: dict[Path, float] = defaultdict(float)
-    for path, totals in paths.items():
-        regions[path.region] += totals.fused() * (_OUTSIDE_ARTICLE if has_article and not path.in_article else 1)
+    regions: dict[_Place, float] = defaultdict(float)
+    for place, totals in paths.items():
+        regions[place.region] += totals.fused() * _OUTSIDE ** (2 - place.path.in_article - place.under_title)
 
-    def smoothed(region: Path) -> float:
-        around = region.parent.region if region.parent else None
+    def smoothed(region: _Place) -> float:
+        around = region.path.parent.region if region.path.parent else None
         # The page's root lends nothing: everything lies inside it.
-        return regions[region] + (_INHERITED * regions.get(around, 0) if around and around.parent else 0)
+        lent = regions.get(region._replace(path=around), 0) if around and around.parent else 0
+        return regions[region] + _INHERITED * lent
 
-    return {path: smoothed(path.region) for path in paths}
+    return {place: smoothed(place.region) for place in paths}
 
 
 def extract_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
@@ -85,12 +101,12 @@ def extract_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     least = threshold * max(scores.values(), default=0)
     chosen, heads_content = [], False
     for block in reversed(blocks):
-        path = block.path
-        if path.tag in HEADINGS:
-            keep = scores[path] >= least or heads_content
+        place, is_heading = _Place.of(block), block.path.tag in HEADINGS
+        if is_heading:
+            keep = scores[place] >= least or heads_content
         else:
-            keep = scores[path] >= least and not paths[path].is_link_list
-        heads_content = keep and path.tag not in HEADINGS
+            keep = scores[place] >= least and not paths[place].is_link_list
+        heads_content = keep and not is_heading
         if keep:
             chosen.append(block.text)
     return "\n\n".join(reversed(chosen))
