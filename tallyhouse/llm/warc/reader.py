@@ -7,8 +7,8 @@ Damage never stops a job and never passes unseen: the record stays, without a pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -37,6 +37,8 @@ _RECORD_SCHEMA = pa.schema(
         "block": pa.binary(),
     }
 )
+_DECODED = pa.struct({"payload": pa.binary(), "digest": pa.string()})
+_WHOLE_SCHEMA = pa.schema([*map(_RECORD_SCHEMA.field, ("record_id", *_DESCRIPTION)), ("decoded", _DECODED)])
 
 
 def _record_row(record: records.Record) -> dict:
@@ -55,59 +57,71 @@ def _record_row(record: records.Record) -> dict:
     }
 
 
-def _records_of_files(batches: Batches) -> Iterator[records.Record]:
-    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
-    for _, pieces in groupby(rows, itemgetter(0)):
-        yield from records.parse_records(
-            (records.RECORD_START if place else b"") + piece.as_py() for place, (_, piece) in enumerate(pieces)
-        )
+def _is_segment(record: records.Record) -> bool:
+    return "warc-segment-number" in record.fields or "warc-segment-origin-id" in record.fields
 
 
-def _parse(batches: Batches) -> Batches:
-    rows, size = [], 0
-    for record in _records_of_files(batches):
-        rows.append(_record_row(record))
-        size += len(record.block or b"") + sum(map(len, record.fields.values()))
-        if size >= PORTION_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
-            rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+def _decoded(block: bytes | None) -> tuple[bytes | None, str | None] | None:
+    if block is None:
+        return None
+    payload = records.http_payload(block)
+    return payload, None if payload is None else records.sha1_base32(payload)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record as it was written, with the fields that tie records together and its ``block``.
+def _segment_row(record: records.Record) -> dict | None:
+    return _record_row(record) if _is_segment(record) else None
+
+
+def _whole_row(record: records.Record) -> dict | None:
+    return None if _is_segment(record) else {**_record_row(record), "decoded": _decoded(record.block)}
+
+
+def _records_of_files(batches: Batches) -> Iterator[records.Record]:
+    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+    for _, pieces in groupby(rows, itemgetter(0)):
+        # Spark cuts a file at every RECORD_START, and drops it.
+        cut_off = chain([b""], repeat(records.RECORD_START))
+        yield from records.parse_records(start + piece.as_py() for start, (_, piece) in zip(cut_off, pieces))
+
+
+def _scan(
+    spark: SparkSession, folder: str, row_of: Callable[[records.Record], dict | None], schema: pa.Schema
+) -> DataFrame:
+    """Spark unzips each file in one task and hands it over in pieces, so no file is held in memory."""
+
+    def parse(batches: Batches) -> Batches:
+        rows, size = [], 0
+        for record in _records_of_files(batches):
+            if row := row_of(record):
+                rows.append(row)
+                size += len(record.block or b"") + sum(map(len, record.fields.values()))
+            if size >= PORTION_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    Spark unzips each file in one task and hands it over in pieces, so no file is held in memory.
-    """
     pieces = spark.read.text(folder, lineSep=records.RECORD_START.decode(), pathGlobFilter="*.warc.gz")
     named = pieces.select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")
     )
-    return map_batches(named, _parse, from_arrow_schema(_RECORD_SCHEMA).toDDL())
+    return map_batches(named, parse, from_arrow_schema(schema).toDDL())
+
 
+def read_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The first segments and continuations as they were written, each with its part of the ``block``."""
+    return _scan(spark, folder, _segment_row, _RECORD_SCHEMA)
 
-def reassemble(written: DataFrame) -> DataFrame:
-    """Join the segments among ``read_records``, from whichever files, to one row per record.
 
-    Only segments are shuffled. They must be numbered from 1 without a gap, and add up to the total
-    length that the last one states. A segment that was delivered twice counts once.
+def reassemble(segments: DataFrame) -> DataFrame:
+    """Join segments, from whichever files, to one row per record.
+
+    They must be numbered from 1 without a gap, and add up to the total length that the last one
+    states. A segment that was delivered twice counts once.
     """
-    segmented = F.isnotnull("segment_number") | F.isnotnull("origin_id")
-    whole = written.where(~segmented).select(
-        "record_id",
-        *_DESCRIPTION,
-        F.lit(1).alias("n_segments"),
-        F.when(F.isnull("block"), "cut short").alias("problem"),
-        "block",
-    )
-    grouped = (
-        written.where(segmented)
-        .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
-        .agg(
-            F.max(F.when(F.isnull("origin_id"), F.struct(*_DESCRIPTION))).alias("first"),
-            F.sort_array(F.array_distinct(F.collect_set(F.struct("segment_number", "block")))).alias("parts"),
-            F.max("total_length").alias("total_length"),
-        )
+    grouped = segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
+        F.max(F.when(F.isnull("origin_id"), F.struct(*_DESCRIPTION))).alias("first"),
+        F.sort_array(F.array_distinct(F.collect_set(F.struct("segment_number", "block")))).alias("parts"),
+        F.max("total_length").alias("total_length"),
     )
     numbers, blocks, count = F.col("parts.segment_number"), F.col("parts.block"), F.size("parts")
     length = F.aggregate(blocks, F.lit(0).cast("long"), lambda total, block: total + F.length(block))
@@ -119,32 +133,32 @@ def reassemble(written: DataFrame) -> DataFrame:
     )
     # Joining as text copies each byte once and changes none.
     block = F.array_join(blocks.cast("array<string>"), "").cast("binary")
-    joined = grouped.select(
+    return grouped.select(
         "record_id",
         "first.*",
         count.alias("n_segments"),
         problem.alias("problem"),
         F.when(F.isnull(problem), block).alias("block"),
     )
-    return whole.unionByName(joined)
 
 
-def _decode(blocks: pa.Array) -> pa.Array:
-    payloads = [None if block is None else records.http_payload(block) for block in blocks.to_pylist()]
-    digests = [None if payload is None else records.sha1_base32(payload) for payload in payloads]
-    return pa.StructArray.from_arrays(
-        [pa.array(payloads, pa.binary()), pa.array(digests, pa.string())], ["payload", "digest"]
-    )
+def _decode_blocks(blocks: pa.Array) -> pa.Array:
+    return pa.array(list(map(_decoded, blocks.to_pylist())), _DECODED)
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per whole record, with its decoded ``payload`` and that payload's base32 SHA-1.
 
-    A stated digest of that kind is verified. A revisit has no payload of its own.
+    A stated digest of that kind is verified. A revisit has no payload of its own. The files are read
+    twice so that only segments are shuffled; all other records are decoded where they lie.
     """
+    whole = _scan(spark, folder, _whole_row, _WHOLE_SCHEMA).withColumns(
+        {"n_segments": F.lit(1), "problem": F.when(F.isnull("decoded"), "cut short")}
+    )
+    decoded = map_column("block", _decode_blocks, "payload binary, digest string")
+    joined = reassemble(read_segments(spark, folder)).withColumn("decoded", decoded).drop("block")
     revisit = F.col("record_type").eqNullSafe("revisit")
-    decoded = map_column(F.when(~revisit, F.col("block")), _decode, "payload binary, digest string")
-    rows = reassemble(read_records(spark, folder)).withColumn("decoded", decoded)
+    rows = whole.unionByName(joined).withColumn("decoded", F.when(~revisit, F.col("decoded")))
     stated = F.nullif(F.regexp_extract(F.upper("stated_digest"), "^SHA1:([A-Z2-7]{32})$", 1), F.lit(""))
     problem = F.coalesce(
         "problem",
