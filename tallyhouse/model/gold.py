@@ -171,7 +171,9 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return DIM_PRODUCTS.numbered(product_attributes(products, categories))
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, narrow: bool = False) -> DataFrame:
+def fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, narrow: bool = False
+) -> DataFrame:
     """Silver sales with surrogate keys in place of the natural ones.
 
     No line is lost: a key is null where the dimension has no match. Only the two key columns of a

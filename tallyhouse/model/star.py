@@ -29,9 +29,12 @@ from tallyhouse.sources.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    STORED_CUSTOMERS,
+    STORED_PRODUCTS,
+    STORED_SALES,
 )
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import DEFAULT_AS_OF, Tables, read_bronze
+from tallyhouse.sources.snapshot import DEFAULT_AS_OF, Tables, read_bronze, read_table
 
 _FOUND = "_found"
 
@@ -251,3 +254,13 @@ def read_star(
 ) -> Star:
     """The star that the raw tables of a snapshot give."""
     return Star.derived(read_silver(spark, folder, as_of), as_of, dense_keys)
+
+
+def read_stored_star(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> Star:
+    """The star that a snapshot holds ready-made, with whatever faults its loads have left in it."""
+    names = {
+        DIM_CUSTOMERS.name: STORED_CUSTOMERS,
+        DIM_PRODUCTS.name: STORED_PRODUCTS,
+        gold.FACT_SALES: STORED_SALES,
+    }
+    return Star.stored({name: read_table(spark, folder, stored) for name, stored in names.items()}, as_of)

@@ -53,7 +53,10 @@ def repair_star(run: LoadRun, fact: DataFrame, products: DataFrame, customers: D
 
     judged = look_up(fact, {key: each.faulty_keys for key, each in zip(FAULT_COLUMNS, found.values())})
     losing = judged.where(F.isnotnull(F.coalesce(*FAULT_COLUMNS.values())))
-    faults = [F.when(F.isnull(key), "missing").otherwise(F.col(name)).alias(name) for key, name in FAULT_COLUMNS.items()]
+    faults = [
+        F.when(F.isnull(key), "missing").otherwise(F.col(name)).alias(name)
+        for key, name in FAULT_COLUMNS.items()
+    ]
     cleared = {key: F.when(F.isnull(name), F.col(key)) for key, name in FAULT_COLUMNS.items()}
 
     def writers(layer: str, tables: Tables) -> dict[str, Writer]:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.silver import CUSTOMER_RECENCY, cleanse_layer
-from tallyhouse.model.star import read_silver, read_star
+from tallyhouse.model.star import read_silver, read_star, read_stored_star
 from tallyhouse.operators import cleanse, profiling
 from tallyhouse.quality import audits, findings, identity, profiles
 from tallyhouse.sources.schemas import CATEGORIES, CUSTOMERS, SALES, SALES_MEASURES
@@ -34,6 +34,16 @@ def audit_gold(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_gold(read_star(spark, folder)).counts()
 
 
+def audit_stored_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The same audit of the snapshot's stored star, to tell whether it needs a repair."""
+    return audits.audit_gold(read_stored_star(spark, folder)).counts()
+
+
+def check_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The surrogate keys that several rows of the snapshot's stored dimensions share."""
+    return findings.check_surrogate_unique(read_stored_star(spark, folder))
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated customer ids and product version ids."""
     return findings.check_primary_keys(*_layers(spark, folder))

@@ -102,13 +102,18 @@ def _sales(pick):
 
 def _stored_star(pick):
     keys, day = [None, 2**40, *range(25)], date(2021, 3, 1)
-    customers = [(pick(keys), 1, "K", pick(["Ann", "Ann", "Ann ", "ann", None]), *[None] * 6) for _ in range(40)]
+    customers = [
+        (pick(keys), 1, "K", pick(["Ann", "Ann", "Ann ", "ann", None]), *[None] * 6) for _ in range(40)
+    ]
     products = [(pick(keys), None, "P", *[None] * 5, pick([1, 1, 1, None]), None, day) for _ in range(40)]
     lines = [
-        (pick([None, "O1"]), pick([-1, *keys]), pick([-1, *keys]), pick([None, day]), day, day, pick(AMOUNTS), 1, 1)
+        (pick([None, "O1"]), pick([-1, *keys]), pick([-1, *keys]), pick([None, day]))
+        + (day, day, pick(AMOUNTS), 1, 1)
         for _ in range(200)
     ]
-    return {"stored_dim_customers": customers, "stored_dim_products": products, "stored_fact_sales": lines * 2}
+    return {
+        "stored_dim_customers": customers, "stored_dim_products": products, "stored_fact_sales": lines * 2
+    }
 
 
 def as_csv_line(row) -> str:

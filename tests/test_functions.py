@@ -88,7 +88,9 @@ def test_mean_ratio_equals_exact_fractions(spark):
     close = [(54, 997), (767, 991), (513, 983)]
     rows += [(-1, *line) for line in close] + [(-2, -amount, units) for amount, units in close]
     rows += [(-3, 1, 3), (-3, 2, 3), (-3, 0, 7), (-3, 0, 7), (-4, 2**50 + 1, -(2**31)), (-5, 2**50, 1)]
-    rows += [(3000 + n // 3, chance.randint(0, 10**5), chance.choice([983, 9973, 65_537])) for n in range(3000)]
+    rows += [
+        (3000 + n // 3, chance.randint(0, 10**5), chance.choice([983, 9973, 65_537])) for n in range(3000)
+    ]
     ratios = {group: [] for group, _, _ in rows}
     for group, amount, units in rows:
         if units:

@@ -145,7 +145,9 @@ def june_forecast(spark, folder, *more_sales, years=range(2014, 2023)) -> float:
     """The forecast for June after years of twenty lines a month, and some more (day, amount) lines."""
     steady = [(year * 10_000 + month * 100 + 1, 10) for year in years for month in range(1, 13)] * 20
     sales = [("O", "P", 1, day, 0, 0, amount, 1, amount) for day, amount in [*steady, *more_sales]]
-    return sorted(in_order(queries.forecast_category_sales(spark, write_snapshot(folder, **{SALES: sales}))))[5][3]
+    return sorted(
+        in_order(queries.forecast_category_sales(spark, write_snapshot(folder, **{SALES: sales})))
+    )[5][3]
 
 
 def test_sales_of_any_age_move_the_forecast(spark, tmp_path):
@@ -199,7 +201,9 @@ def test_every_companion_of_a_product_can_be_offered(spark, tmp_path):
         tmp_path,
         crm_cust_info=[(n, *[None] * 6) for n in range(len(baskets))],
         crm_prd_info=[(n, f"AA-BB-P{n}", *[None] * 5) for n in range(40)],
-        crm_sales_details=[("O", f"P{p}", n, 20220101, 0, 0, 1, 1, 1) for n, own in enumerate(baskets) for p in own],
+        crm_sales_details=[
+            ("O", f"P{p}", n, 20220101, 0, 0, 1, 1, 1) for n, own in enumerate(baskets) for p in own
+        ],
     )
     offers = queries.recommend_products(spark, folder).where("customer_key = 1 AND offer_rank <= 8")
     assert bag(offers.select("product_key")) == bag((key,) for key in range(2, 10))

@@ -205,7 +205,9 @@ def test_a_stop_at_any_step_of_publishing_never_mixes_keys(spark, new_warehouse,
         for tables in (warehouse.layer(GOLD), by_name):
             sales = tables["fact_sales"].join(tables["dim_customers"], "customer_key")
             assert in_order(sales.select("customer_key", "customer_id")) == [(key, 5)]
-        assert all(rows.inputFiles() == warehouse.layer(GOLD)[name].inputFiles() for name, rows in by_name.items())
+        assert all(
+            rows.inputFiles() == warehouse.layer(GOLD)[name].inputFiles() for name, rows in by_name.items()
+        )
 
     def failing_at(table):
         def register(self, layer, name, version):

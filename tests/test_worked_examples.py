@@ -67,7 +67,9 @@ RESULTS = {
         (FEB_22, 1, 30, 0, 30, 1, 30, 0),
         (JAN_23, 1, None, 1, 4001, 1, 4001, 0),
     ],
-    "cohort_retention": [(JAN_22, 0, 3, 3, 1.0, 6030), (JAN_22, 12, 3, 1, 1 / 3, 4001), (FEB_22, 0, 1, 1, 1.0, 30)],
+    "cohort_retention": [
+        (JAN_22, 0, 3, 3, 1.0, 6030), (JAN_22, 12, 3, 1, 1 / 3, 4001), (FEB_22, 0, 1, 1, 1.0, 30)
+    ],
     "shipping_lead_times": [
         (JAN_22, "Germany", 2, 3.5, 2, 5, 1),
         (JAN_22, "United States", 1, 5.0, 5, 5, 0),
@@ -86,9 +88,13 @@ RESULTS = {
     ],
     # The mean price of 2022 is 3047 / 5, cut to 609.
     "running_sales_yearly": [(JAN_22, 6067, 6067, 609), (JAN_23, 4001, 10_068, 2305)],
-    "customer_snapshot_diff": [(2, "updated", "cst_firstname,cst_gndr"), (3, "deleted", None), (4, "inserted", None)],
+    "customer_snapshot_diff": [
+        (2, "updated", "cst_firstname,cst_gndr"), (3, "deleted", None), (4, "inserted", None)
+    ],
     "silver_categories": TABLES["erp_px_cat_g1v2"],
-    "profile_category_combinations": [("Cycles", "City", "Yes", 2), (" Parts", "City", None, 2), (" Parts", "City", "", 1)],
+    "profile_category_combinations": [
+        ("Cycles", "City", "Yes", 2), (" Parts", "City", None, 2), (" Parts", "City", "", 1)
+    ],
     "reconcile_customer_sources": [("K3", 1, 0, 0), ("K7", 0, 0, 2), (None, 0, 1, 0)],
 }
 
