@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.common.joins import bounded_sample
 
 
+def readable(text: ColumnOrName) -> Column:
+    """A text that Python can read: null becomes empty, and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only the id and the text, so that no other column can clash. A null text becomes empty."""
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Only the id and the ``readable`` text, so that no other column can clash."""
+    return documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 
 def known_labels(labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +26,27 @@ PORTION_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_shipping = Lock()
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so that it needn't be installed."""
-    context, package = spark.sparkContext, Path(tallyhouse.__file__).parent
-    name = f"{package.name}.zip"
-    # A package that is no folder was itself imported from a shipped archive.
-    if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
-        return
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = child(scratch_folder(spark, "library"), name)
-    create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so that it needn't be installed."""
+    context, package = spark.sparkContext, Path(tallyhouse.__file__).parent
+    name = f"{package.name}.zip"
+    with _shipping:
+        # A package that is no folder was itself imported from a shipped archive.
+        if package.is_dir() and not any(path.endswith(f"/{name}") for path in context.listFiles):
+            path = child(scratch_folder(spark, "library"), name)
+            create_file(spark, path, _zipped(package))
+            context.addPyFile(path)
 
 
 def _row_bytes(values: pa.Array) -> np.ndarray:

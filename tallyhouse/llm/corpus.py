@@ -44,8 +44,8 @@ class Target:
         return labels.select("doc_id", F.col(self.column).alias("label"))
 
     def report(self, scores: DataFrame) -> DataFrame:
-        predicted = (F.col("score") >= self.threshold).cast("int")
-        return scores.select("doc_id", self.held_out().alias("held_out"), "score", predicted.alias("predicted"))
+        predicted = (F.col("score") >= self.threshold).cast("int").alias("predicted")
+        return scores.select("doc_id", self.held_out().alias("held_out"), "score", predicted)
 
 
 TOXIC = Target("toxic", folds=3, held_out_fold=1, threshold=0.7)

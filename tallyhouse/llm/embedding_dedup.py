@@ -109,7 +109,9 @@ def _link_distinct(distinct: DataFrame, threshold: float, block_rows: int) -> Da
     return map_groups(tiles, ["family", *TILE_KEYS], compare, "vec_id long, links long, root long")
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, block_rows: int = 8192) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.93, block_rows: int = 8192
+) -> DataFrame:
     """Link the vectors (``vec_id``, ``embedding``) of each ``label`` whose cosine reaches ``threshold``.
 
     Returns per vector its ``n_links``, the smallest id that it reaches by links (``component_id``),

@@ -117,7 +117,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     # The id of a heading or a paragraph is a link target, which is usually made of its own words.
     naming = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "role", "id")
-    words = [word for name in naming for word in _name_words(attributes.get(name) or "")] if attributes else []
+    words = [word for name in naming for word in _name_words(attributes.get(name) or "")]
     if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
         return True
     return not in_article and (tag == "header" or "header" in words)
@@ -146,7 +146,8 @@ class _BlockParser(HTMLParser):
         element.invisible = parent.invisible or tag in _INVISIBLE_TAGS or _is_hidden(attributes)
         furniture = _is_furniture(tag, attributes, parent.path.in_article)
         if tag in _BLOCK_TAGS:
-            element.path = parent.path.child(tag, _name_words(attributes.get("class") or attributes.get("id") or ""))
+            names = attributes.get("class") or attributes.get("id") or ""
+            element.path = parent.path.child(tag, _name_words(names))
             element.furniture, element.holds_title = furniture, tag in ("h1", "main")
         elif furniture and not (self._open["pre"] or self._open["code"]):
             element.invisible = True
@@ -195,7 +196,7 @@ class _BlockParser(HTMLParser):
 
 
 def _mark_furniture(root: _Element, elements: list[_Element]) -> None:
-    """Pass marks down, except from an element with the title and most of the text, such as a page-wide form."""
+    """Pass marks down, except from a wrapper, such as a form, around the title and most of the text."""
     for element in reversed(elements):
         element.parent.text_length += element.text_length
         element.parent.holds_title |= element.holds_title

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.llm.common.documents import readable
 from tallyhouse.llm.common.tasks import map_column
 from tallyhouse.llm.extraction.blocks import HEADINGS, Block, Path, text_blocks
 
@@ -121,6 +122,6 @@ def main_text(html: ColumnOrName, threshold: float = DEFAULT_THRESHOLD) -> Colum
     """
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([extract_text(page or "", threshold) for page in pages.to_pylist()], pa.string())
+        return pa.array([extract_text(page, threshold) for page in pages.to_pylist()], pa.string())
 
-    return map_column(html, extract, "string")
+    return map_column(readable(html), extract, "string")

@@ -36,7 +36,8 @@ def _keyed(vectors: DataFrame, width: int, keys_of: Callable[[np.ndarray], np.nd
     def locate(batches: Batches) -> Batches:
         for batch in batches:
             for curve, keys in enumerate(keys_of(to_matrix(batch["embedding"], width)).T):
-                yield pa.record_batch({"vec_id": batch["vec_id"], "curve": np.full(len(keys), curve), "key": keys})
+                curves = np.full(len(keys), curve)
+                yield pa.record_batch({"vec_id": batch["vec_id"], "curve": curves, "key": keys})
 
     return map_batches(vectors.select("vec_id", "embedding"), locate, "vec_id long, curve long, key long")
 
@@ -57,7 +58,9 @@ class CurveIndex:
     shortlist: int
 
     @classmethod
-    def build(cls, candidates: DataFrame, probes: DataFrame, shortlist: int, curves: int, seed: int) -> CurveIndex:
+    def build(
+        cls, candidates: DataFrame, probes: DataFrame, shortlist: int, curves: int, seed: int
+    ) -> CurveIndex:
         length = F.aggregate("embedding", F.lit(0.0), lambda before, x: F.hypot(before, x))
         size, width, radius = candidates.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
         width = max(width or 1, probes.agg(F.max(F.size("embedding"))).first()[0] or 1)
@@ -102,7 +105,8 @@ class CurveIndex:
 
         def block_at(position: Column) -> Column:
             """The last block takes the remainder, so that no block is too small to fill a shortlist."""
-            return F.greatest(F.least(F.floor(position / block_rows), F.lit(self.size // block_rows - 1)), F.lit(0))
+            last = F.lit(self.size // block_rows - 1)
+            return F.greatest(F.least(F.floor(position / block_rows), last), F.lit(0))
 
         def compare(tile: pa.Table) -> pa.Table:
             ids, offered = tile["vec_id"].to_numpy(), tile["offered"].to_numpy()
@@ -129,8 +133,8 @@ class CurveIndex:
         def scan(batches: Batches) -> Batches:
             best = Matches()
             for batch in batches:
-                vectors = to_matrix(batch["embedding"], width)
-                best = best_of(shortlist, best, rank(probes, queries, batch["vec_id"].to_numpy(), vectors, shortlist))
+                ids, vectors = batch["vec_id"].to_numpy(), to_matrix(batch["embedding"], width)
+                best = best_of(shortlist, best, rank(probes, queries, ids, vectors, shortlist))
             yield best.shortlists()
 
         return merge_shortlists(map_batches(self.candidates, scan, SHORTLISTS), shortlist)
@@ -161,12 +165,14 @@ def nearest_neighbours(
     shortlist = k + 1
     copy = F.row_number().over(Window.partitionBy("content").orderBy("vec_id"))
     offered = _searchable(candidates).withColumn("copy", copy).where(F.col("copy") <= shortlist)
+    offered = materialize(offered.select("vec_id", "embedding"))
     asked = materialize(_searchable(queries))
     probes = materialize(asked.groupBy("content", "embedding").agg(F.min("vec_id").alias("vec_id")))
 
-    index = CurveIndex.build(materialize(offered.select("vec_id", "embedding")), probes, shortlist, curves, seed)
+    index = CurveIndex.build(offered, probes, shortlist, curves, seed)
     window = index.window_for(recall, sampled_queries)
-    found = index.search(window, block_rows).join(probes.select(F.col("vec_id").alias("probe"), "content"), "probe")
+    contents = probes.select(F.col("vec_id").alias("probe"), "content")
+    found = index.search(window, block_rows).join(contents, "probe")
 
     askers = asked.select(F.col("vec_id").alias("query_id"), "content")
     others = F.filter(F.arrays_zip("ids", "scores"), lambda match: match["ids"] != F.col("query_id"))

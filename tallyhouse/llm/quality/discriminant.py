@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.common.arrays import from_matrix, logistic, to_matrix
-from tallyhouse.llm.common.documents import known_labels, labelled_sample
+from tallyhouse.llm.common.documents import known_labels, labelled_sample, readable
 from tallyhouse.llm.common.tasks import map_column
 from tallyhouse.llm.quality.statistics import CHARACTER_KINDS, NAMES, WORD_KINDS, measure
 
@@ -114,7 +114,11 @@ class QualityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a whole text is good. It is 0 for a null, empty or blank text."""
-        return map_column(text, lambda texts: pa.array(self.score_statistics(measure(texts))), "double")
+
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(self.score_statistics(measure(texts)))
+
+        return map_column(readable(text), scores, "double")
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> QualityModel:

@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.common.arrays import from_matrix, logistic, to_matrix
-from tallyhouse.llm.common.documents import known_labels, labelled_sample, texts_of
+from tallyhouse.llm.common.documents import known_labels, labelled_sample, readable, texts_of
 from tallyhouse.llm.common.joins import attach
 from tallyhouse.llm.common.tasks import Batches, map_batches, map_column, sum_batches
 from tallyhouse.llm.toxicity.label_model import LabelModel, fit_label_model
 from tallyhouse.llm.toxicity.mining import mine_voters
-from tallyhouse.llm.toxicity.voters import Voters
+from tallyhouse.llm.toxicity.voters import SPREADS, Voters
 from tallyhouse.sources.scratch import materialize
 
 # The label model gets one row per label and combination of votes. This bounds their number.
 MAX_VOTERS = 22
 
-_RIDGE = 0.2
+# A known label counts as much as this many that the label model has inferred.
+_KNOWN_LABEL_WEIGHT = 4
+
+# Where the data leave weights open, they keep these values: few texts are toxic, and a written rule is
+# evidence of it.
+_PRIOR_INTERCEPT, _PRIOR_RULE_WEIGHT = -3.0, 2.0
+
+_RIDGE = 0.5
 _NEWTON_STEPS = 25
 _LOSS_TOLERANCE = 1e-4
 
@@ -55,7 +62,11 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a whole text is toxic. Null is scored as an empty text."""
-        return map_column(text, lambda texts: pa.array(self.score_evidence(self.voters.evidence(texts))), "double")
+
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(self.score_evidence(self.voters.evidence(texts)))
+
+        return map_column(readable(text), scores, "double")
 
 
 def _label_values(labels: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -70,14 +81,21 @@ def _fit_to_votes(tallies: DataFrame, voters: int) -> LabelModel:
     return fit_label_model(votes, _label_values(rows["label"]), rows["count"].to_numpy())
 
 
-def _fit_weights(tallies: DataFrame, label_model: LabelModel) -> np.ndarray:
-    """Ridge logistic regression on soft labels by Newton's method, with one Spark job per step."""
-    size = _features(np.zeros((1, len(label_model.parents) + 1))).shape[1]
-    weights = np.zeros(size)
+def _prior_weights(voters: Voters, written: Voters) -> np.ndarray:
+    rules = set(written.names) - set(SPREADS)
+    prior = np.zeros(_features(np.zeros((1, len(voters.names) + 1))).shape[1])
+    prior[0] = _PRIOR_INTERCEPT
+    prior[[place for place, name in enumerate(voters.names, 1) if name in rules]] = _PRIOR_RULE_WEIGHT
+    return prior
+
+
+def _fit_weights(tallies: DataFrame, label_model: LabelModel, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression on soft labels, shrunk toward ``prior``. Each Newton step is one Spark job."""
+    size, weights = len(prior), np.zeros(len(prior))
 
     def derivatives(batch: pa.RecordBatch) -> np.ndarray:
-        evidence, counts = to_matrix(batch["evidence"]), batch["count"].to_numpy()
-        labels = _label_values(batch["label"])
+        evidence, labels = to_matrix(batch["evidence"]), _label_values(batch["label"])
+        counts = batch["count"].to_numpy() * np.where(np.isnan(labels), 1, _KNOWN_LABEL_WEIGHT)
         targets = np.where(np.isnan(labels), label_model.posterior(evidence[:, :-1] > 0), labels)
         features = _features(evidence)
         scores = logistic(features @ weights)
@@ -87,7 +105,7 @@ def _fit_weights(tallies: DataFrame, label_model: LabelModel) -> np.ndarray:
     for _ in range(_NEWTON_STEPS):
         sums = sum_batches(tallies, derivatives, 1 + size + size * size)
         (documents,), slope, curvature = np.split(sums, [1, 1 + size])
-        slope = slope + _RIDGE * weights
+        slope = slope + _RIDGE * (weights - prior)
         step = np.linalg.solve(curvature.reshape(size, size) + _RIDGE * np.eye(size), slope)
         weights = weights - step
         if step @ slope <= _LOSS_TOLERANCE * documents:
@@ -112,7 +130,7 @@ def train_toxicity(
     repeated id are scored like any other, other columns are ignored, and no rows give no scores.
     """
     known = materialize(known_labels(labels))
-    voters = mine_voters(labelled_sample(documents, known, max_examples), voters, max_terms)
+    written, voters = voters, mine_voters(labelled_sample(documents, known, max_examples), voters, max_terms)
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"{len(voters.names)} voters are more than {MAX_VOTERS}; merge some lexicons")
 
@@ -120,7 +138,9 @@ def train_toxicity(
     evidence = materialize(texts_of(documents).select("doc_id", counts.alias("evidence")))
     tallies = materialize(attach(evidence, known, "doc_id").groupBy("evidence", "label").count())
     label_model = _fit_to_votes(tallies, len(voters.names))
-    model = ToxicityModel(voters, label_model, _fit_weights(tallies, label_model))
+    model = ToxicityModel(
+        voters, label_model, _fit_weights(tallies, label_model, _prior_weights(voters, written))
+    )
 
     def score(batches: Batches) -> Batches:
         for batch in batches:

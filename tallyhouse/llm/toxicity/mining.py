@@ -55,7 +55,8 @@ def _count_terms(batches: Batches) -> Batches:
             used, size = terms.indices.to_numpy()[codes], len(terms.dictionary)
             counted = (used, used[toxic], _distinct_pairs(texts[toxic], used[toxic])[1])
             counts = {name: np.bincount(each, minlength=size) for name, each in zip(_COUNTS, counted)}
-            rows = pa.record_batch({"term": terms.dictionary, "is_stem": np.full(size, bool(length)), **counts})
+            is_stem = np.full(size, length is not None)
+            rows = pa.record_batch({"term": terms.dictionary, "is_stem": is_stem, **counts})
             yield rows.filter(pc.greater_equal(pc.utf8_length(terms.dictionary), length or 1))
 
 
@@ -73,7 +74,8 @@ def mine_voters(examples: DataFrame, voters: Voters, max_terms: int) -> Voters:
     """
     schema = "term string, is_stem boolean, " + ", ".join(f"{name} long" for name in _COUNTS)
     counted = map_batches(_one_per_family(examples), _count_terms, schema)
-    terms = materialize(counted.groupBy("term", "is_stem").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    terms = materialize(counted.groupBy("term", "is_stem").agg(*totals))
     tried, uses, toxic_uses = terms.agg(F.count("*"), F.sum("uses"), F.sum("toxic_uses")).first()
     if not toxic_uses or toxic_uses == uses:
         return voters

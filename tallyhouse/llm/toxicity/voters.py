@@ -14,7 +14,7 @@ from tallyhouse.llm.common.words import Words, split_words
 
 # Common words of abuse, by kind and by language.
 LEXICONS = {
-    "insults": "clown clowns cretin dimwit dumbass idiot idiots imbecile jerk loser losers moron morons".split(),
+    "insults": "clown clowns cretin dimwit dumbass idiot idiots imbecile loser losers moron morons".split(),
     "contempt": "brainless despicable disgusting dumb idiotic moronic pathetic stupid vile worthless".split(),
     "dehumanising": "filth lowlife scum scumbag subhuman trash vermin".split(),
     "profanity": "asshole bastard bitch bullshit dickhead fuck fucked fucking motherfucker shit".split(),

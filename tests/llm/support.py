@@ -42,7 +42,9 @@ _SYLLABLES = "ba den fi gor hu lem mi nor pa ri sel tu ven wo".split()
 def prose(chance: random.Random, words: int) -> str:
     def word() -> str:
         common = chance.random() < 0.35
-        return chance.choice(_COMMON) if common else "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4)))
+        return chance.choice(_COMMON) if common else "".join(
+            chance.choices(_SYLLABLES, k=chance.randint(1, 4))
+        )
 
     text = " ".join(word() + chance.choices(["", ",", "."], [12, 1, 1])[0] for _ in range(words))
     return ". ".join(sentence.capitalize() for sentence in text.split(". "))

@@ -54,11 +54,15 @@ def test_the_tree_picks_the_leftmost_pair_of_the_lowest_rank(chance):
     rules = [(*pair, chance.randrange(8)) for pair in pairs]
     pieces = [chance.choices(range(3), k=length) for length in [*range(40), 255, 256, 257, 700] * 3]
     ids, bounds = Merges(rules).apply(np.concatenate(pieces), bounds_of(list(map(len, pieces))))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [merge_by_scanning(p, rules) for p in pieces]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+        merge_by_scanning(p, rules) for p in pieces
+    ]
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join), min_size=1, max_size=4)
+)
 def test_any_text_is_encoded_as_the_library_does(bpe, library, texts):
     encoded = bpe.encode(pa.array(texts))
     assert encoded.to_pylist() == [packed(library.encode(text).ids) for text in texts]

@@ -20,7 +20,7 @@ def brute_force(rows, threshold=0.93):
     ids, vectors, labels = (np.array(column) for column in zip(*rows))
     linked = (cosines(vectors) >= threshold) & (labels[:, None] == labels) & (ids[:, None] != ids)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(vec_id, links, roots[vec_id], roots[vec_id] == vec_id) for vec_id, links in zip(ids, linked.sum(axis=1))]
+    return [(own, links, roots[own], roots[own] == own) for own, links in zip(ids, linked.sum(axis=1))]
 
 
 def clustered(count: int, width: int) -> np.ndarray:
@@ -62,7 +62,9 @@ def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)] + [(12, [1.0], None), (13, [1.0], None)]
-    rows += [(20, [1.0, 0.0], 1), (20, [1.0, 0.0], 1), (20, [-1.0, 0.0], 1), (21, [3e38], 1), (None, [1.0], 1)]
+    rows += [
+        (20, [1.0, 0.0], 1), (20, [1.0, 0.0], 1), (20, [-1.0, 0.0], 1), (21, [3e38], 1), (None, [1.0], 1)
+    ]
     expected = [(n, 0, n, True) for n in range(14)] + [(20, 1, 20, True), (21, 1, 20, False)]
     assert bag(near_duplicate_vectors(table(spark, rows, EMBEDDINGS))) == bag(expected)
 
@@ -78,7 +80,9 @@ def test_the_query_covers_every_vector(spark, snapshot):
 
 def test_the_query_equals_its_sql_definition(spark, tmp_path):
     vectors = [*clustered(300, 32).tolist(), None, [0.0] * 32, [None, *[1.0] * 31]] * 2
-    folder = write_table(tmp_path, "embeddings", [(n, v, n % 3 or None) for n, v in enumerate(vectors)], EMBEDDINGS)
+    folder = write_table(
+        tmp_path, "embeddings", [(n, v, n % 3 or None) for n, v in enumerate(vectors)], EMBEDDINGS
+    )
     with duckdb.connect() as database:
         database.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
         expected = database.sql(sql_definition("embedding_duplicates")).to_arrow_table()

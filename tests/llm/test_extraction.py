@@ -19,6 +19,9 @@ TWO = "Nobody was hurt. The council, which met at noon, promised pumps, sandbags
 STORY = f"<h1>Flood</h1><p>{ONE}</p><p>Yes</p><p>{TWO}</p>"
 STORY_TEXT = f"Flood\n\n{ONE}\n\nYes\n\n{TWO}"
 LINKS = "<ul>" + "<li><a href=/x>Another story, well worth reading.</a>" * 9 + "</ul>"
+REMARK = "<div><b>Al</b><p>Sad news, really, for all.</div>"
+TEASER = "<article><h2>Next</h2><p>Read on, dear reader.</article>"
+DEBRIS = "<p> </p> <h1> <li> <td> <b> </b> <div> </div> <svg> <![ <!-- &# < > ] x \0".split(" ")
 CHATTER = "<p>Well, I say, this is, quite frankly, a scandal, and I shall write at length about it.</p>" * 9
 
 
@@ -35,8 +38,8 @@ CHATTER = "<p>Well, I say, this is, quite frankly, a scandal, and I shall write
         f"<title>x</title><script>'</p>'</script><style>p{{}}</style>{STORY}<p hidden>x<!-- <p>y -->",
         f"<div>{STORY}<form><p>Sign up, today.</p><button>Go</button></form><p style='display: none'>x</div>",
         f"<article><header><h1>Flood</h1></header><div><p>{ONE}</div><div class=z>Yes</div>{TWO}</article>",
-        f"<div class=a>{STORY}</div><div class=b>{'<div><b>Al</b><p>Sad news, really, for all.</div>' * 6}</div>",
-        f"<main><article>{STORY}</article>{'<article><h2>Next</h2><p>Read on, dear reader.</article>' * 4}</main>",
+        f"<div class=a>{STORY}</div><div class=b>{REMARK * 6}</div>",
+        f"<main><article>{STORY}</article>{TEASER * 4}</main>",
         f"<div class=t><h1>Flood</h1></div><div class=u><p><b>{ONE}<br><p>Yes<p>{TWO}",
     ],
 )
@@ -45,7 +48,7 @@ def test_the_story_is_found_in_any_layout(page):
 
 
 def test_lists_quotes_and_tables_of_the_article_stay():
-    page = f"<div>{STORY}<h2 id=related-work>More</h2><ul><li>a<li>b</ul><blockquote>c</blockquote><table><td>d"
+    page = f"<div>{STORY}<h2 id=related>More</h2><ul><li>a<li>b</ul><blockquote>c</blockquote><table><td>d"
     assert extract_text(page) == "\n\n".join([STORY_TEXT, "More", *"abcd"])
 
 
@@ -55,7 +58,7 @@ def test_entities_and_white_space():
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <b> </b> <div> </div> <svg> <![ <!-- &# < > ] x \0".split(" "))))
+@given(st.lists(st.sampled_from(DEBRIS)))
 def test_broken_markup_never_fails(parts):
     assert extract_text("".join(parts)) == extract_text("".join(parts)).strip()
 
@@ -69,7 +72,9 @@ def test_odd_rows(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (None, "u", STORY), (None, "u", STORY)]
     pages += [(4, "u", f"<p>{ONE}" * 30_000), (5, "u", "&#" + "9" * 5000 + ";")]
     texts = table(spark, pages, PAGES).select("page_id", main_text("html"))
-    expected = [(1, ""), (2, ""), (3, ""), *[(None, STORY_TEXT)] * 2, (4, "\n\n".join([ONE] * 30_000)), (5, "�")]
+    expected = [
+        (1, ""), (2, ""), (3, ""), *[(None, STORY_TEXT)] * 2, (4, "\n\n".join([ONE] * 30_000)), (5, "�")
+    ]
     assert bag(texts) == bag(expected)
     assert not in_order(table(spark, [], PAGES).select(main_text("html")))
 

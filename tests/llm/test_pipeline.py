@@ -32,3 +32,9 @@ def test_each_stage_drops_its_own_kind_and_keeps_clean_documents(spark, chance,
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     write_table(tmp_path, "labels", [], BOTH_LABELS)
     assert not in_order(corpus_pipeline.run(spark, write_table(tmp_path, "documents", [], DOCUMENTS)))
+
+
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark):
+    documents = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF20C3') AS text")
+    _, pack = corpus_pipeline.STAGES[-1]
+    assert pack(spark, documents, "").first().doc_tokens == len(training_ids(["a\ufffd \ufffd"])[0])

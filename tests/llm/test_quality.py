@@ -83,5 +83,7 @@ def test_held_out_accuracy(spark, data_root):
     truth = {row["doc_id"]: row["quality"] for row in read_rows(folder, "labels")}
     rows = in_order(queries.quality_scores(spark, folder))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in rows)
-    outcomes = bag((truth[doc_id], guess) for doc_id, held_out, _, guess in rows if held_out and doc_id in truth)
+    outcomes = bag(
+        (truth[doc_id], guess) for doc_id, held_out, _, guess in rows if held_out and doc_id in truth
+    )
     assert outcomes[1, 1] > 99 * outcomes[1, 0] and outcomes[0, 0] > 19 * outcomes[0, 1]

@@ -24,7 +24,8 @@ def expected_rows(rows) -> list[tuple]:
 def scanned_rows(read) -> int:
     """How many rows the scan of the documents hands on."""
     read.collect()
-    return read._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.longMetric("numOutputRows").value()
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +45,15 @@ def store(spark, rows, tmp_path, many_partitions):
     return write
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_hold_the_ids_in_order_and_as_laid_out(spark, rows, store, tmp_path, encoding, stored_as):
     assert in_order(read_tokens(spark, store(encoding)).orderBy("start")) == expected_rows(rows)
     files = [pq.ParquetFile(path) for path in sorted(tmp_path.glob("documents/*.parquet"))]
-    assert [ids for file in files for ids in file.read()["ids"].to_pylist()] == [row[3] for row in expected_rows(rows)]
+    assert [ids for file in files for ids in file.read()["ids"].to_pylist()] == [
+        row[3] for row in expected_rows(rows)
+    ]
     chunks = [file.metadata.row_group(n).column(5) for file in files for n in range(file.num_row_groups)]
     assert len(chunks) > len(files) > 1
     assert all(chunk.has_offset_index and chunk.has_column_index for chunk in chunks)

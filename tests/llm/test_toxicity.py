@@ -56,7 +56,8 @@ def test_accuracies_and_correlations_are_found_without_any_label():
 
 def test_unknown_jargon_is_learned_but_not_the_words_of_a_copied_text(spark, chance):
     rare = "quux quuux quuuux"
-    texts = [laced(chance, [f"zorg{chance.choice('abcdefgh')}" if n % 5 == 0 else "" for _ in "123"]) for n in range(500)]
+    jargon = [f"zorg{ending}" for ending in "abcdefgh"]
+    texts = [laced(chance, chance.choices(jargon if n % 5 == 0 else [""], k=3)) for n in range(500)]
     copied = laced(chance, ["zorga", "zorgb", rare])
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n in range(500, 560)]
     rows = [*enumerate(texts), *((n, copied) for n in range(500, 560))]
@@ -87,7 +88,9 @@ def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
     rows = in_order(queries.toxicity_scores(spark, folder))
-    outcomes = bag((truth[doc_id], guess) for doc_id, held_out, _, guess in rows if held_out and doc_id in truth)
+    outcomes = bag(
+        (truth[doc_id], guess) for doc_id, held_out, _, guess in rows if held_out and doc_id in truth
+    )
     assert outcomes[1, 1] > 9 * outcomes[0, 1] and outcomes[1, 1] > 9 * outcomes[1, 0]
 
 
@@ -95,10 +98,14 @@ def test_held_out_labels_never_reach_the_model(spark, small_snapshot, tmp_path):
     def held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
-    flipped = [(row["doc_id"], row["toxic"] ^ held_out(row["doc_id"])) for row in read_rows(small_snapshot, "labels")]
+    flipped = [
+        (row["doc_id"], row["toxic"] ^ held_out(row["doc_id"])) for row in read_rows(small_snapshot, "labels")
+    ]
     texts = [(row["doc_id"], row["text"]) for row in read_rows(small_snapshot, "documents")]
     write_table(tmp_path, "documents", texts, DOCUMENTS)
     changed = write_table(tmp_path, "labels", flipped, "doc_id long, toxic int")
-    one, other = (sorted(in_order(queries.toxicity_scores(spark, folder))) for folder in (small_snapshot, changed))
+    one, other = (
+        sorted(in_order(queries.toxicity_scores(spark, folder))) for folder in (small_snapshot, changed)
+    )
     assert np.allclose(one, other)
     assert all(held == held_out(doc_id) and guess == (score >= 0.7) for doc_id, held, score, guess in one)

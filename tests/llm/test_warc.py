@@ -55,7 +55,9 @@ def test_chunking_is_undone(payload, size):
     ],
 )
 def test_chunk_framing(body, payload):
-    assert records.http_payload(b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n" + body) == payload
+    assert records.http_payload(
+        b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n" + body
+    ) == payload
 
 
 @pytest.mark.parametrize("size", [1, 5, 1000])
@@ -69,7 +71,9 @@ def test_records_are_found_however_the_stream_is_cut(size):
 def test_payloads_survive_segments_chunks_and_file_ends(spark, tmp_path, chance):
     texts = [*ODD_TEXTS[1:], "WARC/1.1\r\n\r\n0\r\n\r\nWARC/WARC/1.", prose(chance, 30_000)]
     folder = tmp_path / "archives"
-    write_archives(table(spark, [(n, f"http://x/{n}", t) for n, t in enumerate(texts)], PAGES), str(folder), SMALL)
+    write_archives(
+        table(spark, [(n, f"http://x/{n}", t) for n, t in enumerate(texts)], PAGES), str(folder), SMALL
+    )
     read = read_payloads(spark, str(folder))
     assert bag(read.select("page_id", "url", "payload", "problem")) == bag(
         (n, f"http://x/{n}", text.encode(), None) for n, text in enumerate(texts)
@@ -84,7 +88,9 @@ def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, least):
     pages = [(n, "http://x/a b\r\nPage-ID: 0", "é" * 300 if n % 3 else f"<p>{n}") for n in range(-5, 90)]
     pages += [(90, None, None), (91, "", ""), (91, "", ""), (91, "u", "abc"), (92, "u", "abc"), pages[94]]
     write_archives(table(spark, pages, PAGES), str(tmp_path / "a"), SMALL, least)
-    assert bag(list_captures(spark, str(tmp_path / "a")).select(*LISTED)) == bag(expected_captures(pages, least))
+    assert bag(list_captures(spark, str(tmp_path / "a")).select(*LISTED)) == bag(
+        expected_captures(pages, least)
+    )
 
 
 def test_a_page_without_an_id_is_a_response(spark, tmp_path):
@@ -139,7 +145,9 @@ def test_damage_is_reported_and_spoils_no_other_record(spark, tmp_path):
 def test_a_revisit_without_its_original_is_reported(spark, tmp_path):
     revisit = records.format_record({"WARC-Type": "revisit", "WARC-Refers-To": "lost", "Page-ID": 1}, b"")
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(revisit))
-    assert in_order(list_captures(spark, str(tmp_path))) == [(1, None, None, "revisit", None, 1, "missing original")]
+    assert in_order(list_captures(spark, str(tmp_path))) == [
+        (1, None, None, "revisit", None, 1, "missing original")
+    ]
 
 
 def test_no_pages_give_no_captures(spark, tmp_path):
