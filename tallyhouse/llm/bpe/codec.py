@@ -18,8 +18,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.bpe.merges import Merges
-from tallyhouse.llm.common.arrays import binary_array, bounds_of, byte_runs, concatenate_runs
-from tallyhouse.llm.common.documents import texts_of
+from tallyhouse.llm.common.arrays import bounds_of, byte_runs, concatenate_runs, cut_runs
+from tallyhouse.llm.common.documents import readable, texts_of
 from tallyhouse.llm.common.tasks import Batches, map_batches, map_column, regroup
 from tallyhouse.llm.common.tokens import TOKENIZED_BYTES, WordCache, pack_ids, unpack_ids
 
@@ -38,12 +38,13 @@ _LETTERS = max(_BYTE_OF_LETTER) + 1
 def _check_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    flags = ("single_word", "lstrip", "rstrip")
     supported = (
         (model["type"], splitter.get("type"), spec["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in variants)
-        and not any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
         and not any(" " in token["content"] for token in spec["added_tokens"])
         and all(chr(letter) in model["vocab"] for letter in _BYTE_OF_LETTER)
     )
@@ -69,7 +70,8 @@ class ByteLevelBpe:
         self._ids = {**ids, **added}
         # An added token is spelled as one extra letter, and so forms a piece that nothing merges with.
         self._added_letters = {token: chr(letter) for letter, token in enumerate(added, _LETTERS)}
-        self._id_of_letter = np.array([*(ids.get(chr(letter), 0) for letter in range(_LETTERS)), *added.values()])
+        byte_ids = [ids.get(chr(letter), 0) for letter in range(_LETTERS)]
+        self._id_of_letter = np.array([*byte_ids, *added.values()])
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._starts_word = np.ones(256, bool)
@@ -80,11 +82,8 @@ class ByteLevelBpe:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Texts are cut before each space that precedes a visible character: no piece spans that cut."""
         data, bounds = byte_runs(texts)
-        cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts[spaces[self._starts_word[data[spaces + 1]]]] = cuts[bounds] = True
-        cuts = np.flatnonzero(cuts)
-        return self._cache.encode(binary_array(data, cuts), np.searchsorted(cuts, bounds))
+        return self._cache.encode(*cut_runs(data, bounds, spaces[self._starts_word[data[spaces + 1]]]))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         ids, bounds = unpack_ids(packed)
@@ -123,7 +122,7 @@ def encode(text: ColumnOrName, path: str) -> Column:
     Null and empty texts have no ids. No special token is added, but one that the text spells out is
     encoded as such. Each row is encoded on its own, whatever the other rows and columns hold.
     """
-    return map_column(text, lambda texts: _load(path).encode(texts), "binary", TOKENIZED_BYTES)
+    return map_column(readable(text), lambda texts: _load(path).encode(texts), "binary", TOKENIZED_BYTES)
 
 
 def decode(ids: ColumnOrName, path: str) -> Column:

@@ -47,6 +47,14 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
+def cut_runs(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut runs of bytes before each byte that ``starts`` picks; return the parts and each run's bounds."""
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-1][starts] = cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    return binary_array(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def concatenate_runs(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     """One binary value per run of binary values."""
     data, offsets = byte_runs(values)

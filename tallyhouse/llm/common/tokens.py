@@ -7,6 +7,7 @@ Between operators, the ids of a text travel *packed*: as one binary value of lit
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.common.arrays import binary_array, bounds_of, byte_runs, concatenate_runs
+from tallyhouse.llm.common.arrays import binary_array, bounds_of, byte_runs, concatenate_runs, cut_runs
 
 ID_TYPE = np.dtype("<u4")
 
@@ -24,8 +25,12 @@ ID_TYPE = np.dtype("<u4")
 TOKENIZED_BYTES = 8 << 20
 
 _CACHED_WORDS = 1_500_000
+_FADING = 0.8
 _WORDS_PER_CALL = 256
 
+_TO_SPACES = bytes.maketrans(b"\t\n\r", b"   ")
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
@@ -42,11 +47,12 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordCache:
-    """Encodes each distinct word once. When it is full, only the latest batch's words stay."""
+    """Encodes each distinct word once. When it is full, the quarter that was used least makes room."""
 
     def __init__(self, encode: Callable[[list[str]], pa.Array], capacity: int = _CACHED_WORDS):
         self._encode, self._capacity = encode, capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
         """The packed ids of each run of ``words``."""
@@ -58,9 +64,13 @@ class WordCache:
         self._ids = pa.concat_arrays([self._ids, self._encode(new.dictionary.to_pylist())])
         self._words = pa.concat_arrays([self._words, new.dictionary])
         encoded = concatenate_runs(self._ids.take(places), bounds)
+        self._uses = np.pad(self._uses, (0, len(new.dictionary)))
+        self._uses[places] += 1
         if len(self._words) > self._capacity:
-            recent = np.flatnonzero(np.bincount(places))
-            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
+            kept = np.argsort(-self._uses)[: self._capacity * 3 // 4]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            # Earlier uses fade, so that the cache follows a corpus whose language changes.
+            self._uses = self._uses[kept] * _FADING
         return encoded
 
 
@@ -80,28 +90,41 @@ def _encode_texts(path: str, texts: list[str]) -> pa.Array:
 def _encode_words(path: str, words: list[str]) -> pa.Array:
     ids, counts = [], []
     for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
+        some = [word.lstrip(" ") for word in words[start : start + _WORDS_PER_CALL]]
         encoding = _tokenizer(path).encode(some, is_pretokenized=True, add_special_tokens=False)
         ids += encoding.ids
         counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
     return pack_ids(ids, bounds_of(counts))
 
 
+def _cut_into_words(path: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before white space, and between a letter and any punctuation that no special token holds."""
+    special = "".join(token.content for token in _tokenizer(path).get_added_tokens_decoder().values())
+    is_mark = bytes(chr(byte) in string.punctuation and chr(byte) not in special for byte in range(256))
+    data, bounds = byte_runs(texts)
+    spaced = data.tobytes().translate(_TO_SPACES)
+    data = np.frombuffer(spaced, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(spaced.translate(is_mark), bool))
+    starts = data == ord(" ")
+    starts[marks] = _IS_LETTER[data[marks - 1]]
+    return cut_runs(data, bounds, starts)
+
+
 @lru_cache(maxsize=2)
 def _word_cache(path: str) -> WordCache:
-    probe = " It's  one\tword,\r\n2 words. "
-    whole, by_word = _encode_texts(path, [probe]), _encode_words(path, probe.split())
-    if whole[0].as_py() != b"".join(by_word.to_pylist()):
-        raise ValueError(f"{path} gives white space a meaning, so it cannot encode word by word")
-    return WordCache(partial(_encode_words, path))
+    cache = WordCache(partial(_encode_words, path))
+    probe = " It's  one\tword,\r\n2 words... " + "a".join(string.punctuation)
+    if cache.encode(*_cut_into_words(path, pa.array([probe]))) != _encode_texts(path, [probe]):
+        raise ValueError(f"{path} lets a word depend on its surroundings, so it cannot encode word by word")
+    return cache
 
 
 @dataclass(frozen=True)
 class DocumentEncoder:
     """Gives a document the ids of a ``tokenizers`` file, without special tokens, and then ``end_id``.
 
-    Every executor must find the file at ``path``. ``by_word`` suits a tokenizer that splits at white
-    space and drops it: the ids are the same, but the library sees each distinct word only once.
+    Every executor must find the file at ``path``. ``by_word`` suits a tokenizer that drops white space
+    and parts letters from punctuation: the ids are the same, but the library sees each word only once.
     """
 
     path: str
@@ -110,12 +133,9 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. Null is encoded as an empty text."""
-        texts = texts.fill_null("")
         if self.by_word:
-            words = pc.ascii_split_whitespace(texts)
-            bounds = bounds_of(words.value_lengths().to_numpy())
-            packed = _word_cache(self.path).encode(words.flatten(), bounds)
+            packed = _word_cache(self.path).encode(*_cut_into_words(self.path, texts))
         else:
-            packed = _encode_texts(self.path, texts.to_pylist())
+            packed = _encode_texts(self.path, texts.fill_null("").to_pylist())
         ids, bounds = unpack_ids(packed)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
