@@ -27,6 +27,11 @@ class Bags(NamedTuple):
     elements: np.ndarray
     counts: np.ndarray
 
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        """Owners and elements with their repeats numbered, which turns multiset overlap into set overlap."""
+        numbered = mix_with(np.repeat(self.elements, self.counts), places_in_runs(self.counts))
+        return np.repeat(self.owners, self.counts), numbered
+
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     shingles, bounds = split_words(texts).shingles(shingle_words)
@@ -95,9 +100,7 @@ def similar_pairs(
     bags: Bags, parties: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a ``left`` and a ``right`` bag, from different parties, that reach ``threshold``."""
-    # Numbering the repeats of an element turns the overlap of multisets into that of sets.
-    owners = np.repeat(bags.owners, bags.counts)
-    items = mix_with(np.repeat(bags.elements, bags.counts), places_in_runs(bags.counts))
+    owners, items = bags.items()
     sizes, order = np.bincount(owners, minlength=bags.size), np.argsort(items)
     owners, runs = owners[order], equal_runs(items[order])
     holders = parties[owners]

@@ -7,7 +7,8 @@ through verified links, without the pairs ever being listed:
 1. Each text is compared with one *pivot*, the first text of most of its buckets. That connects a mass
    of near copies at the cost of one comparison each.
 2. In the buckets that still hold several components, texts are compared with those of the other
-   components, in tiles of bounded size.
+   components, in tiles of bounded size. Where that would take many tiles, as for the texts that share
+   a common passage, a count of shingles first sends away those that are mostly their own.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import binary_array
+from tallyhouse.llm.common.arrays import binary_array, equal_runs, list_array
 from tallyhouse.llm.common.documents import texts_of
 from tallyhouse.llm.common.joins import attach, fingerprint
-from tallyhouse.llm.common.tasks import map_column, map_groups
+from tallyhouse.llm.common.tasks import Batches, map_batches, map_column, map_groups, regroup
 from tallyhouse.llm.common.tiles import TILE_KEYS, into_tiles, join_trees, tile_sides
 from tallyhouse.llm.minhash.bags import COMPONENT_TYPE, shingle_bags, signatures, similar_pairs
 from tallyhouse.operators.components import connected_components
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # Signing is fastest while its work arrays fit the processor's cache.
 _SIGNED_BYTES = 256 << 10
@@ -34,6 +35,9 @@ _SIGNED_BYTES = 256 << 10
 # Every text is reckoned this much larger, which limits a block's texts as well as its bytes.
 _TEXT_ALLOWANCE = 3000
 
+# With more blocks than this, copying a text to each costs more than counting its shingles.
+_CROWD_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -82,7 +86,8 @@ def _pivot_meetings(members: DataFrame) -> DataFrame:
     """One meeting per pivot, with the pivot as one party and its followers as the other."""
     followers = members.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id")
     chosen = followers.agg(F.mode("pivot", deterministic=True).alias("meeting"))
-    return chosen.select("meeting", F.posexplode(F.array("meeting", "doc_id")).alias("party", "doc_id")).distinct()
+    attendees = F.posexplode(F.array("meeting", "doc_id")).alias("party", "doc_id")
+    return chosen.select("meeting", attendees).distinct()
 
 
 def _remaining_meetings(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -96,10 +101,10 @@ def _remaining_meetings(members: DataFrame, components: DataFrame) -> DataFrame:
     return mixed.select("meeting", "party", "doc_id").distinct()
 
 
-def _meeting_tiles(attendees: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut meetings into tiles, leaving out those in which the largest party would only meet itself."""
+def _large_meetings(attendees: DataFrame, block_bytes: int) -> DataFrame:
+    """The meetings beyond one block, each with its largest party, the ``host``, and the blocks it needs."""
     parties = attendees.groupBy("meeting", "party").agg(F.sum("size").alias("size"))
-    large = (
+    return (
         parties.groupBy("meeting")
         .agg(F.sum("size").alias("total"), F.max(F.struct("size", "party")).alias("host"))
         .where(F.col("total") > block_bytes)
@@ -110,11 +115,45 @@ def _meeting_tiles(attendees: DataFrame, block_bytes: int) -> DataFrame:
             F.ceil((F.col("total") - F.col("host.size")) / block_bytes).alias("guest_blocks"),
         )
     )
+
+
+def _hopeful(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The ids of the texts that share enough with all other parties together to match any one text."""
+
+    def list_items(batches: Batches) -> Batches:
+        for batch in regroup(batches, "text", _SIGNED_BYTES):
+            owners, items = shingle_bags(batch["text"], matching.shingle_words).items()
+            lists = list_array(items.view(np.int64), equal_runs(owners))
+            yield batch.drop_columns("text").append_column("items", lists)
+
+    schema = "doc_id long, party long, items array<long>"
+    listed = map_batches(texts.select("doc_id", "party", "text"), list_items, schema)
+    items = materialize(listed.withColumn("weight", F.size("items"))).withColumn("item", F.explode("items"))
+    shared = _with_smallest(items.drop("items"), "item", "party", "first").dropna(subset="first")
+    counts = shared.groupBy("doc_id", "weight").count()
+    return counts.where(F.col("count") / F.col("weight") >= matching.threshold).select("doc_id")
+
+
+def _thinned(meetings: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The meetings without those attendees of crowded ones who provably match nobody there."""
+    meetings = materialize(meetings)
+    large = _large_meetings(texts.join(meetings, "doc_id"), matching.block_bytes)
+    crowded, count = materialize_measured(large.where(F.col("guest_blocks") > _CROWD_BLOCKS), F.count("*"))
+    if not count:
+        return meetings
+    marked = attach(meetings, crowded.select("meeting", "host"), "meeting")
+    crowd, others = (marked.where(test("host")).drop("host") for test in (F.isnotnull, F.isnull))
+    hopeful = _hopeful(texts.join(crowd.select("doc_id", "party").distinct(), "doc_id"), matching)
+    return materialize(others.unionByName(crowd.join(hopeful, "doc_id", "semi")))
+
+
+def _meeting_tiles(attendees: DataFrame, block_bytes: int) -> DataFrame:
+    """Cut meetings into tiles, leaving out those in which the largest party would only meet itself."""
     # In a small meeting everyone is a guest, and all are in one block.
     guests, hosts = F.coalesce("guest_blocks", F.lit(1)), F.zeroifnull("host_blocks")
     is_host, draw = F.col("party") == F.col("host"), F.xxhash64("doc_id", "text")
     tiles = into_tiles(
-        attach(attendees, large, "meeting"),
+        attach(attendees, _large_meetings(attendees, block_bytes), "meeting"),
         block=F.when(is_host, guests + F.pmod(draw, hosts)).otherwise(F.pmod(draw, guests)),
         partners=F.when(is_host, guests).otherwise(guests + hosts),
     )
@@ -133,7 +172,7 @@ def _verified_links(meetings: DataFrame, texts: DataFrame, matching: Matching) -
         linked = ids != ids[roots]
         return pa.table({"doc_id": ids[linked], "root": ids[roots[linked]]})
 
-    tiles = _meeting_tiles(texts.join(materialize(meetings), "doc_id"), matching.block_bytes)
+    tiles = _meeting_tiles(texts.join(meetings, "doc_id"), matching.block_bytes)
     return map_groups(tiles, ["meeting", *TILE_KEYS], compare, "doc_id long, root long")
 
 
@@ -157,9 +196,10 @@ def near_duplicate_groups(documents: DataFrame, matching: Matching = Matching())
     candidates = attach(texts, wanted, "doc_id").where("wanted").select("doc_id", "text").distinct()
     candidates = materialize(candidates.withColumn("size", F.octet_length("text") + _TEXT_ALLOWANCE))
 
-    links = _verified_links(_pivot_meetings(members), candidates, matching)
+    links = _verified_links(materialize(_pivot_meetings(members)), candidates, matching)
     components = connected_components(links.union(marked.where(is_copy).select("doc_id", "original")))
-    links = _verified_links(_remaining_meetings(members, components), candidates, matching)
+    meetings = _thinned(_remaining_meetings(members, components), candidates, matching)
+    links = _verified_links(meetings, candidates, matching)
     components = connected_components(links.union(components)).toDF("doc_id", "component")
 
     grouped = sketches.select("doc_id").distinct().join(components, "doc_id", "left")
