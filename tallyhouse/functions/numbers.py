@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 
-_FRACTION_UNITS = 10**18
+# A fraction's 18 decimals are summed in three groups of six. Wider sums would need slow decimals.
+_DIGIT_GROUP = 10**6
 
 
 def int_div(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -40,6 +41,10 @@ def percent_text(part: Column, whole: Column) -> Column:
     return F.concat(F.format_number(rounded_ratio(part, whole, 4) * 100, 2), F.lit("%"))
 
 
+def _wide(integer: Column) -> Column:
+    return integer.cast("decimal(19,0)")
+
+
 def mean_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
     """Aggregate: the rounded mean of the rows' ratios, skipping nulls and zero divisors.
 
@@ -48,8 +53,9 @@ def mean_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Co
     the cuts may have lost is added back, so that an exact half is always rounded away from zero.
     """
     whole, remainder = int_div(dividend, divisor), F.nullifzero(F.try_mod(dividend, divisor))
-    units = F.lit(_FRACTION_UNITS).cast("decimal(19,0)")
-    fraction = int_div(remainder.cast("decimal(19,0)") * units, divisor).cast("decimal(18,0)")
-    total = F.sum(whole) * units + F.zeroifnull(F.sum(fraction))
+    units = _wide(F.lit(_DIGIT_GROUP**3))
+    fraction, total = int_div(_wide(remainder) * units, divisor), F.sum(whole) * units
+    for scale in (1, _DIGIT_GROUP, _DIGIT_GROUP**2):
+        total += _wide(F.zeroifnull(F.sum(int_div(fraction, F.lit(scale)) % _DIGIT_GROUP))) * scale
     generous = F.when(total < 0, total - F.count(whole)).otherwise(total + F.count(whole))
     return rounded_ratio(generous, F.count(whole) * units, places).cast("double")
