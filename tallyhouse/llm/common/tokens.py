@@ -24,7 +24,9 @@ ID_TYPE = np.dtype("<u4")
 # Each call to a word cache indexes the cache anew, which only large portions repay.
 TOKENIZED_BYTES = 8 << 20
 
-_CACHED_WORDS = 1_500_000
+# Just above a million entries, Arrow's hash table would become four times as large.
+_CACHED_WORDS = 1_000_000
+
 _FADING = 0.8
 _WORDS_PER_CALL = 256
 
