@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -195,6 +196,27 @@ def test_offers_beat_the_best_sellers(spark, snapshot):
     assert hits > best_seller_hits
 
 
+def test_pruning_changes_no_offer_s_score(spark, snapshot):
+    first_purchases = f"""
+        SELECT customer_key, product_key, min(order_date) AS day FROM result
+        WHERE year(order_date) < {TEST_YEAR} GROUP BY ALL ORDER BY day, product_key
+    """
+    history = defaultdict(list)
+    for customer, product, _ in in_order(by_sql("dated_sales", snapshot, first_purchases).drop_null()):
+        history[customer].append(product)
+    buyers = np.bincount([product for owned in history.values() for product in owned])
+    times = np.zeros((len(buyers), len(buyers)))
+    for pair in (pair for owned in history.values() for pair in pairwise(owned)):
+        times[pair] += 1
+    shares = buyers / buyers.sum()
+    pulls = np.maximum((times + times.T - 1) / (2 * buyers[:, None] + 5) - shares, 0)
+
+    offers = queries.recommend_products(spark, snapshot).toPandas().sort_values("offer_rank")
+    for customer, scores in offers.groupby("customer_key").score:
+        unpruned = np.delete(shares + pulls[history[customer]].mean(axis=0), history[customer])
+        assert np.allclose(scores, -np.sort(-unpruned)[:10], rtol=0, atol=1e-8)
+
+
 def test_every_companion_of_a_product_can_be_offered(spark, tmp_path):
     baskets = [[0], *([0, 1 + n % 8] for n in range(160)), *([10 + n % 30] for n in range(1200))]
     folder = write_snapshot(
