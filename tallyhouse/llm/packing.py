@@ -180,10 +180,12 @@ def pack_documents(
             )
 
     texts = texts_of(documents)
-    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    shards = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_bytes)
     dealt = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(math.ceil(total / shard_bytes))))
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", "draw", "doc_id")
+    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    # Shards go to tasks in turn. Hashing them again would give some tasks several and others none.
+    tasks = min(shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", "draw", "doc_id")
     return map_groups(ordered, ["shard"], pack_shard, _PIECE_SCHEMA)
 
 
