@@ -28,6 +28,9 @@ QUERY_MODULES = (
     "sources.queries",
 )
 
+# Settings under which Spark would pack many files into one task.
+ONE_TASK_FOR_ALL_FILES = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionNum": "1"}
+
 
 def all_queries() -> dict[str, Callable]:
     """Every function of a session and a snapshot folder, by name."""

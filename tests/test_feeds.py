@@ -11,7 +11,7 @@ from tallyhouse.sources.line_archive import restore_files
 from tallyhouse.sources.schemas import DEMOGRAPHICS, FEED_LINES, FEED_SCHEMAS, LOCATIONS
 from tallyhouse.sources.snapshot import read_table
 from tests.plain_feeds import parse_archive
-from tests.support import bag, frame, in_order
+from tests.support import ONE_TASK_FOR_ALL_FILES, bag, frame, in_order
 
 
 @pytest.fixture(scope="module")
@@ -43,9 +43,9 @@ def test_a_line_is_accepted_whole_or_rejected_with_a_reason(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", ["7", "128m"])
 def test_each_file_loses_its_first_line_and_no_other(spark, configure, tmp_path, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, **ONE_TASK_FOR_ALL_FILES})
     # Corrupted on purpose for this test.
-    headers = [b"", b"\t", b"\r", b"\xef\xbb\xbf", b"K1,DE", b"cid,cntry"] * 2
+    headers = [b"", b"\t", b"\r", b"\xef\xbb\xbf", b"K1,DE", b"cid,cntry"] * 5
     for number, header in enumerate(headers):
         (tmp_path / f"{number}.csv").write_bytes(header + b"\nK1,DE\n\t\n\x00\x00\n  \nK2,\xff")
     parsed = parse_feed(spark, str(tmp_path), FEED_SCHEMAS[LOCATIONS])

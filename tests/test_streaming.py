@@ -16,7 +16,16 @@ from tallyhouse.sources.snapshot import stream_table
 from tallyhouse.sources.stored import BatchTable, KeyedTable
 from tallyhouse.streaming import jobs, queries
 from tests.odd_rows import odd_tables
-from tests.support import bag, by_sql, final_plan, frame, in_order, write_rows, write_snapshot
+from tests.support import (
+    ONE_TASK_FOR_ALL_FILES,
+    bag,
+    by_sql,
+    final_plan,
+    frame,
+    in_order,
+    write_rows,
+    write_snapshot,
+)
 
 
 def arrivals(folder, table):
@@ -80,7 +89,8 @@ def test_the_streamed_fact_is_the_same_with_salted_lookups(spark, snapshot):
     assert bag(queries.stream_fact_sales(spark, snapshot)) == bag(by_sql("fact_sales", snapshot))
 
 
-def test_every_arriving_file_is_accounted_for_once(spark, tmp_path):
+def test_every_arriving_file_is_accounted_for_once(spark, configure, tmp_path):
+    configure(ONE_TASK_FOR_ALL_FILES)
     landing = tmp_path / "landing"
     landing.mkdir()
 
