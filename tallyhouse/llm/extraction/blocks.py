@@ -45,6 +45,7 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes its element's surroundings or topic.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -120,7 +121,8 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     words = [word for name in naming for word in _name_words(attributes.get(name) or "")]
     if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
         return True
-    return not in_article and (tag == "header" or "header" in words)
+    heads_article = in_article or not _ARTICLE_WORDS.isdisjoint(words)
+    return (tag == "header" or "header" in words) and not heads_article
 
 
 class _BlockParser(HTMLParser):
@@ -159,6 +161,8 @@ class _BlockParser(HTMLParser):
         if self._open[tag]:
             while self._close() != tag:
                 pass
+        elif tag == "p":
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
         if not self.current.invisible:
@@ -196,14 +200,14 @@ class _BlockParser(HTMLParser):
 
 
 def _mark_furniture(root: _Element, elements: list[_Element]) -> None:
-    """Pass marks down, except from a wrapper, such as a form, around the title and most of the text."""
+    """Pass marks down, except from the title's article or a wrapper, such as a form, around the page."""
     for element in reversed(elements):
         element.parent.text_length += element.text_length
         element.parent.holds_title |= element.holds_title
     for element in elements:
-        wraps = element.tag in ("div", "form", "main", "article", "section") and element.holds_title
-        wraps_page = wraps and 2 * element.text_length > root.text_length
-        element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
+        mostly = element.tag in ("div", "form", "section") and 2 * element.text_length > root.text_length
+        wraps = element.holds_title and (mostly or element.tag in ("article", "main"))
+        element.furniture = element.parent.furniture or (element.furniture and not wraps)
 
 
 def _under_title(elements: list[_Element], blocks: list[tuple[Block, _Element]]) -> set[_Element]:

@@ -40,6 +40,8 @@ CHATTER = "<p>Well, I say, this is, quite frankly, a scandal, and I shall write
         f"<article><header><h1>Flood</h1></header><div><p>{ONE}</div><div class=z>Yes</div>{TWO}</article>",
         f"<div class=a>{STORY}</div><div class=b>{REMARK * 6}</div>",
         f"<main><article>{STORY}</article>{TEASER * 4}</main>",
+        f"<article class='post comments-open'>{STORY}</article><div class=comments>{CHATTER}</div>",
+        f"<div><div class=entry-header><h1>Flood</h1></div><div>{ONE}</p>Yes</p>{TWO}</div></div>",
         f"<div class=t><h1>Flood</h1></div><div class=u><p><b>{ONE}<br><p>Yes<p>{TWO}",
     ],
 )
