@@ -4,8 +4,8 @@ Exact copies are set aside first. The other texts are signed, and those that agr
 their signatures share a *bucket*. Every two texts of a bucket end up either verified or connected
 through verified links, without the pairs ever being listed:
 
-1. Each text is compared with one *pivot*, the first text of most of its buckets. That connects a mass
-   of near copies at the cost of one comparison each.
+1. Each text is compared with one *pivot*, the most central text of most of its buckets. That connects
+   a mass of near copies at the cost of one comparison each.
 2. In the buckets that still hold several components, texts are compared with those of the other
    components, in tiles of bounded size. Where that would take many tiles, as for the texts that share
    a common passage, a count of shingles first sends away those that are mostly their own.
@@ -72,19 +72,26 @@ def _with_smallest(rows: DataFrame, key: str, value: str, name: str) -> DataFram
 
 
 def _bucket_members(sketches: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``doc_id`` in each ``bucket`` that holds several, with the bucket's first as ``pivot``."""
+    """Each ``doc_id`` in each ``bucket`` that holds several, with their ``count``."""
     width = matching.band_rows * COMPONENT_TYPE.itemsize
     bands = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(matching.bands)
     ]
     entries = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
-    return _with_smallest(entries, "bucket", "doc_id", "pivot").dropna(subset="pivot")
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    return attach(entries, sizes, "bucket").dropna(subset="count")
 
 
 def _pivot_meetings(members: DataFrame) -> DataFrame:
-    """One meeting per pivot, with the pivot as one party and its followers as the other."""
-    followers = members.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id")
+    """One meeting per pivot, with the pivot as one party and its followers as the other.
+
+    The more company a text has in its buckets, the more central it is, as an original is among its edits.
+    """
+    company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
+    central = F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot")
+    pivots = members.join(company, "doc_id").groupBy("bucket").agg(central)
+    followers = attach(members, pivots, "bucket").where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id")
     chosen = followers.agg(F.mode("pivot", deterministic=True).alias("meeting"))
     attendees = F.posexplode(F.array("meeting", "doc_id")).alias("party", "doc_id")
     return chosen.select("meeting", attendees).distinct()
@@ -190,7 +197,7 @@ def near_duplicate_groups(documents: DataFrame, matching: Matching = Matching())
     sketches = materialize(_sketches(texts, matching))
     marked = _with_smallest(sketches, "content", "doc_id", "original")
     is_copy = F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False))
-    members = materialize(_bucket_members(marked.where(~is_copy), matching))
+    members = materialize(_bucket_members(marked.where(~is_copy), matching).distinct())
 
     wanted = members.select("doc_id", F.lit(True).alias("wanted")).distinct()
     candidates = attach(texts, wanted, "doc_id").where("wanted").select("doc_id", "text").distinct()

@@ -112,6 +112,15 @@ def test_the_work_on_a_mass_of_near_copies_is_linear(spark, chance, compared):
     assert sum(compared) < 6 * len(rows)
 
 
+def test_the_work_on_edits_that_match_only_their_original_is_linear(spark, chance, compared):
+    texts = [prose(chance, 200)]
+    texts += [edited(chance, texts[0], 3) for _ in range(2000)]
+    chance.shuffle(texts)
+    groups = near_duplicate_groups(table(spark, enumerate(texts), DOCUMENTS), Matching(block_bytes=200_000))
+    assert bag(groups.select("group_id")) == {(0,): len(texts)}
+    assert sum(compared) < 6 * len(texts)
+
+
 def test_odd_rows(spark, chance):
     long, words = prose(chance, 100_000), "a b c d e f g h"
     rows = [*enumerate([*ODD_TEXTS, "A ", long, edited(chance, long, 50), long[:1000], words, f"{words} i"])]
