@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.skew import join_salted, look_up
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # A basket of up to this many rows is an ordinary one. A larger one is cut into tiles of this size.
@@ -59,8 +60,8 @@ def _tally_with_large_baskets(pairs: DataFrame, entries: DataFrame, min_baskets:
     def missed(absent: str, other: str) -> DataFrame:
         candidates = met.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
         partners = entries.select("basket", F.col("item").alias(other))
-        suspected = candidates.join(sat_out.toDF("basket", absent), absent)
-        return suspected.join(partners, ["basket", other], "semi")
+        suspected = join_salted(candidates, sat_out.toDF("basket", absent), [absent])
+        return join_salted(suspected, partners, ["basket", other], "semi")
 
     overlooked = missed("item_a", "item_b").unionByName(missed("item_b", "item_a")).distinct()
     recounted = met.join(_tally(overlooked, "overlooked"), _PAIR, "left")
@@ -83,17 +84,17 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     if large.isEmpty():
         tally = _tally(_ordinary_pairs(contents))
     else:
-        pairs = _ordinary_pairs(contents.join(large, "basket", "anti"))
-        entries = materialize(contents.join(large, "basket").distinct())
+        measured = look_up(contents, {"basket": large})
+        pairs = _ordinary_pairs(measured.where(F.isnull("tiles")))
+        entries = materialize(measured.dropna(subset="tiles").distinct())
         tally = _tally_with_large_baskets(pairs, entries, min_baskets)
 
     frequent = materialize(tally.where(F.col("together") >= min_baskets))
     supports = frequent.where(F.col("item_a") == F.col("item_b")).select("item_a", "together")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    totals = {"item_a": supports.toDF("item_a", "baskets_a"), "item_b": supports.toDF("item_b", "baskets_b")}
     return (
-        frequent.where(F.col("item_a") < F.col("item_b"))
-        .join(supports.toDF("item_a", "baskets_a"), "item_a")
-        .join(supports.toDF("item_b", "baskets_b"), "item_b")
+        look_up(frequent.where(F.col("item_a") < F.col("item_b")), totals)
         .select(*_PAIR, "together", "baskets_a", "baskets_b")
         .withColumn("lift", F.col("together") * float(baskets) / by_chance)
     )

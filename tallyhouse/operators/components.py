@@ -2,7 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 links never grow in number, and the passes grow only with the logarithm of the longest chain. No
-node's neighbours are ever gathered: each step is a minimum per node and a join.
+node's neighbours are ever gathered: each step is a minimum per node and a join. The centre of a
+large component ends up in all its links, so those joins are salted once the links outgrow a broadcast.
 """
 
 from __future__ import annotations
@@ -11,21 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.skew import fits_broadcast, look_up
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # How many links a large-star step follows at once. More hops make fewer, but longer, passes.
 _HOPS = 3
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
+class _SmallestNeighbours:
+    """Each node's smallest neighbour below it, to be looked up from either end of a link."""
 
+    def __init__(self, links: DataFrame, salted: bool):
+        smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+        self._table, self._salted = materialize(smallest) if salted else smallest, salted
 
-def _large_star(links: DataFrame) -> DataFrame:
+    def of(self, links: DataFrame, end: str) -> DataFrame:
+        table = self._table.withColumnRenamed("high", end)
+        if self._salted:
+            # The next lookup samples these rows for its hot nodes, which must not repeat this join.
+            return materialize(look_up(links, {end: table}))
+        return join_groups(links, table, [end])
+
+
+def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Move the low end of each link on to its own smallest neighbour."""
-    onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
+    onward = _SmallestNeighbours(links, salted)
     for _ in range(_HOPS):
-        links = join_groups(links, onward, ["low"]).select(
+        links = onward.of(links, "low").select(
             "high",
             F.coalesce("smallest", "low").alias("low"),
             (F.col("moved") | F.isnotnull("smallest")).alias("moved"),
@@ -33,10 +46,10 @@ def _large_star(links: DataFrame) -> DataFrame:
     return links
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Leave each node one link downward, and tie its other smaller neighbours to the smallest."""
-    stays = F.col("low") == F.col("smallest")
-    return join_groups(links, _smallest_neighbours(links), ["high"]).select(
+    stays, neighbours = F.col("low") == F.col("smallest"), _SmallestNeighbours(links, salted)
+    return neighbours.of(links, "high").select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | ~stays).alias("moved"),
@@ -56,7 +69,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     )
     moved = True
     while moved:
-        stepped = _small_star(_large_star(links.withColumn("moved", F.lit(False))))
+        salted = not fits_broadcast(links)
+        stepped = _small_star(_large_star(links.withColumn("moved", F.lit(False)), salted), salted)
         merged = stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         links, moved = materialize_measured(merged, F.count_if("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.labels import all_of
+from tallyhouse.operators.skew import join_salted
 from tallyhouse.sources.scratch import materialize
 
 
@@ -47,7 +48,7 @@ def join_as_of(events: DataFrame, states: DataFrame, key: str, day: str) -> Data
     """
     following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
     periods = states.dropna(subset=[key, day]).withColumn("_until", following)
-    periods = materialize(periods.withColumnsRenamed({key: "_key", day: "_from"}))
+    periods = materialize(periods.withColumnRenamed(day, "_from"))
     over = F.coalesce(F.col(day) >= F.col("_until"), F.lit(False))
-    valid = (F.col(key) == F.col("_key")) & (F.col(day) >= F.col("_from")) & ~over
-    return events.join(periods, valid, "left").drop("_key", "_from", "_until")
+    valid = (F.col(day) >= F.col("_from")) & ~over
+    return join_salted(events, periods, [key], "left", valid).drop("_from", "_until")

@@ -1,4 +1,4 @@
-"""Left joins that stay balanced when one key holds a large share of one side.
+"""Joins that stay balanced when one key holds a large share of one side.
 
 While the right side is small enough for Spark to broadcast, nothing is shuffled and nothing needs
 balancing. Beyond that, hot keys are found in a sample and salted: their rows are dealt out over
@@ -9,14 +9,15 @@ the result is that of a plain join.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 from threading import Lock
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.labels import all_of
 from tallyhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
@@ -113,6 +114,32 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], hot_keys: HotKeys
     return joined
 
 
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join ``rows``, in which a combination of ``keys`` may be hot, to a table of few rows for each.
+
+    Partners must also meet the condition ``where``, which may read the other columns of both sides.
+    """
+    keys, helpers = list(keys), []
+    if not fits_broadcast(table):
+        # Equal values hash alike only if they have the same type.
+        combined = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        rows, table = (side.withColumn("_combined", combined) for side in (rows, table))
+        salts = _salt_count("_combined", HotKeys(rows, ["_combined"]).salts("_combined"))
+        rows = rows.withColumn("_salt", _one_salt("_combined", salts)).drop("_combined")
+        table = table.withColumn("_salt", _every_salt(salts)).drop("_combined")
+        helpers = ["_salt"]
+    aliases = {key: f"_partner_{key}" for key in keys + helpers}
+    same_keys = all_of(F.col(key) == F.col(alias) for key, alias in aliases.items())
+    condition = same_keys if where is None else same_keys & where
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*helpers, *aliases.values())
+
+
 def join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Left join ``rows`` to ``details``, in which keys may be hot.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import checks, ordering, skew
+from tallyhouse.operators import checks, components, ordering, skew
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cube import exact_cube
@@ -110,6 +110,37 @@ def test_join_details_spreads_the_hot_keys_of_the_details(spark, few_rows):
     assert_equal_and_balanced(joined, few_rows.join(many, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_join_salted_spreads_a_hot_combination_of_keys_of_other_types(spark, few_rows, how):
+    many = keyed(spark, 30_000, "many").withColumn("kind", (F.col("many") % 3 > 0).cast("bigint"))
+    few = few_rows.withColumn("kind", (F.col("key") != "hot").cast("int"))
+    joined = skew.join_salted(many, few, ["key", "kind"], how)
+    assert_equal_and_balanced(joined, many.join(few, ["key", "kind"], how).select(joined.columns))
+
+
+def test_join_as_of_spreads_the_events_of_a_hot_key(spark, few_rows):
+    events = keyed(spark, 30_000, "day")
+    states = frame(spark, [("hot", 10, 1), ("hot", 20_000, 2)], "key STRING, day BIGINT, cost INT")
+    hot, day = F.col("key") == "hot", F.col("day")
+    cost = F.when(hot & (day >= 20_000), 2).when(hot & (day >= 10), 1)
+    assert_equal_and_balanced(join_as_of(events, states, "key", "day"), events.withColumn("cost", cost))
+
+
+def test_the_links_of_a_giant_star_stay_spread_out(spark, few_rows, monkeypatch):
+    largest_shares = []
+
+    def measured(rows, tables):
+        joined = skew.look_up(rows, tables)
+        tasks = bag(joined.select(F.spark_partition_id()))
+        largest_shares.append(max(tasks.values()) / tasks.total())
+        return joined
+
+    monkeypatch.setattr(components, "look_up", measured)
+    star = spark.range(1, 30_001).select("id", (F.col("id") * 0).alias("centre"))
+    assert bag(connected_components(star).select("component")) == {(0,): 30_000}
+    assert largest_shares and max(largest_shares) < 0.5
+
+
 def test_only_a_table_within_the_limit_counts_as_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     assert skew.fits_broadcast(spark.range(1000))
@@ -129,7 +160,9 @@ def test_join_as_of_takes_the_latest_state_up_to_the_day(spark):
     assert bag(joined) == bag((*event, cost) for event, cost in zip(days, costs))
 
 
-def test_components_of_long_chains_stars_and_random_links(spark, chance):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_components_of_long_chains_stars_and_random_links(spark, configure, chance, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     links = [*pairwise(range(300)), *pairwise(chance.sample(range(1000, 1300), 300))]
     links += [(2999, leaf) for leaf in range(2000, 2300)] + [(5, 5), (7, 6), (9000, 9000)]
     links += [(chance.randrange(3000, 3400), chance.randrange(3000, 3400)) for _ in range(250)]
