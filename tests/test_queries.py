@@ -44,15 +44,16 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder):
-    """All queries run side by side, since none keeps the cores busy on tables this small."""
+def results(request, spark, folder):
+    """The selected queries run side by side, since none keeps the cores busy on tables this small."""
+    names = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
 
     def run(query):
         rows = query(spark, folder)
         return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
 
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, query) for name, query in QUERIES.items()}
+        return {name: pool.submit(run, query) for name, query in QUERIES.items() if name in names}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
