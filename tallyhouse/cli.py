@@ -15,6 +15,7 @@ from tallyhouse.plans.analyses import run_analyses
 from tallyhouse.plans.run import LoadRun, load_audit
 from tallyhouse.quality.profiles import profile_tables
 from tallyhouse.session import build_session, summary_frame
+from tallyhouse.sources.feeds import check_exports
 from tallyhouse.sources.warehouse import BRONZE, DATA_LAYERS, GOLD, SILVER, Warehouse
 
 Command = Callable[[LoadRun, argparse.Namespace], DataFrame]
@@ -37,6 +38,11 @@ def bronze(run: LoadRun, options: argparse.Namespace) -> DataFrame:
     return _log_of(run)
 
 
+def check(run: LoadRun, options: argparse.Namespace) -> DataFrame:
+    """list the malformed lines of the CSV files by file and line number, without loading anything"""
+    return check_exports(run.spark, options.source).orderBy("source_file", "line_no")
+
+
 def silver(run: LoadRun, options: argparse.Namespace) -> DataFrame:
     """cleanse the raw layer"""
     layers.load_silver(run, run.warehouse.layer(BRONZE), options.as_of)
@@ -102,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         return sub
 
-    for command in (refresh, bronze):
+    for command in (refresh, bronze, check):
         add(command).add_argument("source", help="folder that holds source_crm and source_erp")
     for command in (silver, gold, analyse, tables, log, unused):
         add(command)

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions import computed_once
 from tallyhouse.functions.labels import first_match
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import child, exists
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import file_stream
 
 # Where the source systems put each feed's files, below the source folder.
@@ -129,16 +131,20 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _located(reader.options(**_TEXT_OPTIONS).text(folder))
 
 
+def _body(lines: DataFrame) -> DataFrame:
+    """The lines that are no header, as valid UTF-8, each with its ``place`` in its split from 0."""
+    # A task reads one split, so a header is the first row of a task whose split begins its file.
+    placed = lines.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    body = placed.where((F.col("split_start") > 0) | (F.col("place") > 0))
+    return body.withColumn("line_text", computed_once(F.make_valid_utf8("line_text")))
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Every line that is no header and not blank, of ``read_lines`` or a batch of ``stream_lines``.
 
     ``status`` tells accepted lines, which fill the schema's columns, from rejected ones, which
     fill ``reason``, ``bad_column`` and ``line_text``. Both name their ``source_file``.
     """
-    # A task reads one split, so a header is the first row of a task whose split begins its file.
-    placed = lines.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    body = placed.where((F.col("split_start") > 0) | (F.col("place") > 0))
-    body = body.withColumn("line_text", computed_once(F.make_valid_utf8("line_text")))
     sound = F.isnull("reason")
     values = []
     for position, column in enumerate(schema):
@@ -146,7 +152,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         value = F.when(sound & (field != ""), field.try_cast(column.dataType))
         values.append(value.alias(column.name))
     return (
-        check_lines(body, [(F.lit(True), schema)])
+        check_lines(_body(lines), [(F.lit(True), schema)])
         .withColumn("line_text", F.when(~sound, F.col("line_text")))
         .select(*values, *REJECT_COLUMNS)
         .withColumn("status", computed_once(F.when(sound, ACCEPTED).otherwise(REJECTED)))
@@ -161,3 +167,25 @@ def parse_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the accepted lines of a CSV file, folder or pattern."""
     return parse_feed(spark, path, schema).where(F.col("status") == ACCEPTED).select(schema.names)
+
+
+def numbered_rejects(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rejected lines of a CSV file, folder or pattern, with the ``line_no`` that an editor shows.
+
+    A line's number is its place in its split plus the lines of the file's earlier splits. Counting
+    those takes a second pass, but a large file is still read by many tasks and is never sorted.
+    """
+    lines, split = read_lines(spark, path), ["source_file", "split_start"]
+    so_far = F.sum("count").over(Window.partitionBy("source_file").orderBy("split_start"))
+    splits = lines.groupBy(split).count().select(*split, (so_far - F.col("count")).alias("lines_before"))
+    rejects = check_lines(_body(lines), [(F.lit(True), schema)]).dropna(subset="reason")
+    line_no = (F.col("lines_before") + F.col("place") + 1).alias("line_no")
+    return rejects.join(materialize(splits), split).select(line_no, *REJECT_COLUMNS)
+
+
+def check_exports(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The ``numbered_rejects`` of every ``feed`` in a source folder, so that its sender can mend them."""
+    return union_all(
+        numbered_rejects(spark, feed_path(spark, source_folder, feed), schema).withColumn("feed", F.lit(feed))
+        for feed, schema in schemas.FEED_SCHEMAS.items()
+    )

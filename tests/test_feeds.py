@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyhouse.sources.feeds import feed_path, ingest_csv, parse_feed
+from tallyhouse.sources.feeds import feed_path, ingest_csv, numbered_rejects, parse_feed
 from tallyhouse.sources.line_archive import restore_files
 from tallyhouse.sources.schemas import DEMOGRAPHICS, FEED_LINES, FEED_SCHEMAS, LOCATIONS
 from tallyhouse.sources.snapshot import read_table
@@ -62,6 +62,20 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_one_header(spark, configur
     assert rows.count() == 2000
 
 
+@pytest.mark.parametrize("split_bytes", ["150", "128m"])
+def test_rejects_are_numbered_across_splits_blank_lines_and_files(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, **ONE_TASK_FOR_ALL_FILES})
+    # Corrupted on purpose for this test. The header is malformed too, and one line spans whole splits.
+    faulty = {1: "header", 2: "first", 57: "x" * 400, 58: "a,b,c", 150: "last"}
+    lines = [faulty.get(number, f"K{number},DE" if number % 7 else "") for number in range(1, 151)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(lines))
+    rejects = numbered_rejects(spark, str(tmp_path), FEED_SCHEMAS[LOCATIONS])
+    found = rejects.selectExpr("right(source_file, 5)", "line_no", "line_text")
+    expected = [(name, *line) for name in ("a.csv", "b.csv") for line in faulty.items() if line[0] > 1]
+    assert bag(found) == bag(expected)
+
+
 def test_a_large_file_is_restored_in_ordered_parts(spark):
     lines = [(n, LOCATIONS, "a.csv", n, f"K{n},DE") for n in reversed(range(1, 251))]
     folder = restore_files(frame(spark, lines, FEED_LINES).repartition(5), part_size=100)

@@ -344,3 +344,14 @@ def test_the_command_line_loads_and_queries_a_warehouse(spark, tmp_path, capsys)
     assert f"|{len(tables[SALES])}|" in capsys.readouterr().out
     cli.main(["audit", "bronze", "--offending", "erp_px_cat_g1v2", "check_whitespace", *where])
     assert "| Parts" in capsys.readouterr().out
+
+
+def test_the_command_line_checks_exports_without_loading_them(spark, tmp_path, capsys):
+    source = write_exports(tmp_path / "source", exportable_tables())
+    # Corrupted on purpose for this test.
+    (tmp_path / "source/source_erp/LOC_A101_late.csv").write_text("cid,cntry\nK1,DE\n\nstray remark\n")
+    cli.main(["check", source, "--warehouse", str(tmp_path / "warehouse")])
+    (line,) = [line for line in capsys.readouterr().out.splitlines() if "LOC_A101_late.csv" in line]
+    cells = [cell.strip() for cell in line.strip("|").split("|")]
+    assert cells[:1] + cells[2:] == ["4", "field_count", "NULL", "stray remark", "erp_loc_a101"]
+    assert not (tmp_path / "warehouse").exists()
