@@ -17,7 +17,7 @@ from tallyhouse.llm.common.vectors import paired_products
 
 SHORTLISTS = "probe long, ids array<long>, scores array<double>"
 
-_STRIP_ROWS = 256
+_PRODUCTS_AT_ONCE = 1 << 19
 
 # Relative to the lengths of two vectors, a matrix product's rounding stays far below this.
 _ROUNDING = 1e-11
@@ -49,8 +49,9 @@ def rank(probes: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.n
     """For each of the ``queries``, the ``size`` largest inner products with ``vectors``."""
     last, found = min(size, len(ids)), []
     slack = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    for start in range(0, len(probes), _STRIP_ROWS):
-        strip = slice(start, start + _STRIP_ROWS)
+    strip_rows = max(1, _PRODUCTS_AT_ONCE // len(ids))
+    for start in range(0, len(probes), strip_rows):
+        strip = slice(start, start + strip_rows)
         products = queries[strip] @ vectors.T
         needed = np.partition(products, -last, axis=1)[:, -last] - slack[strip]
         rows, columns = np.divmod(np.flatnonzero(products >= needed[:, None]), len(ids))

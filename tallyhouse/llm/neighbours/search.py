@@ -27,6 +27,18 @@ from tallyhouse.operators.ordering import running_share
 from tallyhouse.operators.skew import look_up
 from tallyhouse.sources.scratch import materialize
 
+# A task holds two blocks. These limits keep each near 8 MB as doubles, and a task within seconds.
+_MAX_BLOCK_NUMBERS = 1 << 20
+_MAX_BLOCK_ROWS = 1 << 14
+
+# A window is widened to whole blocks. With this many to either side, that adds an eighth to it.
+_BLOCKS_PER_REACH = 4
+
+
+def block_size(window: int, width: int, least: int) -> int:
+    """The rows of a block. A vector is shuffled once per block it meets, so blocks grow with the window."""
+    return max(least, min(window // _BLOCKS_PER_REACH, _MAX_BLOCK_NUMBERS // width, _MAX_BLOCK_ROWS))
+
 
 def _searchable(embeddings: DataFrame) -> DataFrame:
     return vectors_of(embeddings).where(has_direction()).withColumn("content", fingerprint("embedding"))
@@ -99,9 +111,11 @@ class CurveIndex:
     def search(self, window: int, block_rows: int) -> DataFrame:
         """Each probe's shortlist among the blocks of candidates that its windows touch.
 
-        A task compares one block with at most ``block_rows`` probes, however the queries crowd.
+        A block has at least ``block_rows`` candidates. A task compares one with at most as many probes,
+        however the queries crowd.
         """
-        width, shortlist, block_rows = self.width, self.shortlist, max(block_rows, self.shortlist)
+        width, shortlist = self.width, self.shortlist
+        block_rows = block_size(window, width, max(block_rows, shortlist))
 
         def block_at(position: Column) -> Column:
             """The last block takes the remainder, so that no block is too small to fill a shortlist."""

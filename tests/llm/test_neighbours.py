@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.neighbours.curves import hilbert_keys
-from tallyhouse.llm.neighbours.search import nearest_neighbours
+from tallyhouse.llm.neighbours.search import block_size, nearest_neighbours
 from tests.llm.support import EMBEDDINGS, read_rows, table
 from tests.support import in_order
 
@@ -44,6 +44,14 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.parametrize(
+    ("window", "width", "rows"),
+    [(0, 64, 1024), (20_000, 64, 5000), (10**9, 2, 16_384), (10**9, 512, 2048), (10**9, 4096, 1024)],
+)
+def test_blocks_grow_with_the_window_up_to_a_bounded_size(window, width, rows):
+    assert block_size(window, width, least=1024) == rows
+
+
 def test_windows_stay_narrow_where_vectors_vary_in_few_directions(spark):
     random = np.random.default_rng(0)
     vectors = random.standard_normal((12_000, 4)) @ random.standard_normal((4, 32))
