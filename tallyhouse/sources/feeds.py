@@ -20,6 +20,7 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.files import child, exists
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import file_stream
+from tallyhouse.sources.splits import one_split_per_task
 
 # Where the source systems put each feed's files, below the source folder.
 FEED_FILES = {
@@ -98,17 +99,6 @@ def check_lines(lines: DataFrame, layouts: Sequence[tuple[Column, StructType]])
     return checked.withColumn("reason", reason)
 
 
-def _one_split_per_task(spark: SparkSession) -> SparkSession:
-    """A copy of the session that still splits large files, but never packs several splits in a task."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    return session
-
-
 def _located(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -119,7 +109,7 @@ def _located(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of a file, folder or pattern, partitioned as ``parse_lines`` needs them."""
-    lines = _located(_one_split_per_task(spark).read.options(**_TEXT_OPTIONS).text(path))
+    lines = _located(one_split_per_task(spark).read.options(**_TEXT_OPTIONS).text(path))
     # A union belongs to the session of its first input, while the scan keeps the settings of its own.
     nothing = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in lines.dtypes))
     return nothing.limit(0).union(lines)
@@ -127,7 +117,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the files that arrive in a folder, in batches for ``parse_lines``."""
-    reader = file_stream(_one_split_per_task(spark), files_per_batch)
+    reader = file_stream(one_split_per_task(spark), files_per_batch)
     return _located(reader.options(**_TEXT_OPTIONS).text(folder))
 
 
