@@ -1,4 +1,4 @@
-"""Reading ``.warc.gz`` files: records, then whole records out of their segments, then payloads.
+"""Reading ``.warc.gz`` and ``.warc`` files: records, whole records out of their segments, and payloads.
 
 Damage never stops a job and never passes unseen: the record stays, without a payload, and its
 ``problem`` says what is wrong. Only a file whose gzip stream is broken fails the read, unless
@@ -20,6 +20,10 @@ from tallyhouse.llm.common.joins import attach
 from tallyhouse.llm.common.tasks import PORTION_BYTES, Batches, map_batches, map_column
 from tallyhouse.llm.warc import records
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.splits import one_split_per_task
+
+# A payload may quote the start of a record, so a file is only ever read from its beginning.
+_WHOLE_FILE_BYTES = 1 << 40
 
 _DESCRIPTION = ("record_type", "page_id", "url", "refers_to_id", "stated_digest")
 
@@ -84,10 +88,17 @@ def _records_of_files(batches: Batches) -> Iterator[records.Record]:
         yield from records.parse_records(start + piece.as_py() for start, (_, piece) in zip(cut_off, pieces))
 
 
+def _pieces(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    pieces = spark.read.text(folder, lineSep=records.RECORD_START.decode(), pathGlobFilter=pattern)
+    return pieces.select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")
+    )
+
+
 def _scan(
     spark: SparkSession, folder: str, row_of: Callable[[records.Record], dict | None], schema: pa.Schema
 ) -> DataFrame:
-    """Spark unzips each file in one task and hands it over in pieces, so no file is held in memory."""
+    """Spark reads each file in one task and hands it over in pieces, so no file is held in memory."""
 
     def parse(batches: Batches) -> Batches:
         rows, size = [], 0
@@ -100,11 +111,9 @@ def _scan(
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    pieces = spark.read.text(folder, lineSep=records.RECORD_START.decode(), pathGlobFilter="*.warc.gz")
-    named = pieces.select(
-        F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")
-    )
-    return map_batches(named, parse, from_arrow_schema(schema).toDDL())
+    unsplit = one_split_per_task(spark, _WHOLE_FILE_BYTES)
+    pieces = _pieces(spark, folder, "*.warc.gz").union(_pieces(unsplit, folder, "*.warc"))
+    return map_batches(pieces, parse, from_arrow_schema(schema).toDDL())
 
 
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:

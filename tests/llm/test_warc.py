@@ -142,6 +142,16 @@ def test_damage_is_reported_and_spoils_no_other_record(spark, tmp_path):
     )
 
 
+def test_a_plain_archive_is_read_whole_and_continues_a_zipped_one(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    quoted = segment("quoted", 1, b"only text") * 30
+    whole = records.format_record({"WARC-Type": "response", "WARC-Record-ID": "whole"}, quoted)
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(segment("parted", 1, b"one ")))
+    (tmp_path / "b.warc").write_bytes(whole + segment("parted", 2, b"two", total=7))
+    found = read_payloads(spark, str(tmp_path)).select("record_id", "payload", "problem")
+    assert bag(found) == bag([("whole", quoted, None), ("parted", b"one two", None)])
+
+
 def test_a_revisit_without_its_original_is_reported(spark, tmp_path):
     revisit = records.format_record({"WARC-Type": "revisit", "WARC-Refers-To": "lost", "Page-ID": 1}, b"")
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(revisit))
