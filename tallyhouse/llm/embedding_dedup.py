@@ -27,6 +27,9 @@ from tallyhouse.sources.scratch import materialize
 _LARGEST_CODE = 127
 _STRIP_ROWS = 256
 
+# A block of vectors wider than this has fewer rows in proportion, so that its bytes stay bounded.
+_BLOCK_WIDTH = 256
+
 # Far more than the rounding of doubles can add to a bound or to a cosine.
 _ROUNDING = 1e-9
 
@@ -90,6 +93,13 @@ def _tile_links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray,
         yield ones[cosines >= threshold], others[cosines >= threshold]
 
 
+def blocks_per_family(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """The number of ``blocks`` of each ``family``. In a tile, every vector is as wide as the widest."""
+    width = F.greatest(F.max(F.size("embedding")), F.lit(_BLOCK_WIDTH))
+    blocks = F.ceil(F.count("*") * width / (block_rows * _BLOCK_WIDTH))
+    return vectors.groupBy("family").agg(blocks.alias("blocks"))
+
+
 def _link_distinct(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Per tile and linked vector: its ``links`` there, copies included, and a ``root`` that it reaches."""
 
@@ -103,7 +113,7 @@ def _link_distinct(distinct: DataFrame, threshold: float, block_rows: int) -> Da
             join_trees(roots, ones, others)
         return pa.table({"vec_id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
-    sizes = distinct.groupBy("family").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = blocks_per_family(distinct, block_rows)
     sized = attach(distinct.select("family", "vec_id", "copies", "embedding"), sizes, "family")
     tiles = into_tiles(sized, F.pmod(F.xxhash64("vec_id"), "blocks"), F.col("blocks"))
     return map_groups(tiles, ["family", *TILE_KEYS], compare, "vec_id long, links long, root long")
@@ -116,7 +126,7 @@ def near_duplicate_vectors(
 
     Returns per vector its ``n_links``, the smallest id that it reaches by links (``component_id``),
     and whether that is its own (``kept``). Exact copies are compared once, and a label of any size is
-    spread over tiles of two blocks of about ``block_rows`` vectors.
+    spread over tiles of two blocks of about ``block_rows`` vectors, or fewer if they are very wide.
 
     A vector with a null label links with nothing, as does one that is null, zero or holds a null or
     non-finite component. A shorter vector is filled up with zeros. Rows without an id are left out,

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.llm import queries
-from tallyhouse.llm.embedding_dedup import near_duplicate_vectors, possible_pairs, quantise
+from tallyhouse.llm.embedding_dedup import blocks_per_family, near_duplicate_vectors, possible_pairs, quantise
 from tests.llm.support import EMBEDDINGS, read_rows, smallest_reachable, table, write_table
 from tests.support import bag, in_order
 
@@ -53,6 +53,15 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     assert bag(found) == bag(brute_force(rows))
 
 
+def test_wide_vectors_get_smaller_blocks_and_the_same_links(spark):
+    wide = [(n, vector, 1) for n, vector in enumerate(clustered(100, 1024).tolist())]
+    narrow = [(100 + n, [1.0, float(n)], 2) for n in range(100)]
+    families = table(spark, wide + narrow, EMBEDDINGS).withColumnRenamed("label", "family")
+    assert bag(blocks_per_family(families, block_rows=50)) == bag([(1, 8), (2, 2)])
+    found = near_duplicate_vectors(table(spark, wide, EMBEDDINGS), block_rows=50)
+    assert bag(found) == bag(brute_force(wide))
+
+
 def test_a_long_chain_is_one_component(spark):
     rows = [(n * 7 % 17, [np.cos(0.3 * n), np.sin(0.3 * n)], 1) for n in range(17)]
     assert bag(near_duplicate_vectors(table(spark, rows, EMBEDDINGS), block_rows=3)) == bag(brute_force(rows))
