@@ -8,10 +8,14 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.learning import queries
+from tallyhouse.learning import queries, recommend
+from tallyhouse.learning.offers import PULL_UNITS, Block
+from tallyhouse.model.star import read_star
+from tallyhouse.sources import scratch
 from tallyhouse.sources.schemas import FEED_SCHEMAS, SALES
 from tests.support import bag, by_sql, in_order, write_snapshot
 
@@ -231,6 +235,51 @@ def test_every_companion_of_a_product_can_be_offered(spark, tmp_path):
     assert bag(offers.select("product_key")) == bag((key,) for key in range(2, 10))
 
 
+def test_a_best_seller_s_pulls_are_not_stored_for_each_buyer(spark, tmp_path_factory, monkeypatch):
+    baskets = [*([0, 1 + n % 300] for n in range(3000)), *([301 + n % 3000] for n in range(12_000))]
+    sales = [("O", f"P{p}", n, 20220101, 0, 0, 1, 1, 1) for n, own in enumerate(baskets) for p in own]
+    folder = write_snapshot(
+        tmp_path_factory.mktemp("sales"),
+        crm_cust_info=[(n, *[None] * 6) for n in range(len(baskets))],
+        crm_prd_info=[(n, f"AA-BB-P{n}", *[None] * 5) for n in range(3301)],
+        crm_sales_details=sales,
+    )
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(shared))
+    assert queries.recommend_products(spark, folder).count() == 10 * len(baskets)
+    assert sum(pq.read_metadata(file).num_rows for file in shared.rglob("*.parquet")) < 5 * len(sales)
+
+
+def test_large_histories_get_the_same_offers_as_those_in_blocks(spark, snapshot, monkeypatch):
+    star, before = read_star(spark, snapshot), date(TEST_YEAR, 1, 1)
+    by_joins = bag(recommend.recommend_products(star, before, hot_rows=0))
+    assert bag(recommend.recommend_products(star, before)) == by_joins
+    monkeypatch.setattr(recommend, "_PULLS_PER_ROW", 20)
+    assert bag(recommend.recommend_products(star, before, hot_rows=8)) == by_joins
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_reading_only_the_strongest_pulls_changes_no_offer_and_no_tie(seed):
+    chance, products, purchases = np.random.default_rng(seed), np.arange(600), 10_000
+    buyers = chance.integers(1, 9, len(products))
+    pulls = chance.integers(1, 9, (600, 600)) * 10_000 * (chance.random((600, 600)) < chance.random((600, 1)))
+    owned = [chance.choice(products, size, replace=False) for size in [*chance.integers(1, 9, 300), 595, 600]]
+    history = [{"customer_key": n, "product_key": p} for n, own in enumerate(owned) for p in own]
+    lists = [
+        {"product_key": p, "companion": products[row > 0], "buyers": buyers[row > 0], "pull": row[row > 0]}
+        for p, row in enumerate(pulls)
+    ]
+    leading = np.argsort(-buyers, kind="stable")
+    best_sellers = pa.table({"product_key": leading, "share": buyers[leading] / purchases})
+    expected = []
+    for customer, own in enumerate(owned):
+        scores = buyers / purchases + pulls[own].sum(axis=0) / PULL_UNITS / len(own)
+        best = [p for p in np.argsort(-scores, kind="stable") if p not in own][:10]
+        expected += [(customer, rank, p, scores[p]) for rank, p in enumerate(best, 1)]
+    block = Block(pa.Table.from_pylist(history), pa.Table.from_pylist(lists), best_sellers, purchases)
+    assert bag(block.best_offers(10)) == bag(expected)
+
+
 def test_customers_who_own_most_products_get_all_the_rest(spark, odd_snapshot):
     offer_hits(spark, odd_snapshot)
 
