@@ -13,19 +13,22 @@ from tallyhouse.analytics.segments import STANDARD, Segmentation, lifespan_month
 from tallyhouse.functions.dates import months_crossed, years_crossed
 from tallyhouse.functions.numbers import int_div, mean_ratio
 from tallyhouse.functions.text import full_name
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import Dimension, Star
+from tallyhouse.operators.skew import mark_distinct
 
 
-def _activity(star: Star, key: str) -> DataFrame:
-    """The figures that either report draws on, per key. Spark drops those that go unused."""
+def _activity(star: Star, side: Dimension, **counts: str) -> DataFrame:
+    """The figures that either report draws on, per key of ``side``. Spark drops those that go unused.
+
+    ``counts`` names the columns whose distinct values are counted.
+    """
+    key, counted = side.spec.key, list(counts.values())
+    columns = dict.fromkeys([side.link, key, *counted, "order_date", "quantity", "sales_amount"])
     return (
-        star.dated()
-        .sales()
+        mark_distinct(star.dated().sales(*columns), key, counted, star.hot_keys, side.link)
         .groupBy(key)
         .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.count_distinct("customer_key").alias("total_customers"),
+            *(F.count_if(column).alias(name) for name, column in counts.items()),
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("total_quantity"),
             mean_ratio("sales_amount", "quantity", places=1).alias("avg_selling_price"),
@@ -38,7 +41,7 @@ def _activity(star: Star, key: str) -> DataFrame:
 
 def report_customers(star: Star, segments: Segmentation = STANDARD) -> DataFrame:
     """Age group, segment, totals, recency, lifespan and average spending of each customer."""
-    activity = _activity(star, "customer_key")
+    activity = _activity(star, star.customers, total_orders="order_number", total_products="product_key")
     people = star.customers.rows(
         "customer_key", "customer_number", "first_name", "last_name", "birth_date"
     )
@@ -64,7 +67,7 @@ def report_customers(star: Star, segments: Segmentation = STANDARD) -> DataFrame
 
 def report_products(star: Star, segments: Segmentation = STANDARD) -> DataFrame:
     """Segment, totals, recency, lifespan and average price and revenue of each product."""
-    activity = _activity(star, "product_key")
+    activity = _activity(star, star.products, total_orders="order_number", total_customers="customer_key")
     products = star.products.rows("product_key", "product_name", "category", "subcategory", "cost")
     sales, orders = F.col("total_sales"), F.col("total_orders")
     return activity.join(products, "product_key", "left").select(

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of one side.
+"""Joins and distinct counts that stay balanced when one key holds a large share of the rows.
 
 While the right side is small enough for Spark to broadcast, nothing is shuffled and nothing needs
 balancing. Beyond that, hot keys are found in a sample and salted: their rows are dealt out over
@@ -14,10 +14,11 @@ from itertools import chain
 from threading import Lock
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import all_of
+from tallyhouse.session import task_count
 from tallyhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
@@ -44,17 +45,24 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Iterable[str]):
         self._rows, self._keys = rows, list(keys)
-        self._salts: dict[str, dict[Any, int]] | None = None
+        self._measured: tuple[int, dict[str, dict[Any, int]]] | None = None
         self._lock = Lock()
 
     def salts(self, key: str) -> dict[Any, int]:
         """The values of ``key`` that need more than one salt, and how many."""
+        return self._sample()[1][key]
+
+    def estimated_rows(self) -> float:
+        """About how many rows there are in all."""
+        return self._sample()[0] / SAMPLE_FRACTION
+
+    def _sample(self) -> tuple[int, dict[str, dict[Any, int]]]:
         with self._lock:
-            if self._salts is None:
-                self._salts = self._measure()
-        return self._salts[key]
+            if self._measured is None:
+                self._measured = self._measure()
+        return self._measured
 
-    def _measure(self) -> dict[str, dict[Any, int]]:
+    def _measure(self) -> tuple[int, dict[str, dict[Any, int]]]:
         keys = self._keys
         sample = self._rows.select(keys).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(F.count("*").alias("_rows"))
@@ -63,7 +71,7 @@ class HotKeys:
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows_per_salt = total * _PARTITION_SHARE / partitions
         hot = [row for row in largest if row["_rows"] > max(rows_per_salt, _SAMPLING_NOISE)]
-        return {
+        return total, {
             key: {row[key]: math.ceil(row["_rows"] / rows_per_salt) for row in hot if row[key] is not None}
             for key in keys
         }
@@ -155,3 +163,33 @@ def join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     joined = rows.withColumn("_salt", _every_salt(salts)).join(salted, [key, "_salt"], "left")
     # A hot key is sure to have details, so a copy that met none of them is just dropped.
     return joined.where(F.col("_matched") | (salts == 1)).drop("_salt", "_matched")
+
+
+def mark_distinct(
+    rows: DataFrame, key: str, counted: Sequence[str], hot_keys: HotKeys, link: str
+) -> DataFrame:
+    """Replace each ``counted`` column by a flag that is true once for each of a key's non-null values.
+
+    Counting the flags gives exact distinct counts from one shuffle into tasks of bounded size, where
+    ``count_distinct`` would copy every row for each column and hash all copies of an input split.
+    ``hot_keys`` knows the keys by the column ``link``, which a non-null key must determine.
+
+    Only the rows of hot and null keys are copied, and dealt out by each counted value in turn. The
+    other columns are null in the extra copies, so aggregates that skip nulls are unaffected.
+    """
+    tasks = task_count(rows.sparkSession, hot_keys.estimated_rows())
+    salts, turn = F.col("_salts"), F.col("_turn")
+    copies = rows.withColumn(
+        "_salts", F.when(F.isnull(key), tasks).otherwise(_salt_count(link, hot_keys.salts(link)))
+    ).withColumn("_turn", _every_salt(F.when(salts > 1, len(counted)).otherwise(1)))
+    values = [F.when((salts == 1) | (turn == own), F.col(name)) for own, name in enumerate(counted)]
+    marked = copies.select(
+        F.pmod(F.hash(*values), salts).alias("_salt"),
+        key,
+        *(F.when(turn == 0, F.col(name)).alias(name) for name in rows.drop(key, link, *counted).columns),
+        *(value.alias(name) for name, value in zip(counted, values)),
+    ).repartition(tasks, key, "_salt")
+    for name in counted:
+        previous = F.lag(name).over(Window.partitionBy(key, "_salt").orderBy(name))
+        marked = marked.withColumn(name, F.isnotnull(name) & ~F.col(name).eqNullSafe(previous))
+    return marked.drop("_salt")
