@@ -124,12 +124,13 @@ def _renamed(columns: Mapping[str, str]) -> list[Column]:
     return [F.col(source).alias(name) for name, source in columns.items()]
 
 
-def with_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+def with_demographics(customers: DataFrame, demographics: DataFrame, *further: DataFrame) -> DataFrame:
     """Silver customers with the ERP's ``bdate`` and ``gen``, and the winning gender, ``new_gen``.
 
-    The CRM is the master of gender; the ERP only fills its gaps.
+    The CRM is the master of gender; the ERP only fills its gaps. The columns of ``further`` ERP tables
+    are added by their ``cid`` too, without shuffling the customers again.
     """
-    matched = enrich(customers, "cst_key", demographics.select("cid", "bdate", "gen"), "cid")
+    matched = enrich(customers, "cst_key", [demographics.select("cid", "bdate", "gen"), *further], "cid")
     return resolve_by_precedence(matched, ["cst_gndr", "gen"], "new_gen")
 
 
@@ -137,11 +138,8 @@ def customer_attributes(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """The rows of the customer dimension before they get their keys."""
-    return (
-        with_demographics(customers, demographics)
-        .transform(enrich, "cst_key", locations.select("cid", "cntry"), "cid")
-        .select(*_renamed(DIM_CUSTOMERS.attributes))
-    )
+    enriched = with_demographics(customers, demographics, locations.select("cid", "cntry"))
+    return enriched.select(*_renamed(DIM_CUSTOMERS.attributes))
 
 
 def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:

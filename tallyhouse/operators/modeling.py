@@ -23,13 +23,18 @@ def assign_surrogate_key(rows: DataFrame, order_by: Order, name: str, after: int
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
-def enrich(rows: DataFrame, key: str, details: DataFrame, details_key: str) -> DataFrame:
+def enrich(
+    rows: DataFrame, key: str, details: DataFrame | Sequence[DataFrame], details_key: str
+) -> DataFrame:
     """Add the columns of ``details`` by a text key, ignoring case and trailing spaces.
 
-    A row without a match stays; one with several matches is repeated for each.
+    A row without a match stays; one with several matches is repeated for each. Several tables of
+    details are joined one after the other, and share one shuffle of the rows.
     """
-    keyed = details.withColumn("_key", match_key(details_key)).drop(details_key)
-    return join_details(rows.withColumn("_key", match_key(key)), keyed, "_key").drop("_key")
+    rows = rows.withColumn("_key", match_key(key))
+    for table in [details] if isinstance(details, DataFrame) else details:
+        rows = join_details(rows, table.withColumn("_key", match_key(details_key)).drop(details_key), "_key")
+    return rows.drop("_key")
 
 
 def resolve_by_precedence(

@@ -143,3 +143,9 @@ def test_a_stored_star_joins_only_sums_and_only_for_attributes(spark, small_snap
     assert "Join" not in final_plan(trends.sales_by_year(star))
     _, below_the_join = final_plan(breakdowns.revenue_by_category(star)).split("Join")
     assert "partial_sum(sales_amount" in below_the_join
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_customers_are_shuffled_once_for_both_erp_tables(spark, small_snapshot):
+    plan = final_plan(read_star(spark, small_snapshot).customers.rows("birth_date", "country"))
+    assert plan.count("Exchange hashpartitioning(_key") == 3
