@@ -2,6 +2,9 @@
 
 Baskets are measured first. Only those of bounded size are gathered in one row and paired there. The
 larger ones stay spread out, and most of their pairs are ruled out without ever being formed.
+
+A task counts the pairs that it forms, which far outnumber the rows that it reads. So the number of
+tasks follows the measured number of pairs, and not the size of the input as it would by default.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.skew import join_salted, look_up
+from tallyhouse.session import task_count
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # A basket of up to this many rows is an ordinary one. A larger one is cut into tiles of this size.
@@ -23,39 +27,47 @@ def _tally(pairs: DataFrame, name: str = "together") -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias(name))
 
 
-def _ordinary_pairs(contents: DataFrame) -> DataFrame:
+def _ordinary_pairs(contents: DataFrame, pair_count: int) -> DataFrame:
     """Each item of an ordinary basket with each later one, and with itself to count its baskets."""
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    spread = contents.repartition(task_count(contents.sparkSession, pair_count), "basket")
+    baskets = spread.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
     from_here_on = F.slice("items", F.col("place") + 1, F.size("items"))
     placed = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
     return placed.select("item_a", F.explode(from_here_on).alias("item_b"))
 
 
-def _tiled_pairs(entries: DataFrame) -> DataFrame:
+def _tiled_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     """The pairs within large baskets, formed tile by tile in different tasks."""
+    entries, visits = materialize_measured(entries, F.zeroifnull(F.sum("tiles")))
+    tasks, tile = task_count(entries.sparkSession, visits * tile_size / 2), ["basket", "tiles", "tile"]
     in_every_tile = entries.withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
     in_own_tile = entries.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles") + 1)
     return (
         in_every_tile.withColumnRenamed("item", "item_a")
-        .join(in_own_tile.withColumnRenamed("item", "item_b"), ["basket", "tiles", "tile"])
+        .repartition(tasks, *tile)
+        .join(in_own_tile.withColumnRenamed("item", "item_b").repartition(tasks, *tile), tile)
         .where(F.col("item_a") < F.col("item_b"))
         .select(*_PAIR)
     )
 
 
-def _tally_with_large_baskets(pairs: DataFrame, entries: DataFrame, min_baskets: int) -> DataFrame:
+def _tally_with_large_baskets(
+    pairs: DataFrame, entries: DataFrame, min_baskets: int, tile_size: int
+) -> DataFrame:
     """Count the ``pairs`` of ordinary baskets together with those of the large baskets' ``entries``.
 
     This is prefix filtering. Each item sits out its ``min_baskets`` - 1 largest baskets. Two items
     that share ``min_baskets`` still meet in the smallest of these, and only for pairs that have met
     are the baskets looked up that either sat out. A giant basket is thus never paired up at all.
     """
+    entries, entry_count = materialize_measured(entries, F.count("*"))
+    by_item = entries.repartition(task_count(entries.sparkSession, entry_count), "item")
     largest_first = Window.partitionBy("item").orderBy(F.desc("tiles"), "basket")
-    ranked = entries.withColumn("rank", F.row_number().over(largest_first))
+    ranked = by_item.withColumn("rank", F.row_number().over(largest_first))
     sat_out = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
     playing = entries.join(sat_out, ["basket", "item"], "anti")
-    with_itself = entries.select("item", "item").toDF(*_PAIR)
-    met = materialize(_tally(union_all([pairs, _tiled_pairs(playing), with_itself])))
+    with_itself = by_item.select("item", "item").toDF(*_PAIR)
+    met = materialize(_tally(union_all([pairs, _tiled_pairs(playing, tile_size), with_itself])))
 
     def missed(absent: str, other: str) -> DataFrame:
         candidates = met.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
@@ -76,18 +88,25 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     the ``lift``: how many times more often they meet than they would by chance.
     """
     contents = contents.toDF("basket", "item").dropna()
-    sizes = contents.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    size = F.count("*")
+    sizes = contents.groupBy("basket").agg(
+        F.ceil(size / tile_size).alias("tiles"), (size * (size + 1.0) / 2).alias("pairs")
+    )
     # One row for each large basket, and one for all ordinary baskets together.
-    census = sizes.groupBy(F.when(F.col("tiles") > 1, F.col("basket")).alias("basket"), "tiles").count()
-    census, baskets = materialize_measured(census, F.zeroifnull(F.sum("count")))
-    large = census.where(F.col("tiles") > 1).drop("count")
+    census = sizes.groupBy(F.when(F.col("tiles") > 1, F.col("basket")).alias("basket"), "tiles").agg(
+        F.count("*").alias("count"), F.sum(F.when(F.col("tiles") == 1, F.col("pairs"))).alias("pairs")
+    )
+    census, (baskets, pair_count) = materialize_measured(
+        census, F.struct(*(F.zeroifnull(F.sum(name)).cast("bigint") for name in ("count", "pairs")))
+    )
+    large = census.where(F.col("tiles") > 1).select("basket", "tiles")
     if large.isEmpty():
-        tally = _tally(_ordinary_pairs(contents))
+        tally = _tally(_ordinary_pairs(contents, pair_count))
     else:
         measured = look_up(contents, {"basket": large})
-        pairs = _ordinary_pairs(measured.where(F.isnull("tiles")))
-        entries = materialize(measured.dropna(subset="tiles").distinct())
-        tally = _tally_with_large_baskets(pairs, entries, min_baskets)
+        pairs = _ordinary_pairs(measured.where(F.isnull("tiles")), pair_count)
+        entries = measured.dropna(subset="tiles").distinct()
+        tally = _tally_with_large_baskets(pairs, entries, min_baskets, tile_size)
 
     frequent = materialize(tally.where(F.col("together") >= min_baskets))
     supports = frequent.where(F.col("item_a") == F.col("item_b")).select("item_a", "together")
