@@ -15,11 +15,13 @@ from tallyhouse.model.star import read_star
 from tallyhouse.operators.checks import check_fact_orphans
 from tallyhouse.operators.joins import mark_members
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.plans import queries as loads
 from tallyhouse.plans.incremental import SalesLedger
 from tallyhouse.quality import profiles
 from tallyhouse.quality import queries as quality
 from tallyhouse.sources.schemas import SALES
-from tests.support import bag, final_plan, frame
+from tallyhouse.sources.stored import StoredTable
+from tests.support import bag, by_sql, final_plan, frame
 
 
 @pytest.fixture
@@ -149,3 +151,15 @@ def test_a_stored_star_joins_only_sums_and_only_for_attributes(spark, small_snap
 def test_customers_are_shuffled_once_for_both_erp_tables(spark, small_snapshot):
     plan = final_plan(read_star(spark, small_snapshot).customers.rows("birth_date", "country"))
     assert plan.count("Exchange hashpartitioning(_key") == 3
+
+
+def test_no_table_of_a_profiled_warehouse_is_built_from_multiplied_lines(spark, small_snapshot, monkeypatch):
+    write, plans = StoredTable.write, []
+
+    def explained(table, rows, *label, **options):
+        plans.append(final_plan(rows))
+        return write(table, rows, *label, **options)
+
+    monkeypatch.setattr(StoredTable, "write", explained)
+    assert bag(loads.profile_tables(spark, small_snapshot)) == bag(by_sql("profile_tables", small_snapshot))
+    assert plans and not any("Expand" in plan for plan in plans)
