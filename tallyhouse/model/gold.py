@@ -19,7 +19,7 @@ from tallyhouse.operators.modeling import (
     enrich,
     resolve_by_precedence,
 )
-from tallyhouse.operators.skew import look_up, narrowed
+from tallyhouse.operators.skew import HotKeys, look_up, narrowed
 
 
 @dataclass(frozen=True)
@@ -176,8 +176,9 @@ def fact_sales(
 
     No line is lost: a key is null where the dimension has no match. Only the two key columns of a
     dimension are joined. They grow with the business, so they are broadcast only while their size
-    allows it; beyond that, the lines of dominant accounts and best sellers are salted. For a small
-    batch of sales, ``narrow`` first cuts the dimensions down to its keys, and so spares their shuffle.
+    allows it; beyond that, the lines are shuffled in compressed parcels, with those of dominant accounts
+    and best sellers salted. For a small batch of sales, ``narrow`` instead cuts the dimensions down to
+    its keys, and so spares their shuffle.
     """
     lines = order_lines(sales)
     keys = {
@@ -186,4 +187,8 @@ def fact_sales(
     }
     if narrow:
         keys = {link: narrowed(table, lines, link) for link, table in keys.items()}
-    return look_up(lines, keys).select(*FACT_COLUMNS)
+    hot_keys = HotKeys(lines, keys)
+    for link, table in keys.items():
+        # Spark cannot prune the columns of a parcel, so each link is dropped once it has served.
+        lines = look_up(lines, {link: table}, hot_keys, packed=not narrow).drop(link)
+    return lines.select(*FACT_COLUMNS)

@@ -14,10 +14,11 @@ from itertools import chain
 from threading import Lock
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import all_of
+from tallyhouse.operators.parcels import flag_first_values, join_parcels
 from tallyhouse.session import task_count
 from tallyhouse.sources.scratch import materialize
 
@@ -40,6 +41,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= settings.autoBroadcastJoinThreshold()
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys:
     """The hot values of some columns, found in one pass over the rows when they are first needed."""
 
@@ -68,8 +73,7 @@ class HotKeys:
         counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(F.count("*").alias("_rows"))
         largest = counts.orderBy(F.desc("_rows"), *keys).take(len(keys) * _MAX_SALTED_KEYS + 1)
         total = max((row["_rows"] for row in largest), default=0)
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows_per_salt = total * _PARTITION_SHARE / partitions
+        rows_per_salt = total * _PARTITION_SHARE / _shuffle_partitions(self._rows)
         hot = [row for row in largest if row["_rows"] > max(rows_per_salt, _SAMPLING_NOISE)]
         return total, {
             key: {row[key]: math.ceil(row["_rows"] / rows_per_salt) for row in hot if row[key] is not None}
@@ -105,10 +109,13 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return materialize(table.join(materialize(rows.select(key).distinct()), key, "semi"))
 
 
-def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], hot_keys: HotKeys | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame, tables: Mapping[str, DataFrame], hot_keys: HotKeys | None = None, packed: bool = False
+) -> DataFrame:
     """Left join ``rows``, in which keys may be hot, to each table on the column that names it.
 
     Lookups of the same rows can share their ``hot_keys``, and then sample those rows only once.
+    With ``packed``, rows that must be shuffled travel in compressed parcels, which suits many narrow ones.
     """
     joined, hot_keys = rows, hot_keys or HotKeys(rows, tables)
     for key, table in tables.items():
@@ -118,7 +125,11 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], hot_keys: HotKeys
             salts = _salt_count(key, hot_keys.salts(key))
             copies = table.withColumn("_salt", _every_salt(salts))
             salted = joined.withColumn("_salt", _one_salt(key, salts))
-            joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")
+            if packed and salted.schema[key].dataType == copies.schema[key].dataType:
+                tasks = task_count(rows.sparkSession, hot_keys.estimated_rows())
+                joined = join_parcels(salted, copies, key, max(tasks, _shuffle_partitions(rows)))
+            else:
+                joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")
     return joined
 
 
@@ -170,7 +181,7 @@ def mark_distinct(
 ) -> DataFrame:
     """Replace each ``counted`` column by a flag that is true once for each of a key's non-null values.
 
-    Counting the flags gives exact distinct counts from one shuffle into tasks of bounded size, where
+    Counting the flags gives exact distinct counts from one packed shuffle into tasks of bounded size, where
     ``count_distinct`` would copy every row for each column and hash all copies of an input split.
     ``hot_keys`` knows the keys by the column ``link``, which a non-null key must determine.
 
@@ -183,13 +194,10 @@ def mark_distinct(
         "_salts", F.when(F.isnull(key), tasks).otherwise(_salt_count(link, hot_keys.salts(link)))
     ).withColumn("_turn", _every_salt(F.when(salts > 1, len(counted)).otherwise(1)))
     values = [F.when((salts == 1) | (turn == own), F.col(name)) for own, name in enumerate(counted)]
-    marked = copies.select(
+    salted = copies.select(
         F.pmod(F.hash(*values), salts).alias("_salt"),
         key,
         *(F.when(turn == 0, F.col(name)).alias(name) for name in rows.drop(key, link, *counted).columns),
         *(value.alias(name) for name, value in zip(counted, values)),
-    ).repartition(tasks, key, "_salt")
-    for name in counted:
-        previous = F.lag(name).over(Window.partitionBy(key, "_salt").orderBy(name))
-        marked = marked.withColumn(name, F.isnotnull(name) & ~F.col(name).eqNullSafe(previous))
-    return marked.drop("_salt")
+    )
+    return flag_first_values(salted, key, counted, tasks)

@@ -131,7 +131,7 @@ class StoredTable:
         measures = {"row_count": F.count("*"), **(measures or {})}
         observation = Observation()
         observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        observed.write.partitionBy(list(partition_by)).parquet(folder)
+        observed.write.partitionBy(list(partition_by)).parquet(folder, compression="zstd")
         return Version(folder, rows.schema, label, observation.get)
 
     def commit(self, *versions: Version) -> None:
